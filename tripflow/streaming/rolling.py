@@ -27,7 +27,10 @@ def _state_function(n: int, keys: list[str], value: str, order_by: str, output:
             previous = list(previous)
         else:
             last_offset, previous = None, []
-        batch = pd.concat(list(frames), ignore_index=True)
+        parts = [f for f in frames if not f.empty]
+        if not parts:
+            return
+        batch = pd.concat(parts, ignore_index=True)
         batch = batch.sort_values(order_by, kind="stable").drop_duplicates(order_by)
         if last_offset is not None:
             batch = batch[batch[order_by] > last_offset]
