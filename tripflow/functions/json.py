@@ -1,17 +1,25 @@
 """JSON payload helpers built on Spark's variant type.
 
-A payload is parsed once into a variant; fields are then read with typed
-extraction plus a check of the JSON type, so a string ``"3.04"`` is not taken
-for a number and ``2.5`` is not taken for an integer.
+A payload is parsed once into a variant.  Members are then read by path
+(a binary search in the variant's sorted keys), and typed values are taken
+with a check of the JSON type, so a string ``"3.04"`` is not taken for a
+number and ``2.5`` is not taken for an integer.  A member that is present
+with a JSON null reads as a variant null, not SQL NULL, so presence checks
+stay exact.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Variant type names of JSON numbers.
+# Variant type names of JSON integers.
 _INTEGER_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
+# JSON's insignificant white space.
+_JSON_BLANKS = " \t\n\r"
+_IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
 def utf8_text(value: Column | str) -> Column:
@@ -20,30 +28,51 @@ def utf8_text(value: Column | str) -> Column:
     return F.try_validate_utf8(v.cast("string"))
 
 
+def first_char(text: Column) -> Column:
+    """First non-blank character of a JSON text: ``{`` for an object, ``[`` for an array..."""
+    return F.substring(F.btrim(text, F.lit(_JSON_BLANKS)), 1, 1)
+
+
 def parse_document(text: Column) -> Column:
     """Parse text as one complete JSON document; null when it is not one.
 
     The variant parser stops at the end of the first document, so text after
-    it is rejected here by checking that the document's kind matches the last
-    non-blank character.
+    it is rejected here: the last non-blank character must close the value
+    the first one opens.
     """
     v = F.try_parse_json(text)
-    kind = F.schema_of_variant(v)
-    last = F.substring(F.regexp_replace(text, r"\s+$", ""), -1, 1)
+    trimmed = F.btrim(text, F.lit(_JSON_BLANKS))
+    first = F.substring(trimmed, 1, 1)
+    last = F.substring(trimmed, -1, 1)
     ends_right = (
-        F.when(kind.startswith("OBJECT"), last == "}")
-        .when(kind.startswith("ARRAY"), last == "]")
-        .when(kind == "STRING", last == '"')
-        .when(kind == "VOID", last == "l")
-        .when(kind == "BOOLEAN", last == "e")
+        F.when(first == "{", last == "}")
+        .when(first == "[", last == "]")
+        .when(first == '"', last == '"')
+        .when(first == "n", last == "l")
+        .when(first.isin("t", "f"), last == "e")
         .otherwise(last.rlike("[0-9]"))
     )
     return F.when(ends_right, v)
 
 
-def as_object(v: Column) -> Column:
-    """The variant as a map of its top-level members, or null if not an object."""
-    return F.try_variant_get(v, "$", "map<string,variant>")
+def path(name: str) -> str:
+    """Variant path of a top-level member."""
+    if _IDENTIFIER.match(name):
+        return f"$.{name}"
+    return "$['" + name.replace("\\", "\\\\").replace("'", "\\'") + "']"
+
+
+def field(v: Column, name: str) -> Column:
+    """Member ``name`` of an object (a variant), or SQL NULL when absent or not an object."""
+    return F.try_variant_get(v, path(name), "variant")
+
+
+def has_fields(v: Column, names) -> Column:
+    """Whether the object has every member in ``names`` (any value, even null)."""
+    cond = F.lit(True)
+    for n in names:
+        cond = cond & field(v, n).isNotNull()
+    return cond
 
 
 def as_array(v: Column) -> Column:
@@ -51,11 +80,6 @@ def as_array(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
-def member(obj_map: Column, key: str) -> Column:
-    """A member of an object map by exact key, or null."""
-    return F.try_element_at(obj_map, F.lit(key))
-
-
 def json_kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
@@ -75,7 +99,3 @@ def json_number(v: Column, to: str = "double") -> Column:
 def json_string(v: Column) -> Column:
     """A JSON string, else null."""
     return F.when(json_kind(v) == "STRING", F.try_variant_get(v, "$", "string"))
-
-
-def is_json_object(v: Column) -> Column:
-    return F.coalesce(json_kind(v).startswith("OBJECT"), F.lit(False))

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from tripflow.operators import zones
 from tripflow.session import work_dir
 from tripflow.sources import raw_trips
+from tripflow.sources.tables import exists
 
 PARTITION = "date_month"
 
@@ -48,12 +49,6 @@ def _month_counts(trips: DataFrame, months: list[str]) -> DataFrame:
     return zones.pivot_counts(zones.trip_endpoints(zoned)).withColumn(PARTITION, _date_month())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMA).parquet(path)
 
@@ -78,7 +73,7 @@ def create_table(spark: SparkSession, trips: DataFrame, months: list[str], path:
 
 def upsert_month(spark: SparkSession, trips: DataFrame, month: str, path: str) -> DataFrame:
     """Merge export month ``month`` into the table at ``path`` and return the whole table."""
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return create_table(spark, trips, [month], path)
     delta = _month_counts(trips, [month])
     touched = [r[0] for r in delta.select(PARTITION).distinct().collect()]

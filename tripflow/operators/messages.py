@@ -47,15 +47,6 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(RECORD_KEY)
 
 
-def dedupe_stream(messages: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Streaming form of ``dedupe_messages`` with bounded state.
-
-    A copy carries its original's timestamp, so keying on it lets the
-    watermark expire state older than ``delay``.
-    """
-    return messages.withWatermark("timestamp", delay).dropDuplicates(RECORD_KEY + ["timestamp"])
-
-
 def committed_offsets(messages: DataFrame) -> DataFrame:
     """Per (topic, partition): distinct records, offset range, resume offset and time range."""
     return messages.groupBy("topic", "partition").agg(
@@ -68,8 +59,7 @@ def committed_offsets(messages: DataFrame) -> DataFrame:
     )
 
 
-def _event_field(obj, name: str, dtype: str):
-    v = J.member(obj, name)
+def _event_field(v, dtype: str):
     if dtype == "string":
         return J.json_string(v)
     if dtype == "int":
@@ -77,33 +67,36 @@ def _event_field(obj, name: str, dtype: str):
     return J.json_number(v, "float")
 
 
-def classify_trip_messages(messages: DataFrame, keep_object: bool = False) -> DataFrame:
+def classify_trip_messages(messages: DataFrame, keep_document: bool = False) -> DataFrame:
     """Parse ongoing-trip payloads once: the 16 event fields and a rejection ``reason``.
 
     ``reason`` is null for a decoded trip, else one of ``null_value``,
     ``invalid_utf8``, ``invalid_json``, ``not_object`` or ``missing_fields``.
     A field of the wrong JSON type, or an integer beyond 32 bits, is null.
-    ``keep_object`` keeps the parsed members as ``_obj`` for further fields.
+    ``keep_document`` keeps the parsed payload as ``_doc`` for further fields.
+
+    The work is split into projections (text, document, members, fields);
+    each parsed value is computed once and referenced by later stages.
     """
-    text = J.utf8_text("value")
-    doc = J.parse_document(text)
-    obj = J.as_object(doc)
+    texts = messages.select("partition", "offset", "timestamp",
+                            F.col("value").isNull().alias("_no_value"), J.utf8_text("value").alias("_text"))
+    docs = texts.select("*", J.parse_document(F.col("_text")).alias("_doc"), J.first_char(F.col("_text")).alias("_first"))
+    members = docs.select("*", *[J.field(F.col("_doc"), n).alias(f"_m_{n}") for n in schemas.EVENT_COLUMNS])
     has_all = F.lit(True)
     for name in schemas.EVENT_COLUMNS:
-        has_all = has_all & F.coalesce(F.map_contains_key(obj, F.lit(name)), F.lit(False))
+        has_all = has_all & F.col(f"_m_{name}").isNotNull()
     reason = (
-        F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(text.isNull(), F.lit("invalid_utf8"))
-        .when(doc.isNull(), F.lit("invalid_json"))
-        .when(obj.isNull(), F.lit("not_object"))
+        F.when(F.col("_no_value"), F.lit("null_value"))
+        .when(F.col("_text").isNull(), F.lit("invalid_utf8"))
+        .when(F.col("_doc").isNull(), F.lit("invalid_json"))
+        .when(F.col("_first") != "{", F.lit("not_object"))
         .when(~has_all, F.lit("missing_fields"))
     )
-    parsed = messages.select("*", obj.alias("_obj"))
-    return parsed.select(
+    return members.select(
         "partition", "offset", "timestamp",
-        *[_event_field(F.col("_obj"), n, t.simpleString()).alias(n) for n, t in schemas.EVENT_FIELDS],
+        *[_event_field(F.col(f"_m_{n}"), t.simpleString()).alias(n) for n, t in schemas.EVENT_FIELDS],
         reason.alias("reason"),
-        *([F.col("_obj")] if keep_object else []),
+        *([F.col("_doc")] if keep_document else []),
     )
 
 

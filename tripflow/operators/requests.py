@@ -29,49 +29,43 @@ REASON_TEXT = {
 
 
 def parsed_requests(requests: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``_doc`` (the parsed body, null if not one JSON document) and ``_obj`` (its members)."""
-    doc = J.parse_document(F.col(body))
-    return requests.withColumn("_doc", doc).withColumn("_obj", J.as_object(F.col("_doc")))
+    """Add ``_doc`` (the parsed body, null if not one JSON document) and ``_is_obj``."""
+    parsed = requests.select("*", J.parse_document(F.col(body)).alias("_doc"), J.first_char(F.col(body)).alias("_first"))
+    return parsed.select("*", (F.col("_doc").isNotNull() & (F.col("_first") == "{")).alias("_is_obj"))
 
 
-def _has_keys(obj: Column, keys) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.coalesce(F.map_contains_key(obj, F.lit(k)), F.lit(False))
-    return cond
+def _has_keys(keys) -> Column:
+    return F.col("_is_obj") & J.has_fields(F.col("_doc"), keys)
 
 
 def validate_requests(requests: DataFrame, required=("trips",)) -> DataFrame:
     """``request_id, status, error``: 200 when the body is an object with every required key."""
     p = parsed_requests(requests)
-    status = (
-        F.when(F.col("_doc").isNull(), F.lit(400))
-        .when(F.col("_obj").isNull(), F.lit(400))
-        .when(~_has_keys(F.col("_obj"), required), F.lit(400))
-        .otherwise(F.lit(200))
-    )
+    status = F.when(_has_keys(required), F.lit(200)).otherwise(F.lit(400))
     error = (
         F.when(F.col("_doc").isNull(), F.lit(INVALID_BODY))
-        .when(F.col("_obj").isNull(), F.lit(NOT_OBJECT))
-        .when(~_has_keys(F.col("_obj"), required), F.lit(MISSING_FIELDS))
+        .when(~F.col("_is_obj"), F.lit(NOT_OBJECT))
+        .when(~_has_keys(required), F.lit(MISSING_FIELDS))
     )
     return p.select("request_id", status.cast("int").alias("status"), error.alias("error"))
 
 
 def trip_features(element: Column) -> list[Column]:
-    """The six features of one trip element, bound by key; wrong JSON types give null."""
-    obj = J.as_object(element)
-    out = [J.json_number(J.member(obj, "trip_distance"), "double").alias("trip_distance")]
+    """The six features of one trip element, bound by key; wrong JSON types give null.
+
+    An element that is not an object has no members, so all six are null.
+    """
+    out = [J.json_number(J.field(element, "trip_distance"), "double").alias("trip_distance")]
     for name in schemas.FEATURES[1:]:
-        out.append(J.json_int(J.member(obj, name)).alias(name))
+        out.append(J.json_int(J.field(element, name)).alias(name))
     return out
 
 
 def _bad_element(e: Column) -> Column:
-    obj = J.as_object(e)
-    bad = obj.isNull() | J.json_number(J.member(obj, "trip_distance"), "double").isNull()
+    """Not an object, or some feature null (a non-object has no features)."""
+    bad = J.json_number(J.field(e, "trip_distance"), "double").isNull()
     for name in schemas.FEATURES[1:]:
-        bad = bad | J.json_int(J.member(obj, name)).isNull()
+        bad = bad | J.json_int(J.field(e, name)).isNull()
     return bad
 
 
@@ -83,14 +77,13 @@ def classify_requests(requests: DataFrame) -> DataFrame:
     elements that are not objects or have a null feature).
     """
     p = parsed_requests(requests)
-    trips = J.as_array(J.member(F.col("_obj"), "trips"))
-    p = p.withColumn("_trips", trips)
+    p = p.select("*", F.when(F.col("_is_obj"), J.as_array(J.field(F.col("_doc"), "trips"))).alias("_trips"))
     bad_count = F.size(F.filter(F.col("_trips"), _bad_element))
-    p = p.withColumn("_bad", F.when(F.col("_trips").isNotNull(), bad_count))
+    p = p.select("*", F.when(F.col("_trips").isNotNull(), bad_count).alias("_bad"))
     reason = (
         F.when(F.col("_doc").isNull(), F.lit("invalid_json"))
-        .when(F.col("_obj").isNull(), F.lit("not_object"))
-        .when(~_has_keys(F.col("_obj"), ["trips"]), F.lit("missing_trips"))
+        .when(~F.col("_is_obj"), F.lit("not_object"))
+        .when(~_has_keys(["trips"]), F.lit("missing_trips"))
         .when(F.col("_trips").isNull(), F.lit("trips_not_list"))
         .when(F.col("_bad") > 0, F.lit("bad_trip"))
     )
@@ -108,8 +101,8 @@ def request_rejects(requests: DataFrame) -> DataFrame:
 def request_trips(requests: DataFrame, required=("trips",)) -> DataFrame:
     """One feature row per trip of every valid request whose ``trips`` is an array."""
     p = parsed_requests(requests)
-    trips = J.as_array(J.member(F.col("_obj"), "trips"))
-    ok = _has_keys(F.col("_obj"), required) & trips.isNotNull()
+    trips = J.as_array(J.field(F.col("_doc"), "trips"))
+    ok = _has_keys(required) & trips.isNotNull()
     exploded = p.where(ok).select("request_id", F.posexplode(trips).alias("position", "_e"))
     return exploded.select("request_id", F.col("position").cast("int"), *trip_features(F.col("_e")))
 

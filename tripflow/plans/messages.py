@@ -15,6 +15,7 @@ from tripflow.operators import rolling, zones
 from tripflow.session import work_dir
 from tripflow.sources.tables import read_named, stream_named
 from tripflow.streaming import rolling as SR
+from tripflow.streaming.redelivery import drop_redeliveries
 from tripflow.streaming import runner
 
 TOPIC_TABLES = ("trip_messages", "text_messages", "number_messages")
@@ -95,31 +96,30 @@ def quarantined_trip_messages(spark: SparkSession, decoded_out: str) -> DataFram
     return spark.read.parquet(decoded_out).where(F.col("outcome") == "quarantined").select("partition", "offset", "reason")
 
 
-def _decoded_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None, delay: str) -> DataFrame:
-    stream = MSG.dedupe_stream(_topic_stream(spark, data_dir, "trip_messages", max_files_per_trigger), delay)
-    return MSG.decoded_trips(MSG.classify_trip_messages(stream))
+def _decoded_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None,
+                    keep_document: bool = False) -> DataFrame:
+    stream = drop_redeliveries(_topic_stream(spark, data_dir, "trip_messages", max_files_per_trigger))
+    return MSG.decoded_trips(MSG.classify_trip_messages(stream, keep_document=keep_document))
 
 
 def trip_messages_to_lake(spark: SparkSession, data_dir: str, lake_path: str | None = None,
-                          checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-                          delay: str = "1 day") -> DataFrame:
+                          checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append decoded trip events to a lake table, each (partition, offset) once across restarts."""
     lake_path, checkpoint = _outputs(spark, "trip_lake_stream", lake_path, checkpoint)
-    rows = MSG.events_to_lake(_decoded_stream(spark, data_dir, max_files_per_trigger, delay))
+    rows = MSG.events_to_lake(_decoded_stream(spark, data_dir, max_files_per_trigger))
     runner.run(rows, checkpoint, lake_path)
     return spark.read.schema(rows.schema).parquet(lake_path)
 
 
 def zone_day_activity_stream(spark: SparkSession, data_dir: str, out: str | None = None,
-                             checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-                             delay: str = "1 day") -> DataFrame:
+                             checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep daily pickups and drop-offs per zone current from the trip topic.
 
     Counts are kept in checkpointed state; each micro-batch replaces the
     output table with the complete current counts.
     """
     out, checkpoint = _outputs(spark, "zone_day_activity", out, checkpoint)
-    events = _decoded_stream(spark, data_dir, max_files_per_trigger, delay)
+    events = _decoded_stream(spark, data_dir, max_files_per_trigger)
     trips = events.select(
         clock.epoch_date(F.col("pickup_datetime").cast("bigint")).alias("pickup_datetime"),
         clock.epoch_date(F.col("dropoff_datetime").cast("bigint")).alias("dropoff_datetime"),
@@ -131,19 +131,17 @@ def zone_day_activity_stream(spark: SparkSession, data_dir: str, out: str | None
 
 
 def score_trip_messages_stream(spark: SparkSession, data_dir: str, model: PipelineModel, out: str | None = None,
-                               checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-                               delay: str = "1 day") -> DataFrame:
+                               checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Predict each ongoing trip's duration as it arrives on the trip topic.
 
     The model is loaded once by the caller and applied to every micro-batch.
     """
     out, checkpoint = _outputs(spark, "trip_scores", out, checkpoint)
-    stream = MSG.dedupe_stream(_topic_stream(spark, data_dir, "trip_messages", max_files_per_trigger), delay)
-    events = MSG.decoded_trips(MSG.classify_trip_messages(stream, keep_object=True))
+    events = _decoded_stream(spark, data_dir, max_files_per_trigger, keep_document=True)
     pickup = F.timestamp_seconds(F.col("pickup_datetime").cast("bigint"))
     rows = events.select(
         "partition", "offset",
-        J.json_number(J.member(F.col("_obj"), "trip_distance"), "double").alias("trip_distance"),
+        J.json_number(J.field(F.col("_doc"), "trip_distance"), "double").alias("trip_distance"),
         "PULocationID", "DOLocationID",
         clock.utc_hour(pickup).alias("pickup_hour"),
         clock.utc_minute(pickup).alias("pickup_minute"),

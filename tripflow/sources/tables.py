@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -40,6 +38,23 @@ def write_table(df: DataFrame, location: str, format: str = "parquet", mode: str
     writer.save(location)
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
+    fs, p = _fs_path(spark, path)
+    return fs.exists(p)
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def stream_named(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a named table as a stream of its files.
@@ -54,6 +69,6 @@ def stream_named(spark: SparkSession, data_dir: str, name: str, schema: T.Struct
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

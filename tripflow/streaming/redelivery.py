@@ -1,0 +1,42 @@
+"""Drop redelivered records from a topic stream with per-partition offset progress.
+
+A broker delivers each partition in offset order, so a record whose offset is
+at or below the last one processed for its partition is a redelivery.  State
+is one offset per topic partition, however long the stream runs, and it is
+checkpointed with the query.  (An event-time watermark cannot do this job:
+partitions advance at different rates, so a watermark would discard new
+records of a slow partition as late.)
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+STATE_SCHEMA = T.StructType([T.StructField("last_offset", T.LongType(), True)])
+
+
+def _step_function(order_by: str):
+    def step(key, frames, state):
+        import pandas as pd
+
+        parts = [f for f in frames if not f.empty]
+        if not parts:
+            return
+        batch = pd.concat(parts, ignore_index=True)
+        batch = batch.sort_values(order_by, kind="stable").drop_duplicates(order_by)
+        if state.exists:
+            batch = batch[batch[order_by] > state.get[0]]
+        if batch.empty:
+            return
+        state.update((int(batch[order_by].iloc[-1]),))
+        yield batch
+
+    return step
+
+
+def drop_redeliveries(messages: DataFrame, keys=("topic", "partition"), order_by: str = "offset") -> DataFrame:
+    """Each record once per (topic, partition, offset), in append mode."""
+    return messages.groupBy(*keys).applyInPandasWithState(
+        _step_function(order_by), messages.schema, STATE_SCHEMA, "append", "NoTimeout"
+    )
