@@ -97,14 +97,17 @@ def test_reload_month_without_file_leaves_empty_partition(spark, small_dir, scra
     lake_path = scratch + "/lake"
     lake_jobs.load_trip_lake(spark, small_dir, lake_path)
     assert spark.read.parquet(lake_path).where("file_month = '2018-06'").count() > 0
+    before = {r[0]: r[1] for r in spark.read.parquet(lake_path).groupBy("file_month").count().collect()}
     # The same tables without the month's export file.
     data = scratch + "/data"
     for name in ("raw_trips_legacy", "raw_trips_positional", "raw_trips_zoned"):
         raw = spark.read.parquet(f"{small_dir}/{name}.parquet")
         raw.where(F.col("source_file") != "yellow_2018-06.csv").write.parquet(f"{data}/{name}.parquet")
     assert lake_jobs.reload_trip_month(spark, data, "2018-06", lake_path).count() == 0
-    others = spark.read.parquet(lake_path).where("file_month <> '2018-06'").count()
-    assert others == spark.read.parquet(small_dir + "/raw_trips_zoned.parquet").count() * 0 + others > 0
+    after = {r[0]: r[1] for r in spark.read.parquet(lake_path).groupBy("file_month").count().collect()}
+    assert after.pop("2018-06", 0) == 0
+    before.pop("2018-06")
+    assert after == before
 
 
 def test_lake_write_fails_if_it_exists(spark, small_dir, scratch):
