@@ -14,25 +14,20 @@ from tripflow.functions import casts
 def cast_failures(stacked: DataFrame) -> DataFrame:
     """Per (source_file, lake column): non-blank raw values the lake's casts turn into null.
 
-    ``stacked`` is normalized text with ``source_file``.  One aggregation per
-    file computes every column's failure count and smallest failing value
-    (partial aggregation runs before the shuffle, so a large file is not a hot
-    spot); the per-file results are then unpivoted into rows.
+    ``stacked`` is normalized text with ``source_file``.  Each row emits only
+    its failing (column, value) pairs, which are rare, so the aggregation
+    that finds counts and the smallest failing value per group works on
+    those pairs alone and the full rows are never shuffled or sorted.
     """
-    aggs = []
+    pairs = []
     for c in schemas.CAST_COLUMNS:
         raw = F.col(c)
         failed = raw.isNotNull() & (F.trim(raw) != "") & lake.lake_column(c, raw).isNull()
-        aggs.append(F.count(F.when(failed, 1)).alias(f"n_{c}"))
-        aggs.append(F.min(F.when(failed, raw)).alias(f"x_{c}"))
-    per_file = stacked.groupBy("source_file").agg(*aggs)
-    pairs = ", ".join(f"'{c}', `n_{c}`, `x_{c}`" for c in schemas.CAST_COLUMNS)
-    long = per_file.select(
-        "source_file",
-        F.expr(f"stack({len(schemas.CAST_COLUMNS)}, {pairs}) as (column, failures, example)"),
-    )
-    return long.where(F.col("failures") > 0).select(
-        "source_file", "column", F.col("failures").cast("bigint"), "example"
+        pairs.append(F.when(failed, F.struct(F.lit(c).alias("column"), raw.alias("example"))))
+    failing = stacked.select("source_file", F.explode(F.array_compact(F.array(*pairs))).alias("f"))
+    return failing.groupBy("source_file", F.col("f.column").alias("column")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("failures"),
+        F.min("f.example").alias("example"),
     )
 
 

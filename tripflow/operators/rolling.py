@@ -49,7 +49,13 @@ def rolling_sum(df: DataFrame, value: str = "number", order_by: str = "offset",
     )
     halo = lagged.where(F.col("_prev_blk").isNull() | (F.col("_prev_blk") != F.col(blk))).select(*keys, blk, "_halo")
 
-    joined = body.join(halo, on=keys + [blk], how="left")
+    # Null-safe keys keep the two branches of ``body`` identical, so Spark
+    # reuses one shuffle of the input for both.
+    cond = None
+    for k in keys + [blk]:
+        c = body[k].eqNullSafe(halo[k])
+        cond = c if cond is None else cond & c
+    joined = body.join(halo, on=cond, how="left").select(body["*"], halo["_halo"])
     borrowed = F.when(
         F.col("_rn") < n,
         F.aggregate(

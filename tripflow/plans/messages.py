@@ -47,8 +47,8 @@ def json_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_sum(spark: SparkSession, data_dir: str, n: int = 3, block_size: int = rolling.DEFAULT_BLOCK) -> DataFrame:
     """Per partition, in offset order: each number plus the ``n - 1`` before it (copies dropped)."""
-    numbers = MSG.dedupe_messages(_topic(spark, data_dir, "number_messages"))
-    typed = numbers.select("partition", "offset", MSG.number_value().alias("number"))
+    topic = _topic(spark, data_dir, "number_messages")
+    typed = MSG.dedupe_messages(topic.select("topic", "partition", "offset", MSG.number_value().alias("number")))
     out = rolling.rolling_sum(typed, "number", "offset", ["partition"], n, block_size)
     return out.select("partition", "offset", "number", "rolling_sum")
 
