@@ -38,6 +38,7 @@ JOBS = {
     "dedupe_messages": messages.dedupe_messages,
     "committed_offsets": messages.committed_offsets,
     "decode_trip_messages": messages.decode_trip_messages,
+    "trip_message_rejects": messages.trip_message_rejects,
     "trip_messages_to_lake": messages.trip_messages_to_lake,
     "zone_day_activity_stream": messages.zone_day_activity_stream,
     "trips_at_clock": events.trips_at_clock,

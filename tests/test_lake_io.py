@@ -136,3 +136,9 @@ def test_write_table_partitioned(spark, scratch):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "x int, p string")
     write_table(df, scratch + "/t", partition_by=["p"])
     assert sorted(r["x"] for r in spark.read.parquet(scratch + "/t").where("p = 'b'").collect()) == [2]
+
+
+def test_audit_fingerprint_mode_matches_exact(spark, medium_dir):
+    exact = sorted(map(tuple, lake_jobs.lake_load_audit(spark, medium_dir).collect()))
+    hashed = sorted(map(tuple, lake_jobs.lake_load_audit(spark, medium_dir, exact=False).collect()))
+    assert exact == hashed

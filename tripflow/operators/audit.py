@@ -31,28 +31,39 @@ def cast_failures(stacked: DataFrame) -> DataFrame:
     )
 
 
-def load_audit(stacked: DataFrame) -> DataFrame:
+def load_audit(stacked: DataFrame, exact: bool = True) -> DataFrame:
     """Per (layout, source_file): rows, loaded rows, null pickups, off-month and distinct rows.
 
     ``stacked`` is the union of all raw rows (normalized text with ``layout``
-    and ``source_file``).  Rows are first grouped by their full content, which
+    and ``source_file``).  Rows are first grouped by their content, which
     gives the distinct-row count and lets the other counts be summed from the
-    group sizes; that first aggregation shuffles on the whole row, so it
-    spreads evenly whatever file dominates.
+    group sizes.  Partial aggregation combines copies before the shuffle, so
+    a large group of copies is not a hot task.
+
+    With ``exact`` the shuffle carries whole rows.  ``exact=False`` groups by
+    a 96-bit fingerprint of the row instead (two independent hashes), which
+    shuffles about 12 bytes per distinct row; two different rows then count as
+    one only on a fingerprint collision (probability about n^2 / 2^97).
     """
-    content = [c for c in stacked.columns]
-    grouped = stacked.groupBy(*content).agg(F.count(F.lit(1)).alias("n"))
     pickup = casts.text_to_date(F.col("pickup_datetime"))
     month = raw_trips.file_month("source_file")
     selected = F.lit(False)
     for layout in ("A", "B", "C"):
         selected = selected | ((F.col("layout") == layout) & F.col("source_file").isin(raw_trips.layout_file_names(layout)))
-    flagged = grouped.select(
-        "layout", "source_file", "n",
+    flags = [
         selected.alias("loaded"),
         pickup.isNull().alias("null_pickup"),
         (pickup.isNotNull() & (F.date_format(pickup, "yyyy-MM") != month)).alias("off_month"),
-    )
+    ]
+    if exact:
+        grouped = stacked.groupBy(*stacked.columns).agg(F.count(F.lit(1)).alias("n"))
+        flagged = grouped.select("layout", "source_file", "n", *flags)
+    else:
+        content = [F.col(c) for c in stacked.columns]
+        keyed = stacked.select("layout", "source_file", F.xxhash64(*content).alias("_h1"),
+                               F.hash(*content).alias("_h2"), *flags)
+        flagged = keyed.groupBy("layout", "source_file", "_h1", "_h2", "loaded", "null_pickup", "off_month") \
+            .agg(F.count(F.lit(1)).alias("n"))
     return flagged.groupBy("layout", "source_file").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.sum(F.when(F.col("loaded"), F.col("n")).otherwise(0)).cast("bigint").alias("loaded"),

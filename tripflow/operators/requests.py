@@ -115,14 +115,20 @@ def score_requests(requests: DataFrame, model: PipelineModel) -> DataFrame:
     carrying the request's verdict; the rows are scored and grouped back by
     ``request_id`` with a single shuffle.  A bad request never stops the job.
     """
+    return scored_with_reasons(requests, model).select("request_id", "status", "durations", "error")
+
+
+def scored_with_reasons(requests: DataFrame, model: PipelineModel) -> DataFrame:
+    """``score_requests`` plus each request's rejection ``reason`` and ``bad_trips``."""
     c = classify_requests(requests)
     rows = c.select(
-        "request_id", "reason",
+        "request_id", "reason", "bad_trips",
         F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("_trips"))).alias("position", "_e"),
-    ).select("request_id", "reason", F.col("position").cast("int"), *trip_features(F.col("_e")))
+    ).select("request_id", "reason", "bad_trips", F.col("position").cast("int"), *trip_features(F.col("_e")))
     scored = M.predict_duration(model, rows)
     grouped = scored.groupBy("request_id").agg(
         F.first("reason", ignorenulls=True).alias("reason"),
+        F.first("bad_trips", ignorenulls=True).alias("bad_trips"),
         F.collect_list(F.when(F.col("position").isNotNull(), F.struct("position", "prediction"))).alias("_p"),
     )
     durations = F.transform(F.array_sort(F.col("_p")), lambda x: x["prediction"])
@@ -132,6 +138,7 @@ def score_requests(requests: DataFrame, model: PipelineModel) -> DataFrame:
         F.when(accepted, F.lit(200)).otherwise(F.lit(400)).cast("int").alias("status"),
         F.when(accepted, durations).alias("durations"),
         F.when(~accepted, _reason_text(F.col("reason"))).alias("error"),
+        "reason", "bad_trips",
     )
 
 
@@ -142,9 +149,9 @@ def _reason_text(reason: Column) -> Column:
     return out
 
 
-def response_bodies(scored: DataFrame) -> DataFrame:
-    """``request_id, status, body``: ``{"durations": [...]}`` or ``{"error": text}``."""
+def response_bodies(scored: DataFrame, keep=()) -> DataFrame:
+    """``request_id, status, body``: ``{"durations": [...]}`` or ``{"error": text}`` (plus ``keep`` columns)."""
     body = F.when(
         F.col("status") == 200, F.to_json(F.struct(F.col("durations").alias("durations")))
     ).otherwise(F.to_json(F.struct(F.col("error").alias("error"))))
-    return scored.select("request_id", "status", body.alias("body"))
+    return scored.select("request_id", "status", body.alias("body"), *keep)

@@ -311,6 +311,17 @@ FROM (SELECT DISTINCT partition, "offset", timestamp, {_TEXT} AS doc FROM trip_m
 WHERE doc IS NOT NULL AND json_valid(doc) AND json_type(doc) = 'OBJECT' AND {_HAS_EVENT_KEYS}
 """
 DECODE_TRIP_MESSAGES_SQL = _DECODED
+TRIP_MESSAGE_REJECTS_SQL = f"""
+SELECT partition, "offset", reason FROM (
+  SELECT partition, "offset",
+         CASE WHEN value IS NULL THEN 'null_value'
+              WHEN doc IS NULL THEN 'invalid_utf8'
+              WHEN NOT json_valid(doc) THEN 'invalid_json'
+              WHEN json_type(doc) <> 'OBJECT' THEN 'not_object'
+              WHEN NOT ({_HAS_EVENT_KEYS}) THEN 'missing_fields' END AS reason
+  FROM (SELECT DISTINCT partition, "offset", value, {_TEXT} AS doc FROM trip_messages)
+) WHERE reason IS NOT NULL
+"""
 TRIP_MESSAGES_TO_LAKE_SQL = f"""
 SELECT vendor_id,
        CAST(to_timestamp(pickup_datetime) AT TIME ZONE 'UTC' AS DATE) AS pickup_datetime,
@@ -463,6 +474,7 @@ BY_QUERY = {
     "committed_offsets": COMMITTED_OFFSETS_SQL,
     "message_log": MESSAGE_LOG_SQL,
     "decode_trip_messages": DECODE_TRIP_MESSAGES_SQL,
+    "trip_message_rejects": TRIP_MESSAGE_REJECTS_SQL,
     "trip_messages_to_lake": TRIP_MESSAGES_TO_LAKE_SQL,
     "zone_day_activity_stream": ZONE_DAY_ACTIVITY_STREAM_SQL,
     "trips_at_clock": TRIPS_AT_CLOCK_SQL,

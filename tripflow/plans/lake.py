@@ -89,9 +89,9 @@ def trip_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.cast_failures(normalize.union_layouts(*selected))
 
 
-def lake_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_load_audit(spark: SparkSession, data_dir: str, exact: bool = True) -> DataFrame:
     """Per raw file: rows read, rows loaded, null pickups, off-month pickups and distinct rows."""
-    return audit.load_audit(normalize.union_layouts(*_raw(spark, data_dir)))
+    return audit.load_audit(normalize.union_layouts(*_raw(spark, data_dir)), exact=exact)
 
 
 def reload_trip_month(spark: SparkSession, data_dir: str, month: str = "2018-06",

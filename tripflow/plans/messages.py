@@ -93,9 +93,16 @@ def decode_trip_messages(spark: SparkSession, data_dir: str, out: str | None = N
 
 
 def quarantined_trip_messages(spark: SparkSession, decoded_out: str) -> DataFrame:
+    """The quarantined records of a table written by ``decode_trip_messages``."""
     return spark.read.parquet(decoded_out).where(F.col("outcome") == "quarantined").select("partition", "offset", "reason")
 
 
+def trip_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip-topic records that cannot be decoded, once each, with the reason."""
+    classified = MSG.classify_trip_messages(MSG.dedupe_messages(_topic(spark, data_dir, "trip_messages")))
+    return MSG.undecodable_trips(classified)
+
+
 def _decoded_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None,
                     keep_document: bool = False) -> DataFrame:
     stream = drop_redeliveries(_topic_stream(spark, data_dir, "trip_messages", max_files_per_trigger))
