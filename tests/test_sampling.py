@@ -44,3 +44,35 @@ def test_split_keeps_every_row_once(spark):
     df = spark.range(1000).withColumnRenamed("id", "duration")
     out = sampling.split_train_test(df, 0.3, 0)
     assert out.count() == 1000 and out.select("duration").distinct().count() == 1000
+
+
+def test_keyed_split_ignores_partitioning_and_keeps_copies_together(spark):
+    rows = [(i % 500, float(i % 500) / 7) for i in range(2000)]  # every key appears four times
+    df = spark.createDataFrame(rows, "trip_id bigint, trip_distance double")
+    a = sampling.split_train_test(df, 0.3, 11, key=["trip_id"])
+    b = sampling.split_train_test(df.repartition(7).orderBy(F.rand(3)), 0.3, 11, key=["trip_id"])
+    sides_a = {(r[0], r[2]) for r in a.collect()}
+    sides_b = {(r[0], r[2]) for r in b.collect()}
+    assert sides_a == sides_b
+    assert len(sides_a) == 500  # one side per key
+    n_test = sum(1 for _, s in sides_a if s == "test")
+    assert abs(n_test - 150) <= 4 * math.sqrt(500 * 0.3 * 0.7) + 1
+
+
+def test_keyed_bootstrap_is_stable_and_poisson(spark):
+    df = spark.range(20000).withColumnRenamed("id", "trip_id")
+    a = sampling.bootstrap_sample(df, 0.1, 5, key=["trip_id"])
+    b = sampling.bootstrap_sample(df.repartition(5), 0.1, 5, key=["trip_id"])
+    ca = sorted(r[0] for r in a.collect())
+    assert ca == sorted(r[0] for r in b.collect())
+    assert abs(len(ca) - 2000) <= 4 * math.sqrt(2000) + 1
+    counts = a.groupBy("trip_id").count().groupBy("count").count().collect()
+    dist = {r[0]: r[1] for r in counts}
+    # P(k=2 | k>=1) is about 0.049 for a mean of 0.1.
+    assert 0.02 < dist.get(2, 0) / sum(dist.values()) < 0.08
+
+
+def test_poisson_quantile_edges(spark):
+    u = spark.createDataFrame([(0.0,), (0.9048,), (0.9049,), (0.99534,), (0.99999999,)], "u double")
+    got = [r[0] for r in u.select(sampling.poisson_count(F.col("u"), 0.1)).collect()]
+    assert got[:3] == [0, 0, 1] and got[3] == 2 and got[4] >= 4
