@@ -13,6 +13,7 @@ JOBS = {
     "lake_with_times": lake.lake_with_times,
     "trip_cast_failures": lake.trip_cast_failures,
     "lake_load_audit": lake.lake_load_audit,
+    "late_trip_rows": lake.late_trip_rows,
     "reload_trip_month": lake.reload_trip_month,
     "first_trip_rows": lake.first_trip_rows,
     "zoned_trips": lake.zoned_trips,
@@ -28,6 +29,7 @@ JOBS = {
     "latest_run": serving.latest_run,
     "metric_history": serving.metric_history,
     "run_table": serving.run_table,
+    "run_settings_summary": serving.run_settings_summary,
     "validate_requests": serving.validate_requests,
     "request_trips": serving.request_trips,
     "request_rejects": serving.request_rejects,

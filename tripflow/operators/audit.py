@@ -71,3 +71,25 @@ def load_audit(stacked: DataFrame, exact: bool = True) -> DataFrame:
         F.sum(F.when(F.col("loaded") & F.col("off_month"), F.col("n")).otherwise(0)).cast("bigint").alias("off_month"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
     )
+
+
+def late_rows(stacked: DataFrame) -> DataFrame:
+    """Loaded raw rows whose pickup date lies outside the month their export file covers.
+
+    ``stacked`` is normalized text with ``layout`` and ``source_file``.  Rows
+    are returned with their file, the file's month, the typed pickup date and
+    how many months it lies from the file's month (negative when earlier).
+    """
+    pickup = casts.text_to_date(F.col("pickup_datetime"))
+    month = raw_trips.file_month("source_file")
+    selected = F.lit(False)
+    for layout in ("A", "B", "C"):
+        selected = selected | ((F.col("layout") == layout) & F.col("source_file").isin(raw_trips.layout_file_names(layout)))
+    typed = stacked.where(selected).select(
+        "layout", "source_file", month.alias("file_month"), pickup.alias("pickup_date"),
+        F.col("pickup_datetime").alias("raw_pickup"), "vendor_id", "PULocationID", "DOLocationID",
+    )
+    start = F.to_date(F.concat(F.col("file_month"), F.lit("-01")))
+    return typed.where(F.col("pickup_date").isNotNull() & (F.date_format("pickup_date", "yyyy-MM") != F.col("file_month"))) \
+        .withColumn("months_off", (F.year("pickup_date") * 12 + F.month("pickup_date")
+                                   - F.year(start) * 12 - F.month(start)).cast("int"))

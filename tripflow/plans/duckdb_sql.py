@@ -155,6 +155,18 @@ SELECT layout, source_file,
 FROM f GROUP BY layout, source_file
 """
 
+LATE_TRIP_ROWS_SQL = f"""
+SELECT layout, source_file, file_month, pickup_date, raw_pickup, vendor_id, PULocationID, DOLocationID,
+       CAST((year(pickup_date) * 12 + month(pickup_date))
+            - (CAST(substr(file_month, 1, 4) AS INTEGER) * 12 + CAST(substr(file_month, 6, 2) AS INTEGER)) AS INTEGER)
+         AS months_off
+FROM (
+  SELECT layout, source_file, substr(source_file, 8, 7) AS file_month, ({_date('pickup_datetime')}) AS pickup_date,
+         pickup_datetime AS raw_pickup, vendor_id, PULocationID, DOLocationID
+  FROM ({_UNION}) WHERE {_LOADED}
+) WHERE pickup_date IS NOT NULL AND strftime(pickup_date, '%Y-%m') <> file_month
+"""
+
 # ----------------------------------------------------------- zone activity
 
 _ENDPOINTS = (
@@ -248,6 +260,13 @@ SELECT run_id, experiment, start_time,
 FROM model_runs
 """
 
+RUN_SETTINGS_SUMMARY_SQL = f"""
+SELECT experiment, n_estimators, max_depth, CAST(count(*) AS BIGINT) AS runs,
+       CAST(count(mae) AS BIGINT) AS scored_runs, min(mae) AS best_mae, avg(mae) AS mean_mae,
+       max(start_time) AS latest_start
+FROM ({RUN_TABLE_SQL}) GROUP BY experiment, n_estimators, max_depth
+"""
+
 # ---------------------------------------------------------------- messages
 
 _TEXT = "try(decode(value))"
@@ -455,6 +474,7 @@ BY_QUERY = {
     "first_trip_rows": FIRST_TRIP_ROWS_SQL,
     "trip_cast_failures": TRIP_CAST_FAILURES_SQL,
     "lake_load_audit": LAKE_LOAD_AUDIT_SQL,
+    "late_trip_rows": LATE_TRIP_ROWS_SQL,
     "trip_endpoints": TRIP_ENDPOINTS_SQL,
     "endpoint_counts": ENDPOINT_COUNTS_SQL,
     "daily_areas": DAILY_AREAS_SQL,
@@ -467,6 +487,7 @@ BY_QUERY = {
     "latest_run": LATEST_RUN_SQL,
     "metric_history": METRIC_HISTORY_SQL,
     "run_table": RUN_TABLE_SQL,
+    "run_settings_summary": RUN_SETTINGS_SUMMARY_SQL,
     "json_numbers": JSON_NUMBERS_SQL,
     "rolling_sum": ROLLING_SUM_SQL,
     "rolling_sum_stream": ROLLING_SUM_STREAM_SQL,

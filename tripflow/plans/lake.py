@@ -94,6 +94,11 @@ def lake_load_audit(spark: SparkSession, data_dir: str, exact: bool = True) -> D
     return audit.load_audit(normalize.union_layouts(*_raw(spark, data_dir)), exact=exact)
 
 
+def late_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded rows whose pickup date lies outside their export file's month, and by how many months."""
+    return audit.late_rows(normalize.union_layouts(*_raw(spark, data_dir)))
+
+
 def reload_trip_month(spark: SparkSession, data_dir: str, month: str = "2018-06",
                       lake_path: str | None = None) -> DataFrame:
     """Rewrite partition ``month`` of the month-partitioned lake from that month's export file.
