@@ -70,3 +70,31 @@ def test_message_log_restart_resumes(spark, small_dir, scratch):
         publish(spark, c, data, "text_messages")
     total = messages.message_log(spark, data, out, cp)
     assert first <= total.count() == spark.read.parquet(f"{small_dir}/text_messages.parquet").count()
+
+
+def test_continuous_query_resumes_after_stop(spark, small_dir, scratch):
+    """A long-running log query is stopped and started again on the same checkpoint."""
+    from tripflow import schemas
+    from tripflow.sources.tables import stream_named
+    from tripflow.streaming import jobs as SJ
+
+    data = scratch + "/data"
+    chunks = split_topic(spark, small_dir, "text_messages", data)
+    publish(spark, chunks[0], data, "text_messages")
+    out, cp = scratch + "/out", scratch + "/cp"
+
+    def run_once():
+        stream = stream_named(spark, data, "text_messages", schemas.TOPIC_SCHEMA)
+        q = SJ.start_message_log(stream, out, cp, processing_time="1 second")
+        q.processAllAvailable()
+        q.stop()
+
+    run_once()
+    first = spark.read.parquet(out).count()
+    for c in chunks[1:]:
+        publish(spark, c, data, "text_messages")
+    run_once()
+    total = spark.read.parquet(out)
+    assert first == chunks[0].count()
+    assert total.count() == spark.read.parquet(f"{small_dir}/text_messages.parquet").count()
+    assert total.select("partition", "offset", "line").distinct().count() == total.distinct().count()

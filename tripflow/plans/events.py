@@ -14,7 +14,7 @@ from tripflow.operators import features as feat
 from tripflow.session import work_dir
 from tripflow.sources import topics
 from tripflow.sources.tables import read_named, stream_named
-from tripflow.streaming import runner
+from tripflow.streaming import jobs as SJ
 
 DEFAULT_ANCHOR = "2024-01-01 14:18:39"
 DEFAULT_DAY = "2024-01-01"
@@ -61,9 +61,10 @@ def trip_event_stream(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY
     checkpoint = checkpoint or f"{base}/checkpoint"
     raw = stream_named(spark, data_dir, "raw_trips_zoned", schemas.text_schema(schemas.ZONED_COLUMNS + ["source_file"]),
                        max_files_per_trigger)
-    events = replayed_events(feat.timed_trips(raw), day)
-    messages = topics.encode_json(events, schemas.EVENT_COLUMNS, topic, key="vendor_id")
-    runner.run(messages, checkpoint, out)
+    query = SJ.start_trip_event_publisher(raw, day, topic, checkpoint, out, available_now=True)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
     return decode_events(spark.read.parquet(out))
 
 

@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import schemas
-from tripflow.functions import clock
-from tripflow.functions import json as J
 from tripflow.operators import messages as MSG
-from tripflow.operators import model as M
-from tripflow.operators import rolling, zones
+from tripflow.operators import rolling
 from tripflow.session import work_dir
 from tripflow.sources.tables import read_named, stream_named
-from tripflow.streaming import rolling as SR
-from tripflow.streaming.redelivery import drop_redeliveries
-from tripflow.streaming import runner
+from tripflow.streaming import jobs as SJ
 
 TOPIC_TABLES = ("trip_messages", "text_messages", "number_messages")
+LAKE_SCHEMA = ", ".join(
+    f"{c} {t}" for c, t in zip(
+        schemas.LAKE_COLUMNS,
+        ["string", "date", "date", "int", "float", "string", "string"] + ["float"] * 12 + ["int", "int", "boolean"],
+    )
+)
 
 
 def _topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,10 +38,9 @@ def _outputs(spark: SparkSession, label: str, out: str | None, checkpoint: str |
 def message_log(spark: SparkSession, data_dir: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Stream the text topic into a running log of formatted lines; returns every emitted line."""
     out, checkpoint = _outputs(spark, "message_log", out, checkpoint)
-    runner.run(MSG.message_log(_topic_stream(spark, data_dir, "text_messages")), checkpoint, out)
+    _await(SJ.start_message_log(_topic_stream(spark, data_dir, "text_messages"), out, checkpoint, available_now=True))
     return spark.read.schema("partition int, offset bigint, line string").parquet(out)
 
-
 def json_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return MSG.json_numbers(_topic(spark, data_dir, "number_messages"))
 
@@ -58,11 +58,9 @@ def rolling_sum_stream(spark: SparkSession, data_dir: str, n: int = 3, out: str
     """Streamed rolling sums with checkpointed per-partition state; returns every emitted row."""
     out, checkpoint = _outputs(spark, "rolling_sum", out, checkpoint)
     stream = _topic_stream(spark, data_dir, "number_messages", max_files_per_trigger)
-    numbers = stream.select("partition", "offset", MSG.number_value().alias("number"))
-    runner.run(SR.rolling_sum_stream(numbers, ["partition"], n), checkpoint, out)
+    _await(SJ.start_rolling_sum(stream, out, checkpoint, n, available_now=True))
     return spark.read.schema("partition int, offset bigint, number bigint, rolling_sum bigint").parquet(out)
 
-
 def dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the topic dumps once per (topic, partition, offset)."""
     frames = [_topic(spark, data_dir, t) for t in TOPIC_TABLES]
@@ -103,20 +101,18 @@ def trip_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return MSG.undecodable_trips(classified)
 
 
-def _decoded_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None,
-                    keep_document: bool = False) -> DataFrame:
-    stream = drop_redeliveries(_topic_stream(spark, data_dir, "trip_messages", max_files_per_trigger))
-    return MSG.decoded_trips(MSG.classify_trip_messages(stream, keep_document=keep_document))
-
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
 def trip_messages_to_lake(spark: SparkSession, data_dir: str, lake_path: str | None = None,
                           checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append decoded trip events to a lake table, each (partition, offset) once across restarts."""
     lake_path, checkpoint = _outputs(spark, "trip_lake_stream", lake_path, checkpoint)
-    rows = MSG.events_to_lake(_decoded_stream(spark, data_dir, max_files_per_trigger))
-    runner.run(rows, checkpoint, lake_path)
-    return spark.read.schema(rows.schema).parquet(lake_path)
-
+    stream = _topic_stream(spark, data_dir, "trip_messages", max_files_per_trigger)
+    _await(SJ.start_trips_to_lake(stream, lake_path, checkpoint, available_now=True))
+    return spark.read.schema(LAKE_SCHEMA).parquet(lake_path)
 
 def zone_day_activity_stream(spark: SparkSession, data_dir: str, out: str | None = None,
                              checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -126,16 +122,9 @@ def zone_day_activity_stream(spark: SparkSession, data_dir: str, out: str | None
     output table with the complete current counts.
     """
     out, checkpoint = _outputs(spark, "zone_day_activity", out, checkpoint)
-    events = _decoded_stream(spark, data_dir, max_files_per_trigger)
-    trips = events.select(
-        clock.epoch_date(F.col("pickup_datetime").cast("bigint")).alias("pickup_datetime"),
-        clock.epoch_date(F.col("dropoff_datetime").cast("bigint")).alias("dropoff_datetime"),
-        "PULocationID", "DOLocationID",
-    )
-    counts = zones.pivot_counts(zones.trip_endpoints(trips))
-    runner.run(counts, checkpoint, output_mode="complete", foreach_batch=runner.overwrite_each_batch(out))
-    return spark.read.schema(counts.schema).parquet(out)
-
+    stream = _topic_stream(spark, data_dir, "trip_messages", max_files_per_trigger)
+    _await(SJ.start_zone_day_activity(stream, out, checkpoint, available_now=True))
+    return spark.read.schema("date date, area_id int, num_dropoff bigint, num_pickup bigint").parquet(out)
 
 def score_trip_messages_stream(spark: SparkSession, data_dir: str, model: PipelineModel, out: str | None = None,
                                checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -144,16 +133,8 @@ def score_trip_messages_stream(spark: SparkSession, data_dir: str, model: Pipeli
     The model is loaded once by the caller and applied to every micro-batch.
     """
     out, checkpoint = _outputs(spark, "trip_scores", out, checkpoint)
-    events = _decoded_stream(spark, data_dir, max_files_per_trigger, keep_document=True)
-    pickup = F.timestamp_seconds(F.col("pickup_datetime").cast("bigint"))
-    rows = events.select(
-        "partition", "offset",
-        J.json_number(J.field(F.col("_doc"), "trip_distance"), "double").alias("trip_distance"),
-        "PULocationID", "DOLocationID",
-        clock.utc_hour(pickup).alias("pickup_hour"),
-        clock.utc_minute(pickup).alias("pickup_minute"),
-        clock.utc_second(pickup).alias("pickup_second"),
+    stream = _topic_stream(spark, data_dir, "trip_messages", max_files_per_trigger)
+    _await(SJ.start_trip_scoring(stream, model, out, checkpoint, available_now=True))
+    return spark.read.parquet(out).select(
+        "partition", "offset", *schemas.FEATURES, "prediction"
     )
-    scored = M.predict_duration(model, rows)
-    runner.run(scored, checkpoint, out)
-    return spark.read.schema(scored.schema).parquet(out)

@@ -10,17 +10,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 def start(stream: DataFrame, checkpoint: str, path: str | None = None, format: str = "parquet",
           output_mode: str = "append", foreach_batch: Callable[[DataFrame, int], None] | None = None,
-          available_now: bool = True, partition_by: list[str] | None = None, **options) -> StreamingQuery:
+          available_now: bool = True, partition_by: list[str] | None = None, processing_time: str | None = None,
+          **options) -> StreamingQuery:
     """Start ``stream`` into a file sink at ``path`` (exactly once) or a ``foreach_batch`` function.
 
     Progress lives in ``checkpoint``; a restarted query resumes after the
     last committed micro-batch.  With ``available_now`` the query processes
     what is available, in as many micro-batches as the source limits allow,
-    and stops.
+    and stops; otherwise it runs until stopped, every ``processing_time``
+    when given.
     """
     w = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).options(**options)
     if available_now:
         w = w.trigger(availableNow=True)
+    elif processing_time:
+        w = w.trigger(processingTime=processing_time)
     if foreach_batch is not None:
         return w.foreachBatch(foreach_batch).start()
     if partition_by:
