@@ -1,51 +1,5 @@
 """Job functions by name, for tests that compare jobs with their DuckDB statements."""
 
-from tripflow.plans import events, lake, messages, serving, training, zones
+from tripflow.cli import JOBS
 
-JOBS = {
-    "load_trip_lake": lake.load_trip_lake,
-    "scan_trip_months": lake.scan_trip_months,
-    "normalize_legacy_trips": lake.normalize_legacy_trips,
-    "normalize_positional_trips": lake.normalize_positional_trips,
-    "normalize_zoned_trips": lake.normalize_zoned_trips,
-    "union_trip_layouts": lake.union_trip_layouts,
-    "cast_trip_values": lake.cast_trip_values,
-    "lake_with_times": lake.lake_with_times,
-    "trip_cast_failures": lake.trip_cast_failures,
-    "lake_load_audit": lake.lake_load_audit,
-    "late_trip_rows": lake.late_trip_rows,
-    "reload_trip_month": lake.reload_trip_month,
-    "first_trip_rows": lake.first_trip_rows,
-    "zoned_trips": lake.zoned_trips,
-    "daily_areas": zones.daily_areas,
-    "trip_endpoints": zones.trip_endpoints,
-    "endpoint_counts": zones.endpoint_counts,
-    "trip_durations": training.trip_durations,
-    "clock_parts": training.clock_parts,
-    "plausible_trips": training.plausible_trips,
-    "training_table": training.training_table,
-    "mean_predictor_mae": training.mean_predictor_mae,
-    "mean_absolute_error": training.mean_absolute_error,
-    "latest_run": serving.latest_run,
-    "metric_history": serving.metric_history,
-    "run_table": serving.run_table,
-    "run_settings_summary": serving.run_settings_summary,
-    "validate_requests": serving.validate_requests,
-    "request_trips": serving.request_trips,
-    "request_rejects": serving.request_rejects,
-    "message_log": messages.message_log,
-    "json_numbers": messages.json_numbers,
-    "rolling_sum": messages.rolling_sum,
-    "rolling_sum_stream": messages.rolling_sum_stream,
-    "dedupe_messages": messages.dedupe_messages,
-    "committed_offsets": messages.committed_offsets,
-    "decode_trip_messages": messages.decode_trip_messages,
-    "trip_message_rejects": messages.trip_message_rejects,
-    "trip_messages_to_lake": messages.trip_messages_to_lake,
-    "zone_day_activity_stream": messages.zone_day_activity_stream,
-    "trips_at_clock": events.trips_at_clock,
-    "rebase_trips": events.rebase_trips,
-    "trip_events": events.trip_events,
-    "trip_event_stream": events.trip_event_stream,
-    "trip_replay_hour": events.trip_replay_hour,
-}
+__all__ = ["JOBS"]
