@@ -55,9 +55,14 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+# Files per micro-batch when a table is streamed from files.  Bounding the
+# batch bounds what each stateful group (one topic partition) holds at once.
+DEFAULT_FILES_PER_TRIGGER = 64
+
+
 def stream_named(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a named table as a stream of its files.
+    """Read a named table as a stream of its files, at most ``max_files_per_trigger`` per micro-batch.
 
     A table that is a folder is streamed file by file; a single-file table is
     streamed from its parent folder with a file-name filter, since a stream
@@ -66,9 +71,9 @@ def stream_named(spark: SparkSession, data_dir: str, name: str, schema: T.Struct
     path = table_path(data_dir, name)
     if schema is None:
         schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option(
+        "maxFilesPerTrigger", max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER
+    )
     if is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

@@ -3,7 +3,9 @@
 A broker delivers each partition in offset order, so a record whose offset is
 at or below the last one processed for its partition is a redelivery.  State
 is one offset per topic partition, however long the stream runs, and it is
-checkpointed with the query.  (An event-time watermark cannot do this job:
+checkpointed with the query.  Each call sees one partition's records of one
+micro-batch, so the source's per-trigger limit (``maxOffsetsPerTrigger`` for
+a broker, ``maxFilesPerTrigger`` for files) bounds the memory it needs.  (An event-time watermark cannot do this job:
 partitions advance at different rates, so a watermark would discard new
 records of a slow partition as late.)
 """
