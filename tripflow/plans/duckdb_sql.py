@@ -240,9 +240,12 @@ FROM ({TRAINING_TABLE_SQL})
 
 # --------------------------------------------------------------- run store
 
-LATEST_RUN_SQL = "SELECT * FROM model_runs WHERE experiment = 'duration-rf' ORDER BY start_time DESC, run_id ASC LIMIT 1"
+LATEST_RUN_SQL = (
+    "SELECT experiment, run_id, timezone('UTC', start_time) AS start_time, params, metrics, model_path "
+    "FROM model_runs WHERE experiment = 'duration-rf' ORDER BY start_time DESC, run_id ASC LIMIT 1"
+)
 METRIC_HISTORY_SQL = (
-    "SELECT run_id, experiment, start_time, 'mae' AS key, metrics['mae'] AS value FROM model_runs "
+    "SELECT run_id, experiment, timezone('UTC', start_time) AS start_time, 'mae' AS key, metrics['mae'] AS value FROM model_runs "
     "WHERE metrics IS NOT NULL AND map_contains(metrics, 'mae')"
 )
 
@@ -252,7 +255,7 @@ def _strict_int(x: str) -> str:
 
 
 RUN_TABLE_SQL = f"""
-SELECT run_id, experiment, start_time,
+SELECT run_id, experiment, timezone('UTC', start_time) AS start_time,
        {_strict_int("CASE WHEN params IS NOT NULL AND map_contains(params, 'n_estimators') THEN params['n_estimators'] END")} AS n_estimators,
        {_strict_int("CASE WHEN params IS NOT NULL AND map_contains(params, 'max_depth') THEN params['max_depth'] END")} AS max_depth,
        CASE WHEN map_contains(metrics, 'mae') THEN metrics['mae'] END AS mae,
@@ -274,7 +277,7 @@ _NUMBER = (
     f"CASE WHEN regexp_matches(regexp_replace({_TEXT}, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g'), "
     f"'{casts.INTEGER_PATTERN}') THEN TRY_CAST(regexp_replace({_TEXT}, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g') AS BIGINT) END"
 )
-JSON_NUMBERS_SQL = f"SELECT partition, \"offset\", timestamp, {_NUMBER} AS number FROM number_messages"
+JSON_NUMBERS_SQL = f"SELECT partition, \"offset\", timezone('UTC', timestamp) AS timestamp, {_NUMBER} AS number FROM number_messages"
 ROLLING_SUM_SQL = f"""
 WITH d AS (SELECT DISTINCT partition, "offset", {_NUMBER} AS number FROM number_messages)
 SELECT partition, "offset", number,
@@ -284,11 +287,13 @@ FROM d
 """
 ROLLING_SUM_STREAM_SQL = ROLLING_SUM_SQL
 _TOPICS = "SELECT * FROM trip_messages UNION ALL SELECT * FROM text_messages UNION ALL SELECT * FROM number_messages"
-DEDUPE_MESSAGES_SQL = f"SELECT DISTINCT * FROM ({_TOPICS})"
+DEDUPE_MESSAGES_SQL = (
+    f"SELECT DISTINCT key, value, topic, partition, \"offset\", timezone('UTC', timestamp) AS timestamp FROM ({_TOPICS})"
+)
 COMMITTED_OFFSETS_SQL = f"""
 SELECT topic, partition, CAST(count(DISTINCT "offset") AS BIGINT) AS records,
        min("offset") AS min_offset, max("offset") AS max_offset, max("offset") + 1 AS next_offset,
-       min(timestamp) AS first_time, max(timestamp) AS last_time
+       timezone('UTC', min(timestamp)) AS first_time, timezone('UTC', max(timestamp)) AS last_time
 FROM ({_TOPICS}) GROUP BY topic, partition
 """
 MESSAGE_LOG_SQL = f"""
@@ -325,7 +330,7 @@ def _event_fields(doc: str) -> str:
 
 _HAS_EVENT_KEYS = " AND ".join(f"list_contains(json_keys(doc), '{n}')" for n in schemas.EVENT_COLUMNS)
 _DECODED = f"""
-SELECT partition, "offset", timestamp, {_event_fields('doc')}
+SELECT partition, "offset", timezone('UTC', timestamp) AS timestamp, {_event_fields('doc')}
 FROM (SELECT DISTINCT partition, "offset", timestamp, {_TEXT} AS doc FROM trip_messages)
 WHERE doc IS NOT NULL AND json_valid(doc) AND json_type(doc) = 'OBJECT' AND {_HAS_EVENT_KEYS}
 """
