@@ -11,24 +11,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end with \z (the very end of the text): unlike $, it does not also
+# match before a final line break.
 # Plain decimal numbers: optional sign, digits with an optional fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # Decimal numbers with an optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Whole numbers: optional sign and ASCII digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DATE_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _year_is_valid(t: Column) -> Column:
+    # Year 0000 parses as a proleptic date but never occurs in trip data.
+    return F.substring(t, 1, 4) != "0000"
+
+
 def text_to_date(c: Column | str) -> Column:
     """The valid ``yyyy-MM-dd`` date a trimmed value starts with, else null."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(DATE_PREFIX_PATTERN), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
+    return F.when(t.rlike(DATE_PREFIX_PATTERN) & _year_is_valid(t), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
 
 
 def text_to_utc_timestamp(c: Column | str) -> Column:
@@ -39,7 +46,7 @@ def text_to_utc_timestamp(c: Column | str) -> Column:
     """
     t = F.trim(_col(c))
     return F.when(
-        t.rlike(DATETIME_PATTERN),
+        t.rlike(DATETIME_PATTERN) & _year_is_valid(t),
         F.try_to_timestamp(F.concat(t, F.lit("+0000")), F.lit("yyyy-MM-dd HH:mm:ssZ")),
     )
 

@@ -29,7 +29,7 @@ def message_log(messages: DataFrame) -> DataFrame:
 
 def number_value(value_col: str = "value"):
     """A bare JSON integer payload as bigint: trimmed, sign and ASCII digits, fits 64 bits."""
-    text = F.regexp_replace(J.utf8_text(value_col), r"^\s+|\s+$", "")
+    text = F.regexp_replace(J.utf8_text(value_col), r"^\s+|\s+\z", "")
     return F.when(text.rlike(casts.INTEGER_PATTERN), text.try_cast("bigint"))
 
 
