@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tripflow import schemas
 from tripflow.operators import daily_table, lake, normalize
 from tripflow.plans import lake as lake_jobs
-from tripflow.plans import zones as zone_jobs
 from tripflow.sources import raw_trips
 from tripflow.sources.tables import write_table
 
