@@ -70,3 +70,19 @@ def test_daily_areas_table_fails_if_it_exists(spark, small_dir, scratch):
         raise AssertionError("second write should fail")
     again = zone_jobs.daily_areas(spark, small_dir, scratch, mode="overwrite")
     assert again.count() > 0
+
+
+def test_daily_areas_from_a_written_lake(spark, small_dir, scratch):
+    from tripflow.plans import lake as lake_jobs
+
+    lake_jobs.load_trip_lake(spark, small_dir, scratch + "/lake")
+    from_lake = zone_jobs.daily_areas(spark, small_dir, scratch + "/a", lake_path=scratch + "/lake")
+    from_raw = zone_jobs.daily_areas(spark, small_dir, scratch + "/b")
+    assert sorted(map(tuple, from_lake.collect()), key=repr) == sorted(map(tuple, from_raw.collect()), key=repr)
+    zoned = lake_jobs.zoned_trips(spark, small_dir, lake_path=scratch + "/lake")
+    assert zoned.count() == lake_jobs.zoned_trips(spark, small_dir).count()
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    plan = zones.daily_areas(lake_jobs.read_lake(spark, scratch + "/lake"))._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "PushedFilters: [IsNotNull(with_areas), EqualTo(with_areas,true)]" in plan
+    assert "ReadSchema: struct<pickup_datetime:date,dropoff_datetime:date,PULocationID:int,DOLocationID:int,with_areas:boolean>" in plan

@@ -128,6 +128,19 @@ def first_trip_rows(spark: SparkSession, data_dir: str, source_file: str = "yell
     return feat.first_rows(raw, n, order_by=schemas.ZONED_COLUMNS)
 
 
-def zoned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lake trips with zone ids; the coordinate layouts are pruned from the plan."""
-    return lake.zoned_trips(lake_rows(spark, data_dir))
+def read_lake(spark: SparkSession, lake_path: str, timed: bool = False) -> DataFrame:
+    """A written lake table's 22 columns (its ``file_month`` partitions stay prunable)."""
+    template = lake.cast_trips(spark.createDataFrame([], schemas.text_schema(schemas.LAKE_COLUMNS[:-1]))
+                               .withColumn("with_areas", F.lit(None).cast("boolean")), timed=timed)
+    schema = template.schema.add(LAKE_PARTITION, "string")
+    return spark.read.schema(schema).parquet(lake_path)
+
+
+def zoned_trips(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
+    """Lake trips with zone ids.
+
+    From the raw exports the coordinate layouts are pruned from the plan;
+    from a written lake (``lake_path``) the flag filter is pushed into the scan.
+    """
+    trips = read_lake(spark, lake_path).select(*schemas.LAKE_COLUMNS) if lake_path else lake_rows(spark, data_dir)
+    return lake.zoned_trips(trips)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators import zones
-from tripflow.plans.lake import lake_rows
+from tripflow.plans.lake import lake_rows, read_lake
 from tripflow.session import work_dir
 from tripflow.sources.tables import write_table
 from tripflow.operators import daily_table
@@ -25,10 +25,15 @@ def endpoint_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_areas(spark: SparkSession, data_dir: str, table_path: str | None = None,
-                mode: str = "errorifexists") -> DataFrame:
-    """Write ``daily_areas`` (pickups and drop-offs per zone and day) and return its rows."""
+                mode: str = "errorifexists", lake_path: str | None = None) -> DataFrame:
+    """Write ``daily_areas`` (pickups and drop-offs per zone and day) and return its rows.
+
+    Trips come from a written lake at ``lake_path`` when given (only the
+    zone flag, dates and zone ids are read), else from the raw exports.
+    """
     path = table_path or work_dir(spark, "daily_areas")
-    result = zones.daily_areas(lake_rows(spark, data_dir))
+    trips = read_lake(spark, lake_path) if lake_path else lake_rows(spark, data_dir)
+    result = zones.daily_areas(trips)
     write_table(result, path, mode=mode)
     return spark.read.schema(result.schema).parquet(path)
 
