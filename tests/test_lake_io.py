@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripflow import schemas
 from tripflow.operators import daily_table, lake, normalize
 from tripflow.plans import lake as lake_jobs
+from tripflow.plans import zones as zone_jobs
 from tripflow.sources import raw_trips
 from tripflow.sources.tables import write_table
 
@@ -141,3 +142,17 @@ def test_audit_fingerprint_mode_matches_exact(spark, medium_dir):
     exact = sorted(map(tuple, lake_jobs.lake_load_audit(spark, medium_dir).collect()))
     hashed = sorted(map(tuple, lake_jobs.lake_load_audit(spark, medium_dir, exact=False).collect()))
     assert exact == hashed
+
+
+def test_upsert_from_a_written_lake_reads_one_partition(spark, small_dir, scratch):
+    lake_jobs.load_trip_lake(spark, small_dir, scratch + "/lake")
+    lake_rows = lake_jobs.read_lake(spark, scratch + "/lake")
+    raw_rows = lake_jobs.lake_rows(spark, small_dir, keep=("source_file",))
+    months = raw_trips.month_range("2016-07", "2016-12")
+    daily_table.create_table(spark, lake_rows, months[:-1], scratch + "/a")
+    from_lake = zone_jobs.daily_areas_upsert(spark, small_dir, months[-1], scratch + "/a", lake_path=scratch + "/lake")
+    daily_table.create_table(spark, raw_rows, months, scratch + "/b")
+    assert sorted(map(tuple, from_lake.collect()), key=repr) == \
+        sorted(map(tuple, daily_table.result(spark, scratch + "/b").collect()), key=repr)
+    plan = daily_table._month_counts(lake_rows, [months[-1]])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(file_month" in plan

@@ -44,8 +44,16 @@ def _date_month(c="date"):
 
 
 def _month_counts(trips: DataFrame, months: list[str]) -> DataFrame:
-    files = [raw_trips.file_name(m) for m in months]
-    zoned = trips.where(F.col("with_areas") & F.col("source_file").isin(files))
+    """Counts over the trips of export ``months``.
+
+    Trips from a written lake carry ``file_month`` (its partition column, so
+    only those partitions are read); raw rows carry ``source_file``.
+    """
+    if "file_month" in trips.columns:
+        in_months = F.col("file_month").isin(months)
+    else:
+        in_months = F.col("source_file").isin([raw_trips.file_name(m) for m in months])
+    zoned = trips.where(F.col("with_areas") & in_months)
     return zones.pivot_counts(zones.trip_endpoints(zoned)).withColumn(PARTITION, _date_month())
 
 
@@ -65,7 +73,7 @@ def merged_months(spark: SparkSession, path: str) -> DataFrame:
 
 def create_table(spark: SparkSession, trips: DataFrame, months: list[str], path: str,
                  mode: str = "errorifexists") -> DataFrame:
-    """Build the table at once from export ``months`` (trips carry ``source_file``)."""
+    """Build the table at once from export ``months`` (trips carry ``file_month`` or ``source_file``)."""
     counts = _month_counts(trips, months).withColumn("months", F.array(*[F.lit(m) for m in sorted(months)]))
     counts.select(*[f.name for f in TABLE_SCHEMA.fields]).write.mode(mode).partitionBy(PARTITION).parquet(path)
     return result(spark, path)

@@ -38,7 +38,12 @@ def daily_areas(spark: SparkSession, data_dir: str, table_path: str | None = Non
     return spark.read.schema(result.schema).parquet(path)
 
 
-def daily_areas_upsert(spark: SparkSession, data_dir: str, month: str, table_path: str) -> DataFrame:
-    """Merge layout C month ``month`` into the incremental ``daily_areas`` table at ``table_path``."""
-    trips = lake_rows(spark, data_dir, keep=("source_file",))
+def daily_areas_upsert(spark: SparkSession, data_dir: str, month: str, table_path: str,
+                       lake_path: str | None = None) -> DataFrame:
+    """Merge layout C month ``month`` into the incremental ``daily_areas`` table at ``table_path``.
+
+    With ``lake_path`` the month's trips are read from that partition of a
+    written lake; otherwise from the month's raw export file.
+    """
+    trips = read_lake(spark, lake_path) if lake_path else lake_rows(spark, data_dir, keep=("source_file",))
     return daily_table.upsert_month(spark, trips, month, table_path)
