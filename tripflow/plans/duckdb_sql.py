@@ -404,6 +404,7 @@ TRIP_REPLAY_HOUR_SQL = _events(
     f"{_DAY} + sod + CASE WHEN sod < 50400 THEN 86400 ELSE 0 END",
 )
 
+
 def current_trip_events_sql(now_epoch: int, seconds: int = 1) -> str:
     """Events of the publishing tick at ``now_epoch`` (whole UTC seconds)."""
     at = now_epoch % 86400

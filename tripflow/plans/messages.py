@@ -41,6 +41,7 @@ def message_log(spark: SparkSession, data_dir: str, out: str | None = None, chec
     _await(SJ.start_message_log(_topic_stream(spark, data_dir, "text_messages"), out, checkpoint, available_now=True))
     return spark.read.schema("partition int, offset bigint, line string").parquet(out)
 
+
 def json_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return MSG.json_numbers(_topic(spark, data_dir, "number_messages"))
 
@@ -61,6 +62,7 @@ def rolling_sum_stream(spark: SparkSession, data_dir: str, n: int = 3, out: str
     _await(SJ.start_rolling_sum(stream, out, checkpoint, n, available_now=True))
     return spark.read.schema("partition int, offset bigint, number bigint, rolling_sum bigint").parquet(out)
 
+
 def dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the topic dumps once per (topic, partition, offset)."""
     frames = [_topic(spark, data_dir, t) for t in TOPIC_TABLES]
@@ -106,6 +108,7 @@ def _await(query) -> None:
     if query.exception() is not None:
         raise query.exception()
 
+
 def trip_messages_to_lake(spark: SparkSession, data_dir: str, lake_path: str | None = None,
                           checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append decoded trip events to a lake table, each (partition, offset) once across restarts."""
@@ -114,6 +117,7 @@ def trip_messages_to_lake(spark: SparkSession, data_dir: str, lake_path: str | N
     _await(SJ.start_trips_to_lake(stream, lake_path, checkpoint, available_now=True))
     return spark.read.schema(LAKE_SCHEMA).parquet(lake_path)
 
+
 def zone_day_activity_stream(spark: SparkSession, data_dir: str, out: str | None = None,
                              checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep daily pickups and drop-offs per zone current from the trip topic.
@@ -126,6 +130,7 @@ def zone_day_activity_stream(spark: SparkSession, data_dir: str, out: str | None
     _await(SJ.start_zone_day_activity(stream, out, checkpoint, available_now=True))
     return spark.read.schema("date date, area_id int, num_dropoff bigint, num_pickup bigint").parquet(out)
 
+
 def score_trip_messages_stream(spark: SparkSession, data_dir: str, model: PipelineModel, out: str | None = None,
                                checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Predict each ongoing trip's duration as it arrives on the trip topic.
