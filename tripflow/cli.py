@@ -36,11 +36,13 @@ JOBS = {
     "trip_cast_failures": lake.trip_cast_failures,
     "lake_load_audit": lake.lake_load_audit,
     "late_trip_rows": lake.late_trip_rows,
+    "lake_month_summary": lake.lake_month_summary,
     "reload_trip_month": lake.reload_trip_month,
     "first_trip_rows": lake.first_trip_rows,
     "zoned_trips": lake.zoned_trips,
     "trip_endpoints": zones.trip_endpoints,
     "endpoint_counts": zones.endpoint_counts,
+    "zone_hour_profile": zones.zone_hour_profile,
     "daily_areas": zones.daily_areas,
     "daily_areas_upsert": zones.daily_areas_upsert,
     "trip_durations": training.trip_durations,

@@ -56,3 +56,14 @@ def with_file_month(df: DataFrame) -> DataFrame:
 def zoned_trips(lake: DataFrame) -> DataFrame:
     """Lake trips that carry zone ids rather than coordinates."""
     return lake.where(F.col("with_areas"))
+
+
+def month_summary(lake_with_month: DataFrame) -> DataFrame:
+    """Per export month: trips, fares and tips, mean distance and the share of null pickup dates."""
+    return lake_with_month.groupBy("file_month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("trips"),
+        F.sum(F.col("fare_amount").cast("double")).alias("total_fare"),
+        F.sum(F.col("tip_amount").cast("double")).alias("total_tips"),
+        F.avg(F.col("trip_distance").cast("double")).alias("mean_distance"),
+        F.avg(F.when(F.col("pickup_datetime").isNull(), 1.0).otherwise(0.0)).alias("null_pickup_share"),
+    )

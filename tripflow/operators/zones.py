@@ -59,3 +59,22 @@ def daily_areas(trips: DataFrame) -> DataFrame:
 def null_safe_sum(a: Column, b: Column) -> Column:
     """a + b where a missing side counts as nothing; null only when both are null."""
     return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
+
+
+def hourly_profile(timed_trips: DataFrame) -> DataFrame:
+    """Pickups and drop-offs per (zone, UTC hour of day) over zoned trips with timestamps.
+
+    Each trip gives its pickup hour and zone and its drop-off hour and zone;
+    one aggregation counts both sides (0 when a side has none).  Null hours
+    and zones are groups of their own.
+    """
+    zoned = timed_trips.where(F.col("with_areas"))
+    pu = F.struct(F.col("PULocationID").alias("area_id"), clock.utc_hour("pickup_datetime").alias("hour"),
+                  F.lit(PICKUP).alias("type"))
+    do = F.struct(F.col("DOLocationID").alias("area_id"), clock.utc_hour("dropoff_datetime").alias("hour"),
+                  F.lit(DROPOFF).alias("type"))
+    ends = zoned.select(F.inline(F.array(pu, do)))
+    return ends.groupBy("area_id", "hour").agg(
+        F.count(F.when(F.col("type") == PICKUP, 1)).alias(PICKUP),
+        F.count(F.when(F.col("type") == DROPOFF, 1)).alias(DROPOFF),
+    )

@@ -167,6 +167,16 @@ FROM (
 ) WHERE pickup_date IS NOT NULL AND strftime(pickup_date, '%Y-%m') <> file_month
 """
 
+LAKE_MONTH_SUMMARY_SQL = f"""
+SELECT file_month, CAST(count(*) AS BIGINT) AS trips,
+       sum(CAST(fare_amount AS DOUBLE)) AS total_fare, sum(CAST(tip_amount AS DOUBLE)) AS total_tips,
+       avg(CAST(trip_distance AS DOUBLE)) AS mean_distance,
+       avg(CASE WHEN pickup_datetime IS NULL THEN 1.0 ELSE 0.0 END) AS null_pickup_share
+FROM (SELECT {_typed(extra=', substr(source_file, 8, 7) AS file_month')}
+      FROM ({_UNION}) WHERE {_LOADED})
+GROUP BY file_month
+"""
+
 # ----------------------------------------------------------- zone activity
 
 _ENDPOINTS = (
@@ -190,6 +200,18 @@ def _pivot(endpoints: str) -> str:
 
 DAILY_AREAS_SQL = _pivot(_ENDPOINTS)
 
+_TIMED_ZONED_LAKE = f"SELECT * FROM ({_lake(timed=True)}) WHERE with_areas"
+ZONE_HOUR_PROFILE_SQL = f"""
+SELECT area_id, hour,
+       CAST(count(CASE WHEN type = 'num_pickup' THEN 1 END) AS BIGINT) AS num_pickup,
+       CAST(count(CASE WHEN type = 'num_dropoff' THEN 1 END) AS BIGINT) AS num_dropoff
+FROM (
+  SELECT PULocationID AS area_id, hour(pickup_datetime) AS hour, 'num_pickup' AS type FROM ({_TIMED_ZONED_LAKE})
+  UNION ALL
+  SELECT DOLocationID, hour(dropoff_datetime), 'num_dropoff' FROM ({_TIMED_ZONED_LAKE})
+) GROUP BY area_id, hour
+"""
+
 
 def daily_areas_through_sql(month: str) -> str:
     """``daily_areas`` over the layout C export files up to ``month``."""
@@ -491,6 +513,8 @@ BY_QUERY = {
     "trip_cast_failures": TRIP_CAST_FAILURES_SQL,
     "lake_load_audit": LAKE_LOAD_AUDIT_SQL,
     "late_trip_rows": LATE_TRIP_ROWS_SQL,
+    "lake_month_summary": LAKE_MONTH_SUMMARY_SQL,
+    "zone_hour_profile": ZONE_HOUR_PROFILE_SQL,
     "trip_endpoints": TRIP_ENDPOINTS_SQL,
     "endpoint_counts": ENDPOINT_COUNTS_SQL,
     "daily_areas": DAILY_AREAS_SQL,

@@ -94,6 +94,15 @@ def lake_load_audit(spark: SparkSession, data_dir: str, exact: bool = True) -> D
     return audit.load_audit(normalize.union_layouts(*_raw(spark, data_dir)), exact=exact)
 
 
+def lake_month_summary(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
+    """Per export month of the lake: trips, fares and tips, mean distance and null pickup share."""
+    if lake_path:
+        rows = read_lake(spark, lake_path)
+    else:
+        rows = lake.with_file_month(lake_rows(spark, data_dir, keep=("source_file",)))
+    return lake.month_summary(rows)
+
+
 def late_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded rows whose pickup date lies outside their export file's month, and by how many months."""
     return audit.late_rows(normalize.union_layouts(*_raw(spark, data_dir)))

@@ -24,6 +24,11 @@ def endpoint_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.endpoint_counts(zones.trip_endpoints(zoned_lake(spark, data_dir)))
 
 
+def zone_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups and drop-offs per zone and UTC hour of day over the zoned lake trips."""
+    return zones.hourly_profile(lake_rows(spark, data_dir, timed=True))
+
+
 def daily_areas(spark: SparkSession, data_dir: str, table_path: str | None = None,
                 mode: str = "errorifexists", lake_path: str | None = None) -> DataFrame:
     """Write ``daily_areas`` (pickups and drop-offs per zone and day) and return its rows.
