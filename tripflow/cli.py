@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import logging
 import os
 import sys
 
@@ -134,6 +135,8 @@ def run(spark: SparkSession, args: argparse.Namespace):
 
 def main(argv=None) -> None:
     args = parse_args(argv)
+    logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(name)s %(levelname)s %(message)s")
+    logging.getLogger("tripflow").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"tripflow-{args.job}").getOrCreate()
     result = run(spark, args)
     if args.output:
