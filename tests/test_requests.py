@@ -93,3 +93,44 @@ def test_response_bodies(spark, fixed_model):
     assert bodies[0] == {"durations": [576.0]}
     assert bodies[3] == {"error": "Missing fields."}
     assert bodies[8] == {"durations": []}
+
+
+def test_scores_equal_model_predictions_per_trip(spark, small_dir):
+    """With a real forest, element i of a response is the model's prediction for trip i."""
+    from pyspark.sql import functions as F
+
+    from tripflow.operators import model as M
+    from tripflow.plans import serving, training
+
+    forest = M.fit_duration_model(training.training_table(spark, small_dir), n_estimators=5, max_depth=6)
+    requests_df = spark.read.parquet(f"{small_dir}/duration_requests.parquet")
+    scored = Q.score_requests(requests_df, forest)
+    accepted = scored.where("status = 200").select("request_id")
+    trips = M.predict_duration(forest, Q.request_trips(requests_df)).join(accepted, "request_id", "left_semi")
+    exploded = scored.where("status = 200").select("request_id", F.posexplode("durations").alias("position", "d"))
+    joined = exploded.join(trips, ["request_id", "position"], "full")
+    assert joined.where("d is null or prediction is null or abs(d - prediction) > 1e-9").count() == 0
+    lo, hi = exploded.agg(F.min("d"), F.max("d")).first()
+    assert 61 <= lo <= hi <= 3599
+    sizes = scored.where("status = 200").select("request_id", F.size("durations").alias("n"))
+    counts = trips.groupBy("request_id").count()
+    assert sizes.join(counts, "request_id", "left").where("n != coalesce(count, 0)").count() == 0
+    assert serving.request_rejects(spark, small_dir).count() == scored.where("status = 400").count()
+
+
+def test_serving_writes_responses_and_rejects(spark, small_dir, scratch):
+    from tripflow.operators import runs as R
+    from tripflow.plans import serving
+
+    fixed = PipelineModel(stages=[SQLTransformer(statement="SELECT *, 120 + 150 * trip_distance AS prediction FROM __THIS__")])
+    fixed.write().save(R.model_dir(scratch + "/store", "f" * 32))
+    import datetime as dt
+    R.record_run(spark, scratch + "/store", "duration-rf", "f" * 32, dt.datetime.now(dt.timezone.utc), {}, {},
+                 f"models/{'f' * 32}/model")
+    responses = serving.serve_duration_requests(spark, small_dir, scratch + "/store", out=scratch + "/serve")
+    assert responses.columns == ["request_id", "status", "body"]
+    rejects = spark.read.parquet(scratch + "/serve/rejects")
+    want = serving.request_rejects(spark, small_dir)
+    assert sorted(map(tuple, rejects.collect())) == sorted(map(tuple, want.collect()))
+    ok = responses.where("status = 200").first()
+    assert json.loads(ok["body"]).keys() == {"durations"}
