@@ -56,8 +56,9 @@ def test_trip_event_stream_round_trip(spark, small_dir, scratch):
     assert again.count() == streamed.count()
     published = events.publish_trip_events(spark, small_dir, out=scratch + "/published")
     assert spark_rows(events.decode_events(published)) == spark_rows(batch)
-    keys = {r["key"] for r in published.select("key").distinct().collect()}
-    assert keys <= {None} | {bytes(k, "utf-8") for k in ("1", "2", "4")} | keys
+    vendor = F.from_json(F.col("value").cast("string"), "vendor_id string")["vendor_id"]
+    mismatched = published.where(~F.decode(F.col("key"), "UTF-8").eqNullSafe(vendor))
+    assert mismatched.count() == 0
 
 
 def test_message_log_restart_resumes(spark, small_dir, scratch):
