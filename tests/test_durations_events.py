@@ -37,8 +37,6 @@ def test_clock_slice_wraps_past_midnight(spark):
     drops = [base + dt.timedelta(hours=23, minutes=59, seconds=57), base + dt.timedelta(hours=23, minutes=59, seconds=58),
              base + dt.timedelta(days=1, seconds=2), base + dt.timedelta(days=1, seconds=3)]
     df = spark.createDataFrame([(d,) for d in drops], "dropoff_datetime timestamp")
-    kept = [r[0] for r in EV.trips_at_clock(df, "23:59:58", 5).orderBy("dropoff_datetime").collect()]
-    assert [k.astimezone(UTC) if k.tzinfo else k for k in kept] == [drops[1], drops[2]] or len(kept) == 2
     secs = sorted(r[0] for r in EV.trips_at_clock(df, "23:59:58", 5).select(F.unix_seconds("dropoff_datetime")).collect())
     assert secs == sorted(int(d.timestamp()) for d in drops[1:3])
 
