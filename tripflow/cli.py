@@ -102,6 +102,7 @@ def _value(text: str):
 
 
 def parse_args(argv=None) -> argparse.Namespace:
+    """Command-line arguments of one job run."""
     p = argparse.ArgumentParser(description="Run one tripflow job.")
     p.add_argument("job", choices=sorted(JOBS))
     p.add_argument("--data-dir", required=True, help="folder holding the tables as <name>.parquet")
@@ -117,6 +118,7 @@ def parse_args(argv=None) -> argparse.Namespace:
 
 
 def run(spark: SparkSession, args: argparse.Namespace):
+    """Call the chosen job with its parameters, model or run store; returns its DataFrame."""
     kwargs = {}
     for item in args.param:
         name, _, value = item.partition("=")
@@ -134,6 +136,7 @@ def run(spark: SparkSession, args: argparse.Namespace):
 
 
 def main(argv=None) -> None:
+    """Run one job from the command line and write or show its result."""
     args = parse_args(argv)
     logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(name)s %(levelname)s %(message)s")
     logging.getLogger("tripflow").setLevel(logging.INFO)

@@ -37,14 +37,17 @@ def epoch_date(seconds: Column) -> Column:
 
 
 def utc_hour(ts: Column | str) -> Column:
+    """UTC hour of a timestamp, 0 to 23."""
     return F.floor(second_of_day(ts) / 3600).cast("int")
 
 
 def utc_minute(ts: Column | str) -> Column:
+    """UTC minute of a timestamp, 0 to 59."""
     return F.pmod(F.floor(second_of_day(ts) / 60), F.lit(60)).cast("int")
 
 
 def utc_second(ts: Column | str) -> Column:
+    """UTC second of a timestamp, 0 to 59."""
     return F.pmod(second_of_day(ts), F.lit(60)).cast("int")
 
 

@@ -81,6 +81,7 @@ def as_array(v: Column) -> Column:
 
 
 def json_kind(v: Column) -> Column:
+    """The JSON type of a variant (``BIGINT``, ``DECIMAL(3,2)``, ``STRING``, ``OBJECT<...>``...)."""
     return F.schema_of_variant(v)
 
 

@@ -58,6 +58,7 @@ def _month_counts(trips: DataFrame, months: list[str]) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored table, including each row's merged months and its partition."""
     return spark.read.schema(TABLE_SCHEMA).parquet(path)
 
 

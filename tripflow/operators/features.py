@@ -67,6 +67,7 @@ def training_rows(zoned_raw: DataFrame, low: int = 60, high: int = 3600) -> Data
 
 
 def features_complete(rows: DataFrame) -> DataFrame:
+    """Rows whose six model features are all present."""
     cond = F.lit(True)
     for c in schemas.FEATURES:
         cond = cond & F.col(c).isNotNull()

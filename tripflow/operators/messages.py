@@ -101,10 +101,12 @@ def classify_trip_messages(messages: DataFrame, keep_document: bool = False) ->
 
 
 def decoded_trips(classified: DataFrame) -> DataFrame:
+    """The decoded trips of a classified trip topic (rejection reason dropped)."""
     return classified.where(F.col("reason").isNull()).drop("reason")
 
 
 def undecodable_trips(classified: DataFrame) -> DataFrame:
+    """The records of a classified trip topic that could not be decoded, with the reason."""
     return classified.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
 
 

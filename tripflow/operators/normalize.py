@@ -81,6 +81,7 @@ def normalize_zoned(raw: DataFrame, keep=()) -> DataFrame:
 
 
 def normalize_layout(raw: DataFrame, layout: str, keep=()) -> DataFrame:
+    """Normalize raw rows of layout ``A``, ``B`` or ``C``."""
     return {"A": normalize_legacy, "B": normalize_positional, "C": normalize_zoned}[layout](raw, keep=keep)
 
 

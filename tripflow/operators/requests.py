@@ -94,6 +94,7 @@ def classify_requests(requests: DataFrame) -> DataFrame:
 
 
 def request_rejects(requests: DataFrame) -> DataFrame:
+    """``request_id, reason, bad_trips`` for every request that cannot be scored."""
     c = classify_requests(requests)
     return c.where(F.col("reason").isNotNull()).select("request_id", "reason", "bad_trips")
 

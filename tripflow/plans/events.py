@@ -40,6 +40,7 @@ def rebase_trips(spark: SparkSession, data_dir: str, anchor: str | dt.datetime =
 
 
 def trip_events(spark: SparkSession, data_dir: str, anchor: str | dt.datetime = DEFAULT_ANCHOR) -> DataFrame:
+    """Every trip with a duration as a typed ongoing-trip event, re-timed to ``anchor``."""
     return EV.trip_events(rebase_trips(spark, data_dir, anchor))
 
 

@@ -30,14 +30,17 @@ def scan_trip_months(spark: SparkSession, data_dir: str, table: str = "raw_trips
 
 
 def normalize_legacy_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Layout A raw rows under the lake's column names, as text."""
     return normalize.normalize_legacy(read_named(spark, data_dir, "raw_trips_legacy"))
 
 
 def normalize_positional_trips(spark: SparkSession, data_dir: str, order: list[str] | None = None) -> DataFrame:
+    """Layout B raw rows named by position (or by ``order``), as text."""
     return normalize.normalize_positional(read_named(spark, data_dir, "raw_trips_positional"), order=order)
 
 
 def normalize_zoned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Layout C raw rows under the lake's column names, as text."""
     return normalize.normalize_zoned(read_named(spark, data_dir, "raw_trips_zoned"))
 
 

@@ -43,6 +43,7 @@ def message_log(spark: SparkSession, data_dir: str, out: str | None = None, chec
 
 
 def json_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number-topic records with their payload as a bigint, or null when it is not a plain integer."""
     return MSG.json_numbers(_topic(spark, data_dir, "number_messages"))
 
 
@@ -71,6 +72,7 @@ def dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def committed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: distinct records, offset range, resume offset and time range."""
     frames = [_topic(spark, data_dir, t) for t in TOPIC_TABLES]
     return MSG.committed_offsets(frames[0].unionByName(frames[1]).unionByName(frames[2]))
 

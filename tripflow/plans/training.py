@@ -31,26 +31,32 @@ def timed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every layout C trip with its wrapped duration and true elapsed seconds."""
     return feat.with_durations(timed_trips(spark, data_dir))
 
 
 def clock_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every layout C trip with the UTC hour, minute and second of pickup and drop-off."""
     return feat.with_clock_parts(timed_trips(spark, data_dir))
 
 
 def plausible_trips(spark: SparkSession, data_dir: str, low: int = 60, high: int = 3600) -> DataFrame:
+    """Trips whose wrapped duration lies strictly between ``low`` and ``high`` seconds."""
     return feat.plausible_trips(trip_durations(spark, data_dir), low, high)
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The duration model's training rows: six features and the label."""
     return feat.training_rows(_zoned(spark, data_dir))
 
 
 def bootstrap_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
+    """A seeded with-replacement sample of the training rows (Poisson copies)."""
     return sampling.bootstrap_sample(training_table(spark, data_dir), fraction, seed)
 
 
 def split_train_test(spark: SparkSession, data_dir: str, test: float = 0.3, seed: int = 0) -> DataFrame:
+    """The training rows, each marked ``train`` or ``test`` by a seeded draw."""
     return sampling.split_train_test(training_table(spark, data_dir), test, seed)
 
 
@@ -63,6 +69,7 @@ def notebook_training_set(spark: SparkSession, data_dir: str, source_file: str =
 
 
 def mean_predictor_mae(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of predicting every duration by the mean duration."""
     return M.mean_predictor_mae(training_table(spark, data_dir))
 
 
@@ -173,4 +180,5 @@ def fit_duration_model(spark: SparkSession, data_dir: str, n_estimators: int = 5
 
 
 def load_model(path: str) -> PipelineModel:
+    """Load a saved duration model."""
     return PipelineModel.load(path)

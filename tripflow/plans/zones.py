@@ -13,14 +13,17 @@ from tripflow.operators import daily_table
 
 
 def zoned_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake rows that carry zone ids, from the raw exports."""
     return lake_rows(spark, data_dir).where(F.col("with_areas"))
 
 
 def trip_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A pickup row and a drop-off row per zoned trip."""
     return zones.trip_endpoints(zoned_lake(spark, data_dir))
 
 
 def endpoint_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Endpoints per date, zone and side, before the pivot."""
     return zones.endpoint_counts(zones.trip_endpoints(zoned_lake(spark, data_dir)))
 
 

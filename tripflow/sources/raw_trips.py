@@ -30,10 +30,12 @@ def month_range(first: str, last: str) -> list[str]:
 
 
 def file_name(month: str) -> str:
+    """Export file name of a month."""
     return f"{FILE_PREFIX}{month}{FILE_SUFFIX}"
 
 
 def month_file_names(first: str, last: str) -> list[str]:
+    """Export file names of the months ``first``..``last``."""
     return [file_name(m) for m in month_range(first, last)]
 
 
@@ -51,6 +53,7 @@ def file_month(source_file: Column | str = "source_file") -> Column:
 
 
 def layout_for_month(month: str) -> str:
+    """The layout whose exports cover ``month``."""
     for layout, (first, last) in schemas.LAYOUT_MONTHS.items():
         if first <= month <= last:
             return layout
@@ -68,6 +71,7 @@ def select_layout_files(raw: DataFrame, layout: str) -> DataFrame:
 
 
 def raw_columns(layout: str) -> list[str]:
+    """A layout's raw column names in stored order."""
     return {
         "A": schemas.LEGACY_COLUMNS,
         "B": schemas.POSITIONAL_COLUMNS,

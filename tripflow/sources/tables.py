@@ -21,6 +21,7 @@ def read_table(spark: SparkSession, location: str, format: str = "parquet",
 
 
 def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` of a data folder."""
     return read_table(spark, table_path(data_dir, name))
 
 
@@ -51,6 +52,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system Spark can reach."""
     fs, p = _fs_path(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
