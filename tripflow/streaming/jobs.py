@@ -39,8 +39,12 @@ def _start(stream: DataFrame, checkpoint: str, path: str | None, available_now:
 
 
 def decoded_trip_stream(messages: DataFrame, keep_document: bool = False) -> DataFrame:
-    """Trip-topic records once each (per-partition offset progress), decoded into event fields."""
-    return MSG.decoded_trips(MSG.classify_trip_messages(drop_redeliveries(messages), keep_document=keep_document))
+    """Trip-topic records once each (per-partition offset progress), decoded into event fields.
+
+    Only the columns decoding needs cross into the redelivery filter's Python workers.
+    """
+    needed = messages.select("topic", "partition", "offset", "timestamp", "value")
+    return MSG.decoded_trips(MSG.classify_trip_messages(drop_redeliveries(needed), keep_document=keep_document))
 
 
 def start_message_log(messages: DataFrame, path: str, checkpoint: str, available_now: bool = False,
