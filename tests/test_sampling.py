@@ -76,3 +76,17 @@ def test_poisson_quantile_edges(spark):
     u = spark.createDataFrame([(0.0,), (0.9048,), (0.9049,), (0.99534,), (0.99999999,)], "u double")
     got = [r[0] for r in u.select(sampling.poisson_count(F.col("u"), 0.1)).collect()]
     assert got[:3] == [0, 0, 1] and got[3] == 2 and got[4] >= 4
+
+
+def test_training_table_from_a_timed_lake(spark, small_dir, scratch):
+    from tripflow.plans import lake as lake_jobs
+    from tripflow.sources import raw_trips
+
+    lake_jobs.lake_with_times(spark, small_dir, scratch + "/lake")
+    from_lake = training.training_table(spark, small_dir, lake_path=scratch + "/lake")
+    raw = spark.read.parquet(f"{small_dir}/raw_trips_zoned.parquet")
+    covered = raw.where(F.col("source_file").isin(raw_trips.layout_file_names("C")))
+    from_raw = training.feat.training_rows(covered).withColumn(
+        "trip_distance", F.col("trip_distance").cast("float").cast("double"))
+    key = lambda r: repr(tuple(r))
+    assert sorted(from_lake.collect(), key=key) == sorted(from_raw.collect(), key=key)

@@ -66,6 +66,24 @@ def training_rows(zoned_raw: DataFrame, low: int = 60, high: int = 3600) -> Data
     return features_complete(plausible_trips(rows, low, high))
 
 
+def training_rows_from_lake(timed_lake: DataFrame, low: int = 60, high: int = 3600) -> DataFrame:
+    """The training table from a timed lake (pickup and drop-off kept as timestamps).
+
+    Same rows and label as ``training_rows`` over the zoned trips; the
+    distance is the lake's 32-bit value widened to 64 bits.
+    """
+    zoned = timed_lake.where(F.col("with_areas"))
+    rows = zoned.select(
+        F.col("trip_distance").cast("double").alias("trip_distance"),
+        "PULocationID", "DOLocationID",
+        clock.utc_hour("pickup_datetime").alias("pickup_hour"),
+        clock.utc_minute("pickup_datetime").alias("pickup_minute"),
+        clock.utc_second("pickup_datetime").alias("pickup_second"),
+        clock.wrapped_duration("pickup_datetime", "dropoff_datetime").cast("bigint").alias("duration"),
+    )
+    return features_complete(plausible_trips(rows, low, high))
+
+
 def features_complete(rows: DataFrame) -> DataFrame:
     """Rows whose six model features are all present."""
     cond = F.lit(True)

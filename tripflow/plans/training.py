@@ -13,7 +13,7 @@ from tripflow.operators import features as feat
 from tripflow.operators import model as M
 from tripflow.operators import runs as R
 from tripflow.operators import sampling
-from tripflow.plans.lake import first_trip_rows
+from tripflow.plans.lake import first_trip_rows, read_lake
 from tripflow.session import work_dir
 from tripflow.sources.tables import read_named
 
@@ -45,8 +45,15 @@ def plausible_trips(spark: SparkSession, data_dir: str, low: int = 60, high: int
     return feat.plausible_trips(trip_durations(spark, data_dir), low, high)
 
 
-def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The duration model's training rows: six features and the label."""
+def training_table(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
+    """The duration model's training rows: six features and the label.
+
+    From the raw exports by default (every layout C row, distance read from
+    text as a 64-bit number); from a timed lake written by ``lake_with_times``
+    when ``lake_path`` is given (covered files only, the lake's 32-bit distance).
+    """
+    if lake_path:
+        return feat.training_rows_from_lake(read_lake(spark, lake_path, timed=True))
     return feat.training_rows(_zoned(spark, data_dir))
 
 
