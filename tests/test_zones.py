@@ -86,3 +86,15 @@ def test_daily_areas_from_a_written_lake(spark, small_dir, scratch):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "PushedFilters: [IsNotNull(with_areas), EqualTo(with_areas,true)]" in plan
     assert "ReadSchema: struct<pickup_datetime:date,dropoff_datetime:date,PULocationID:int,DOLocationID:int,with_areas:boolean>" in plan
+
+
+def test_hour_profile_from_a_timed_lake(spark, small_dir, scratch):
+    from tripflow.plans import lake as lake_jobs
+
+    lake_jobs.lake_with_times(spark, small_dir, scratch + "/lake")
+    a = zone_jobs.zone_hour_profile(spark, small_dir, lake_path=scratch + "/lake")
+    b = zone_jobs.zone_hour_profile(spark, small_dir)
+    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+    totals = b.agg(F.sum("num_pickup"), F.sum("num_dropoff")).first()
+    zoned = lake_jobs.zoned_trips(spark, small_dir).count()
+    assert totals[0] == totals[1] == zoned

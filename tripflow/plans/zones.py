@@ -27,9 +27,14 @@ def endpoint_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.endpoint_counts(zones.trip_endpoints(zoned_lake(spark, data_dir)))
 
 
-def zone_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pickups and drop-offs per zone and UTC hour of day over the zoned lake trips."""
-    return zones.hourly_profile(lake_rows(spark, data_dir, timed=True))
+def zone_hour_profile(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
+    """Pickups and drop-offs per zone and UTC hour of day over the zoned lake trips.
+
+    Reads a timed lake written by ``lake_with_times`` when ``lake_path`` is
+    given, else derives the timed lake rows from the raw exports.
+    """
+    trips = read_lake(spark, lake_path, timed=True) if lake_path else lake_rows(spark, data_dir, timed=True)
+    return zones.hourly_profile(trips)
 
 
 def daily_areas(spark: SparkSession, data_dir: str, table_path: str | None = None,
