@@ -38,6 +38,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # A non-UTC session zone: results must not depend on it.
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", scratch)
         .getOrCreate()
