@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.llm import bpe, jaccard, mixing, nearest, repetition
+from tripflow.llm import bpe, disclosure, jaccard, mixing, nearest, repetition
 from tripflow.sources.tables import read_named
 
 
@@ -32,3 +32,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of every document, encoded and decoded."""
     return bpe.encode_documents(read_named(spark, data_dir, "documents"), with_ids=False)
+
+
+def disclosures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data and revealing terms in every document."""
+    return disclosure.find_disclosures(read_named(spark, data_dir, "documents"))
