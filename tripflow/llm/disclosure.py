@@ -103,13 +103,13 @@ def _revealing(near: DataFrame, documents: DataFrame, text: str, total: int) ->
             .filter(F.col("share") >= GENERALISE).select("value", "term", "share"))
 
 
-def _searched(documents: DataFrame, text: str, carry: list[Column]) -> tuple[DataFrame, DataFrame]:
+def _searched(documents: DataFrame, text: str, carried: Column) -> tuple[DataFrame, DataFrame]:
     """Every document with its base spans, and for each row the spans of revealing terms."""
     kinds = personal_data(F.col(text))
-    rows = documents.select(*carry, F.col(text).alias("searched text"), *[c.alias(f"{k} spans") for k, c in kinds.items()])
+    rows = documents.select(carried.alias("carried"), F.col(text).alias("searched text"), *[c.alias(f"{k} spans") for k, c in kinds.items()])
     found = F.concat(*[F.col(f"{k} spans") for k in PATTERNS])
     rows = saved(rows.withColumns({"row": F.monotonically_increasing_id(), "near": F.transform(
-        found, lambda span: _nearby(F.col("searched text"), span))}).drop(*([] if "kept text" in rows.columns else ["searched text"])), "personal")
+        found, lambda span: _nearby(F.col("searched text"), span))}).drop("searched text"), "personal")
     near = rows.select("row", F.explode("near").alias("near")).select("row", "near.*")
     revealing = _revealing(near, documents, text, rows.count())
     terms = (near.select("row", "value", F.explode("terms").alias("term")).withColumn("name", F.col("term.found"))
@@ -136,11 +136,11 @@ def find_disclosures(documents: DataFrame, key: str = "doc_id", text: str = "tex
     the spans of revealing terms (kind ``term``).  Offsets count code points, the end is exclusive.  A null text counts
     as empty and has no spans.  Repeated rows and keys each keep their row.  Other columns are ignored.
     """
-    rows, terms = _searched(documents, text, [F.col(key).alias("id")])
+    rows, terms = _searched(documents, text, F.col(key))
     base = F.concat(*[_named(kind, i, F.col(f"{kind} spans")) for i, kind in enumerate(PATTERNS)])
     added = _named("term", len(PATTERNS), F.coalesce("term spans", F.array().cast("array<struct<start:int,end:int,share:double>>")))
     return (rows.join(terms, "row", "left")
-            .select(F.col("id").alias(key), *[F.size(f"{k} spans").cast("long").alias(f"n_{k}") for k in PATTERNS],
+            .select(F.col("carried").alias(key), *[F.size(f"{k} spans").cast("long").alias(f"n_{k}") for k in PATTERNS],
                     F.sha2(_written(base), 256).alias("base_sha256"), _written(F.concat(base, added)).alias("spans")))
 
 
@@ -149,14 +149,14 @@ def sanitise(documents: DataFrame, text: str = "text") -> DataFrame:
 
     Keeps all rows and columns; a text without findings stays as it is, and a null text stays null.
     """
-    carried = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("kept text")
-    rows, terms = _searched(documents, text, [carried])
+    carried = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
+    rows, terms = _searched(documents, text, carried)
     base = F.transform(F.concat(*[_named(kind, i, F.col(f"{kind} spans")) for i, kind in enumerate(PATTERNS)]), lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")).alias("mask")))
     added = F.transform("term spans", lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), F.when(s["share"] >= REMOVE, "").otherwise("[TERM]").alias("mask")))
     spans = F.array_sort(F.concat(base, F.coalesce(added, F.array().cast("array<struct<start:int,end:int,mask:string>>"))))
-    body = F.col("searched text")
+    body = F.col("carried")[text]
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def cut(done: Column, span: Column) -> Column:
@@ -168,7 +168,7 @@ def sanitise(documents: DataFrame, text: str = "text") -> DataFrame:
     masked = F.aggregate(spans, start, cut, lambda done: F.concat(
         F.array_join(done["parts"], ""), F.substring(body, done["at"] + 1, F.char_length(body))))
     found = F.size(F.concat(*[F.col(f"{k} spans") for k in PATTERNS])) > 0
-    columns = [F.col(f"kept text.`{c}`").alias(c) for c in documents.columns]
+    columns = [F.col("carried")[c].alias(c) for c in documents.columns]
     changed = rows.filter(found).join(terms, "row", "left").withColumn("masked text", masked)
     return (rows.filter(~found).select(columns)
             .unionByName(changed.select([F.col("masked text").alias(c) if c == text else x for c, x in zip(documents.columns, columns)])))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.llm import bpe, disclosure, jaccard, mixing, nearest, repetition
+from tripflow.llm import bpe, disclosure, jaccard, languages, mixing, nearest, repetition, sentences, weak_labels
 from tripflow.sources.tables import read_named
 
 
@@ -37,3 +37,18 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def disclosures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data and revealing terms in every document."""
     return disclosure.find_disclosures(read_named(spark, data_dir, "documents"))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the passages that earlier documents have."""
+    return sentences.remove_repeated_passages(read_named(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document by a scorer trained on the votes of simple rules."""
+    return weak_labels.classify_quality(read_named(spark, data_dir, "documents"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every web page, with word models from the labelled documents."""
+    return languages.identify_languages(read_named(spark, data_dir, "pages"), read_named(spark, data_dir, "documents"))
