@@ -89,17 +89,24 @@ def _revealing(near: DataFrame, documents: DataFrame, text: str, total: int) ->
     """Pairs of value and term, with the share of the value's information that the term carries."""
     pairs = near.select("row", "value", "context", F.explode("terms.found").alias("term")).distinct()
     values = near.groupBy("value").agg(F.countDistinct("row").alias("value_texts"))
+    own = F.log(F.lit(float(total)) / F.col("value_texts"))
+
+    def share(texts: Column) -> Column:
+        return F.when(own > 0, F.log(F.lit(float(total)) * F.col("both") / (F.col("value_texts") * texts)) / own)
+
+    # A term is in at least as many texts as it is near values in.  Where even that is too many, as for common words,
+    # it cannot give a value away and needs no count.
+    seen = pairs.groupBy("term").agg(F.countDistinct("row").alias("near_texts"))
     often = saved(pairs.groupBy("value", "term").agg(F.countDistinct("context").alias("contexts"), F.countDistinct("row").alias("both"))
-                  .filter(F.col("contexts") >= LEAST_CONTEXTS), "near-terms")
+                  .filter(F.col("contexts") >= LEAST_CONTEXTS).join(values, "value").join(seen, "term")
+                  .filter(share(F.col("near_texts")) >= GENERALISE), "near-terms")
     terms = often.select("term").distinct()
     words = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(F.col(text)), F.lit(TERM), 0))).alias("term"))
     if terms.count() <= BROADCAST_TERMS:
         counts = words.join(F.broadcast(terms), "term", "left_semi").groupBy("term").agg(F.count("*").alias("texts"))
     else:
         counts = words.groupBy("term").agg(F.count("*").alias("texts")).join(terms, "term", "left_semi")
-    shared = F.log(F.lit(float(total)) * F.col("both") / (F.col("value_texts") * F.greatest("texts", "both")))
-    own = F.log(F.lit(float(total)) / F.col("value_texts"))
-    return (often.join(values, "value").join(counts, "term").withColumn("share", F.when(own > 0, shared / own))
+    return (often.join(counts, "term").withColumn("share", share(F.greatest("texts", "both")))
             .filter(F.col("share") >= GENERALISE).select("value", "term", "share"))
 
 

@@ -21,11 +21,11 @@ _STOP[list(b".!?")] = True
 
 
 def sentence_runs(run: Run) -> tuple[np.ndarray, ...]:
-    """Sentences of a run of texts, and for each the hash and the last sentence of the run that begins with it.
+    """Sentences of a run of texts, and the shortest sufficient runs that begin or end with each of them.
 
     A sentence ends with a word that ends in a full stop, exclamation or question mark, or with its line.  Returns each
-    sentence's start and end byte, the index of every text's first sentence (one more at the end), hash and last
-    sentence, which is -1 where the text ends too soon.
+    sentence's first byte, the index of every text's first sentence (one more at the end), and for every run of
+    sentences the first one, the last one and the hash of its words.
     """
     starts, ends, bounds = run.words()
     feeds = np.r_[0, np.cumsum(run.data == 10)]
@@ -35,30 +35,32 @@ def sentence_runs(run: Run) -> tuple[np.ndarray, ...]:
     stop = np.flatnonzero(last) + 1
     start = np.r_[0, stop[:-1]].astype(np.int64)[: len(stop)]
     of_text = np.searchsorted(start, bounds)
-    text_end = np.repeat(of_text[1:], np.diff(of_text))
-    final = np.maximum(np.searchsorted(stop, start + LEAST_WORDS), np.arange(len(start)) + LEAST_SENTENCES - 1)
-    final = np.where(stop - start >= LONG, np.arange(len(start)), final)
-    final = np.where(final < text_end, final, -1)
+    at = np.arange(len(start))
+    text_start, text_end = np.repeat(of_text[:-1], np.diff(of_text)), np.repeat(of_text[1:], np.diff(of_text))
+    long = stop - start >= LONG
+    last_one = np.where(long, at, np.maximum(np.searchsorted(stop, start + LEAST_WORDS), at + LEAST_SENTENCES - 1))
+    forward = last_one < text_end
+    first_one = np.where(long, at, np.minimum(np.searchsorted(start, stop - LEAST_WORDS, "right") - 1, at - LEAST_SENTENCES + 1))
+    backward = first_one >= text_start
+    backward[backward] = last_one[first_one[backward]] != at[backward]
+    first, final = np.r_[at[forward], first_one[backward]], np.r_[last_one[forward], at[backward]]
     # The hash of a stretch of words comes from one running sum over the words' hashes.
     words = run.hashes(starts, ends, fold=True)
     up = np.multiply.accumulate(np.r_[1, np.full(len(words), 0x9E3779B97F4A7C15, np.uint64)].astype(np.uint64))
     down = np.multiply.accumulate(np.r_[1, np.full(len(words), pow(0x9E3779B97F4A7C15, -1, 1 << 64), np.uint64)].astype(np.uint64))
     sums = np.r_[np.zeros(1, np.uint64), np.cumsum(words * up[:-1])]
-    hashes = mix((sums[stop[final]] - sums[start]) * down[start]) if len(start) else np.zeros(0, np.uint64)
-    return starts[start], ends[stop - 1], of_text, hashes, final
+    return starts[start], of_text, first, final, mix((sums[stop[final]] - sums[start[first]]) * down[start[first]])
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for run in runs(batch.column(1)):
-            _, _, of_text, hashes, final = sentence_runs(run)
-            rows = np.repeat(np.arange(len(of_text) - 1), np.diff(of_text))
-            at = np.arange(len(rows)) - of_text[rows]
+            _, of_text, first, last, hashes = sentence_runs(run)
+            rows = np.repeat(np.arange(len(of_text) - 1), np.diff(of_text))[first]
             whole = run.hashes(run.offsets[:-1], run.offsets[1:]).view(np.int64)
-            kept = final >= 0
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[kept].view(np.int64)), batch.column(0).take(pa.array(rows[kept] + run.first)), pa.array(whole[rows[kept]]),
-                 pa.array(at[kept].astype(np.int32)), pa.array((final - of_text[rows])[kept].astype(np.int32))],
+                [pa.array(hashes.view(np.int64)), batch.column(0).take(pa.array(rows + run.first)), pa.array(whole[rows]),
+                 pa.array((first - of_text[rows]).astype(np.int32)), pa.array((last - of_text[rows]).astype(np.int32))],
                 ["span", "id", "whole", "first", "last"])
 
 
@@ -69,7 +71,7 @@ def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         column = batch.column(batch.num_columns - 2)
         nulls = column.is_null().to_numpy(zero_copy_only=False)
         for run in runs(column):
-            begin, _, of_text, _, _ = sentence_runs(run)
+            begin, of_text, *_ = sentence_runs(run)
             whole = run.hashes(run.offsets[:-1], run.offsets[1:]).view(np.int64)
             for i, (a, b) in enumerate(zip(of_text[:-1], of_text[1:])):
                 drop = np.zeros(b - a, bool)
