@@ -36,23 +36,12 @@ def first_char(text: Column) -> Column:
 def parse_document(text: Column) -> Column:
     """Parse text as one complete JSON document; null when it is not one.
 
-    The variant parser stops at the end of the first document, so text after
-    it is rejected here: the last non-blank character must close the value
-    the first one opens.
+    The variant parser stops at the end of the first document and ignores what follows.  Inside an array and inside an
+    object, text after the document breaks the surrounding value; only text that fits both is one document.
     """
-    v = F.try_parse_json(text)
-    trimmed = F.btrim(text, F.lit(_JSON_BLANKS))
-    first = F.substring(trimmed, 1, 1)
-    last = F.substring(trimmed, -1, 1)
-    ends_right = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', last == '"')
-        .when(first == "n", last == "l")
-        .when(first.isin("t", "f"), last == "e")
-        .otherwise(last.rlike("[0-9]"))
-    )
-    return F.when(ends_right, v)
+    in_array = as_array(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    in_object = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
+    return F.when((F.size(in_array) == 1) & in_object.isNotNull(), F.try_parse_json(text))
 
 
 def path(name: str) -> str:

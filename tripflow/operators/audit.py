@@ -59,7 +59,9 @@ def load_audit(stacked: DataFrame, exact: bool = True) -> DataFrame:
         grouped = stacked.groupBy(*stacked.columns).agg(F.count(F.lit(1)).alias("n"))
         flagged = grouped.select("layout", "source_file", "n", *flags)
     else:
-        content = [F.col(c) for c in stacked.columns]
+        # The hashes skip nulls, so which columns are null goes in as text.
+        filled = F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in stacked.columns])
+        content = [filled, *[F.col(c) for c in stacked.columns]]
         keyed = stacked.select("layout", "source_file", F.xxhash64(*content).alias("_h1"),
                                F.hash(*content).alias("_h2"), *flags)
         flagged = keyed.groupBy("layout", "source_file", "_h1", "_h2", "loaded", "null_pickup", "off_month") \

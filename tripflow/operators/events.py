@@ -21,7 +21,8 @@ def to_timestamp_literal(value: str | dt.datetime) -> Column:
     if isinstance(value, dt.datetime):
         if value.tzinfo is None:
             value = value.replace(tzinfo=dt.timezone.utc)
-        return F.timestamp_seconds(F.lit(int(value.timestamp())))
+        since = value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        return F.timestamp_micros(F.lit(since // dt.timedelta(microseconds=1)))
     return casts.text_to_utc_timestamp(F.lit(value))
 
 
@@ -47,7 +48,7 @@ def rebase_trips(trips: DataFrame, anchor: Column | str | dt.datetime) -> DataFr
     a = anchor if isinstance(anchor, Column) else to_timestamp_literal(anchor)
     return trips.withColumns({
         "dropoff_datetime": a,
-        "pickup_datetime": F.timestamp_seconds(clock.epoch_seconds(a) - F.col("duration")),
+        "pickup_datetime": F.timestamp_micros(F.unix_micros(a) - F.col("duration").cast("bigint") * 1_000_000),
     })
 
 

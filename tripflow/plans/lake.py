@@ -62,9 +62,9 @@ def lake_rows(spark: SparkSession, data_dir: str, timed: bool = False, keep=())
 def _write_lake(spark: SparkSession, data_dir: str, lake_path: str | None, mode: str, timed: bool) -> DataFrame:
     path = lake_path or work_dir(spark, "lake_timed" if timed else "lake")
     rows = lake.with_file_month(lake_rows(spark, data_dir, timed=timed, keep=("source_file",))).drop("source_file")
-    # Input splits follow export files, so each task writes about one month's
-    # partition; no shuffle is needed to lay the lake out by month.
-    write_table(rows, path, mode=mode, partition_by=[LAKE_PARTITION], maxRecordsPerFile=5_000_000)
+    # Tasks may read several months each; gathering the months first keeps it to a few files per month,
+    # and a month too large for one task is split.
+    write_table(rows.hint("rebalance", F.col(LAKE_PARTITION)), path, mode=mode, partition_by=[LAKE_PARTITION], maxRecordsPerFile=5_000_000)
     written = spark.read.schema(rows.schema).parquet(path)
     log.info("lake schema at %s:\n%s", path, written.schema.treeString())
     return written

@@ -12,6 +12,7 @@ from tripflow.operators import rolling
 from tripflow.session import work_dir
 from tripflow.sources.tables import read_named, stream_named
 from tripflow.streaming import jobs as SJ
+from tripflow.streaming import runner
 
 TOPIC_TABLES = ("trip_messages", "text_messages", "number_messages")
 LAKE_SCHEMA = ", ".join(
@@ -87,8 +88,9 @@ def decode_trip_messages(spark: SparkSession, data_dir: str, out: str | None = N
     out = out or work_dir(spark, "decoded_trips")
     classified = MSG.classify_trip_messages(MSG.dedupe_messages(_topic(spark, data_dir, "trip_messages")))
     outcome = F.when(F.col("reason").isNull(), F.lit("decoded")).otherwise(F.lit("quarantined"))
-    classified.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(out)
-    written = spark.read.parquet(out)
+    rows = classified.withColumn("outcome", outcome)
+    rows.write.partitionBy("outcome").parquet(out)
+    written = spark.read.schema(rows.schema).parquet(out)
     return written.where(F.col("outcome") == "decoded").select(
         "partition", "offset", "timestamp", *schemas.EVENT_COLUMNS
     )
@@ -117,7 +119,8 @@ def trip_messages_to_lake(spark: SparkSession, data_dir: str, lake_path: str | N
     lake_path, checkpoint = _outputs(spark, "trip_lake_stream", lake_path, checkpoint)
     stream = _topic_stream(spark, data_dir, "trip_messages", max_files_per_trigger)
     _await(SJ.start_trips_to_lake(stream, lake_path, checkpoint, available_now=True))
-    return spark.read.schema(LAKE_SCHEMA).parquet(lake_path)
+    appended = spark.read.schema(f"{LAKE_SCHEMA}, file_month string").parquet(lake_path)
+    return appended.filter(F.col("file_month").startswith(runner.batch_partition(checkpoint))).drop("file_month")
 
 
 def zone_day_activity_stream(spark: SparkSession, data_dir: str, out: str | None = None,

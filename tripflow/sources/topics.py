@@ -8,7 +8,7 @@ streaming reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,9 +38,18 @@ def encode_text(df: DataFrame, column: str, topic: str, key: str | None = None)
 
 
 def encode_json(df: DataFrame, columns: list[str], topic: str, key: str | None = None) -> DataFrame:
-    """Messages whose value is a JSON object of ``columns``, nulls written as JSON null."""
+    """Messages whose value is a JSON object of ``columns``, nulls written as JSON null.
+
+    JSON has no infinite or undefined numbers, so those are written as null too.
+    """
     k = F.encode(F.col(key), "UTF-8") if key else F.lit(None).cast("binary")
-    body = F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
+    def finite(name: str) -> Column:
+        number = F.col(name)
+        if df.schema[name].dataType.simpleString() not in ("float", "double"):
+            return number
+        return F.when(~F.isnan(number) & (F.abs(number) < float("inf")), number).alias(name)
+
+    body = F.to_json(F.struct(*[finite(c) for c in columns]), {"ignoreNullFields": "false"})
     return df.select(k.alias("key"), F.encode(body, "UTF-8").alias("value"), F.lit(topic).alias("topic"))
 
 

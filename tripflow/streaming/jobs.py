@@ -28,7 +28,6 @@ from tripflow.operators import model as M
 from tripflow.operators import zones
 from tripflow.sources import topics
 from tripflow.streaming import runner
-from tripflow.streaming.redelivery import drop_redeliveries
 from tripflow.streaming.rolling import rolling_sum_stream
 
 
@@ -39,12 +38,13 @@ def _start(stream: DataFrame, checkpoint: str, path: str | None, available_now:
 
 
 def decoded_trip_stream(messages: DataFrame, keep_document: bool = False) -> DataFrame:
-    """Trip-topic records once each (per-partition offset progress), decoded into event fields.
+    """Trip-topic records once each, decoded into event fields.
 
-    Only the columns decoding needs cross into the redelivery filter's Python workers.
+    The state holds every offset seen, spread over all tasks, so records may arrive in any order.  It grows with the
+    topic; a RocksDB state store keeps it on disk.
     """
     needed = messages.select("topic", "partition", "offset", "timestamp", "value")
-    return MSG.decoded_trips(MSG.classify_trip_messages(drop_redeliveries(needed), keep_document=keep_document))
+    return MSG.decoded_trips(MSG.classify_trip_messages(needed.dropDuplicates(["topic", "partition", "offset"]), keep_document=keep_document))
 
 
 def start_message_log(messages: DataFrame, path: str, checkpoint: str, available_now: bool = False,
@@ -62,9 +62,13 @@ def start_rolling_sum(messages: DataFrame, path: str, checkpoint: str, n: int =
 
 def start_trips_to_lake(messages: DataFrame, path: str, checkpoint: str, available_now: bool = False,
                         processing_time: str | None = None) -> StreamingQuery:
-    """Append decoded ongoing trips to a lake table, each (partition, offset) exactly once."""
+    """Append decoded ongoing trips to a month-partitioned lake table, each (partition, offset) exactly once.
+
+    Every micro-batch becomes one more partition beside the months of the export files.
+    """
     rows = MSG.events_to_lake(decoded_trip_stream(messages))
-    return _start(rows, checkpoint, path, available_now, processing_time)
+    return _start(rows, checkpoint, None, available_now, processing_time,
+                  foreach_batch=runner.append_each_batch(path, checkpoint, "file_month"))
 
 
 def zone_day_counts(messages: DataFrame) -> DataFrame:

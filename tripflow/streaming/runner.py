@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -46,3 +48,20 @@ def overwrite_each_batch(path: str, format: str = "parquet") -> Callable[[DataFr
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.format(format).mode("overwrite").save(path)
     return write
+
+
+def batch_partition(checkpoint: str) -> str:
+    """Beginning of the partition names that the stream with this checkpoint writes."""
+    return f"stream-{hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}-"
+
+
+def append_each_batch(path: str, checkpoint: str, column: str, format: str = "parquet") -> Callable[[DataFrame, int], None]:
+    """A micro-batch function that adds the batch to a partitioned table as a partition of its own.
+
+    A batch that runs again after a stop replaces its partition, so it adds nothing twice.  Other partitions, also those
+    that batch jobs wrote, stay readable; Spark's file sink would hide them.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn(column, F.lit(f"{batch_partition(checkpoint)}{batch_id}")).write.format(format).mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(column).save(path))
+    return write
