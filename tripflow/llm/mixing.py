@@ -16,6 +16,8 @@ from tripflow.llm.tables import saved
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 128
 SHARD_SLOTS = 8192
+#: Slots that one task draws.
+TASK_SLOTS = 100_000
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 REPEATS = 2
@@ -80,7 +82,7 @@ def drawn_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
     section = max(total // 2048, 1)
     ranges = plan.filter("picks > 0").withColumn(
         "section", F.explode(F.sequence(F.expr(f"first div {section}"), F.expr(f"(first + picks - 1) div {section}"))))
-    slots = (targets.sparkSession.range(total).withColumnRenamed("id", "slot")
+    slots = (targets.sparkSession.range(0, total, 1, total // TASK_SLOTS + 1).withColumnRenamed("id", "slot")
              .withColumn("drawn", permuted(F.col("slot"), F.lit(total), F.lit(seed)))
              .withColumn("section", F.expr(f"drawn div {section}")))
     turn = F.col("drawn") - F.col("first")
