@@ -145,8 +145,10 @@ def mixed_documents(documents: DataFrame, key: str = "doc_id", text: str = "text
                            & (size == chosen["size"]))
             .select(*[documents[c] for c in documents.columns], chosen["size"].alias("mixed size"),
                     F.explode("taken mixes").alias("taken mix")))
-    words = F.regexp_extract_all(F.col(text), F.lit(f"({WORD}[\\x20\\x09-\\x0D]*)"), 1)
-    cut = F.array_join(F.flatten(F.transform("taken mix.taken parts", lambda p: F.slice(
-        words, (p["low"] + 1).cast("int"), (p["high"] - p["low"]).cast("int")))), "")
+    # The one-element array binds the words to a name; written inside the inner function, they would be cut anew for
+    # every part of a long text.
+    words = F.array(F.regexp_extract_all(F.col(text), F.lit(f"({WORD}[\\x20\\x09-\\x0D]*)"), 1))
+    cut = F.array_join(F.flatten(F.flatten(F.transform(words, lambda every: F.transform(
+        "taken mix.taken parts", lambda p: F.slice(every, (p["low"] + 1).cast("int"), (p["high"] - p["low"]).cast("int")))))), "")
     return (rows.withColumn(text, F.when(F.col("taken mix.taken words") == F.col("mixed size"), F.col(text)).otherwise(cut))
             .select(documents.columns))
