@@ -64,6 +64,18 @@ def test_csv_exports_by_layout_and_month(spark, scratch):
     assert b["payment_type"] == 2.0 and b["PULocationID"] is None and b["with_areas"] is False
 
 
+def test_lake_from_csv_binds_columns_by_header(spark, scratch):
+    folder = local(scratch) + "/shuffled"
+    values = {c: "1" for c in schemas.ZONED_COLUMNS} | {"payment_type": "2", "total_amount": "15.5", "PULocationID": "140"}
+    for month, header in (("2017-01", schemas.ZONED_COLUMNS), ("2017-02", schemas.ZONED_COLUMNS[::-1]), ("2017-03", ["note", *schemas.ZONED_COLUMNS])):
+        write_csv(folder, f"yellow_{month}.csv", header, [[values.get(c, "") for c in header]])
+    rows = lake_jobs.load_trip_lake(spark, "unused", scratch + "/csv_lake", csv_folder=folder).collect()
+    assert [(r["payment_type"], r["total_amount"], r["PULocationID"]) for r in rows] == [(2.0, 15.5, 140)] * 3
+    write_csv(folder, "yellow_2017-04.csv", schemas.ZONED_COLUMNS[1:], [])
+    with pytest.raises(ValueError, match="VendorID"):
+        raw_trips.read_raw_csv_months(spark, folder, "C", "2017-04", "2017-04")
+
+
 def test_legacy_and_positional_union_types(spark):
     legacy = spark.createDataFrame([tuple(["AVC", "2012-01-01 10:00:00", "2012-01-01 10:05:00", "1", "1.0", "1", None,
                                            "-73.9", "40.7", "-73.8", "40.6", "CSH", "5", "0.5", "0.5", "0", "0", "6",

@@ -54,14 +54,22 @@ def cast_trip_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.cast_trips(normalize.union_layouts(*_raw(spark, data_dir)))
 
 
-def lake_rows(spark: SparkSession, data_dir: str, timed: bool = False, keep=()) -> DataFrame:
-    """The lake's rows, lazily: covered files only, normalized, stacked and cast."""
-    return lake.lake_frame(*_raw(spark, data_dir), timed=timed, keep=keep)
+def lake_rows(spark: SparkSession, data_dir: str, timed: bool = False, keep=(), csv_folder: str | None = None) -> DataFrame:
+    """The lake's rows, lazily: covered files only, normalized, stacked and cast.
+
+    With ``csv_folder`` they come from the CSV exports in that folder instead of the raw tables.
+    """
+    if csv_folder:
+        raw = [raw_trips.read_raw_csv_months(spark, csv_folder, k, *schemas.LAYOUT_MONTHS[k]) for k in ("A", "B", "C")]
+    else:
+        raw = _raw(spark, data_dir)
+    return lake.lake_frame(*raw, timed=timed, keep=keep)
 
 
-def _write_lake(spark: SparkSession, data_dir: str, lake_path: str | None, mode: str, timed: bool) -> DataFrame:
+def _write_lake(spark: SparkSession, data_dir: str, lake_path: str | None, mode: str, timed: bool,
+                csv_folder: str | None = None) -> DataFrame:
     path = lake_path or work_dir(spark, "lake_timed" if timed else "lake")
-    rows = lake.with_file_month(lake_rows(spark, data_dir, timed=timed, keep=("source_file",))).drop("source_file")
+    rows = lake.with_file_month(lake_rows(spark, data_dir, timed=timed, keep=("source_file",), csv_folder=csv_folder)).drop("source_file")
     # Tasks may read several months each; gathering the months first keeps it to a few files per month,
     # and a month too large for one task is split.
     write_table(rows.hint("rebalance", F.col(LAKE_PARTITION)), path, mode=mode, partition_by=[LAKE_PARTITION], maxRecordsPerFile=5_000_000)
@@ -71,18 +79,19 @@ def _write_lake(spark: SparkSession, data_dir: str, lake_path: str | None, mode:
 
 
 def load_trip_lake(spark: SparkSession, data_dir: str, lake_path: str | None = None,
-                   mode: str = "errorifexists") -> DataFrame:
+                   mode: str = "errorifexists", csv_folder: str | None = None) -> DataFrame:
     """Write the typed 22-column trips lake (partitioned by export month) and return its rows.
 
-    Fails if the lake exists unless ``mode`` says otherwise.
+    Reads the raw tables, or the CSV exports in ``csv_folder``.  Fails if the
+    lake exists unless ``mode`` says otherwise.
     """
-    return _write_lake(spark, data_dir, lake_path, mode, timed=False).select(*schemas.LAKE_COLUMNS)
+    return _write_lake(spark, data_dir, lake_path, mode, timed=False, csv_folder=csv_folder).select(*schemas.LAKE_COLUMNS)
 
 
 def lake_with_times(spark: SparkSession, data_dir: str, lake_path: str | None = None,
-                    mode: str = "errorifexists") -> DataFrame:
+                    mode: str = "errorifexists", csv_folder: str | None = None) -> DataFrame:
     """The lake with pickup and drop-off kept as UTC timestamps, so it can feed training."""
-    return _write_lake(spark, data_dir, lake_path, mode, timed=True).select(*schemas.LAKE_COLUMNS)
+    return _write_lake(spark, data_dir, lake_path, mode, timed=True, csv_folder=csv_folder).select(*schemas.LAKE_COLUMNS)
 
 
 def trip_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:

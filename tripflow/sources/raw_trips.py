@@ -9,6 +9,8 @@ input) are skipped rather than filtered after reading.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,29 +81,45 @@ def raw_columns(layout: str) -> list[str]:
     }[layout]
 
 
+def _file_paths(spark: SparkSession, paths: str | list[str], **options) -> list[str]:
+    """The files behind ``paths``; their contents are not read.  Exports are monthly, so these are few."""
+    return sorted(r["path"] for r in spark.read.format("binaryFile").options(**options).load(paths).select("path").collect())
+
+
+def _text_csv(spark: SparkSession, paths: str | list[str], columns: list[str]) -> DataFrame:
+    """CSV files below their header line, columns named by position."""
+    return spark.read.schema(schemas.text_schema(columns)).option("header", True).option("enforceSchema", True).csv(paths)
+
+
 def read_raw_csv(spark: SparkSession, paths: str | list[str], layout: str) -> DataFrame:
     """Read header CSV exports of one layout with every column as text.
 
-    Columns bind by position to the layout's stored order, which is how
-    layout B must be read (its header names differ from the lake's).  The
-    export's file name becomes ``source_file``.
+    Layout B binds by position, since its header names vary.  The other layouts bind by header name, whatever its case
+    and the order of the columns; files with equal headers share a scan.  A file that lacks a column is an error, further
+    columns are ignored.  The export's file name becomes ``source_file``.
     """
-    schema = schemas.text_schema(raw_columns(layout))
-    df = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("enforceSchema", True)
-        .csv(paths)
-    )
-    return df.withColumn("source_file", F.col("_metadata.file_name"))
+    names = raw_columns(layout)
+    source_file = F.col("_metadata.file_name").alias("source_file")
+    if layout == "B":
+        return _text_csv(spark, paths, names).select(*names, source_file)
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for path in _file_paths(spark, paths):
+        header = tuple(c.strip().lower() for c in spark.read.option("header", True).csv(path).columns)
+        by_header.setdefault(header, []).append(path)
+    scans = []
+    for header, files in by_header.items():
+        missing = [n for n in names if n.lower() not in header]
+        if missing:
+            raise ValueError(f"{files[0]} lacks the columns {', '.join(missing)}")
+        rows = _text_csv(spark, files, [f"column{i}" for i in range(len(header))])
+        scans.append(rows.select(*[F.col(f"column{header.index(n.lower())}").alias(n) for n in names], source_file))
+    return reduce(DataFrame.unionAll, scans)
 
 
 def read_raw_csv_months(spark: SparkSession, folder: str, layout: str, first: str, last: str) -> DataFrame:
-    """Read one layout's CSV exports for a month range from a folder.
-
-    The name filter is on the file metadata column, so Spark prunes the
-    unselected files before reading them.
-    """
-    df = read_raw_csv(spark, f"{folder.rstrip('/')}/{FILE_PREFIX}*", layout)
-    return df.where(F.col("_metadata.file_name").isin(month_file_names(first, last)))
+    """Read one layout's CSV exports for a month range from a folder; files of other months are not opened."""
+    wanted = month_file_names(first, last)
+    files = [p for p in _file_paths(spark, folder, pathGlobFilter=f"{FILE_PREFIX}*{FILE_SUFFIX}") if p.rsplit("/", 1)[-1] in wanted]
+    if not files:
+        return spark.createDataFrame([], schemas.text_schema([*raw_columns(layout), "source_file"]))
+    return read_raw_csv(spark, files, layout)
