@@ -29,8 +29,6 @@ REACH = 80
 LEAST_CONTEXTS = 3
 #: Share of a value's information that a term may carry; above the first it is generalised, above the second removed.
 GENERALISE, REMOVE = 0.8, 0.95
-#: Terms sent to every task while counting; more are counted by a shuffle.
-BROADCAST_TERMS = 200_000
 
 SPAN = "array<struct<start:int,end:int,found:string>>"
 
@@ -102,10 +100,8 @@ def _revealing(near: DataFrame, documents: DataFrame, text: str, total: int) ->
                   .filter(share(F.col("near_texts")) >= GENERALISE), "near-terms")
     terms = often.select("term").distinct()
     words = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(F.col(text)), F.lit(TERM), 0))).alias("term"))
-    if terms.count() <= BROADCAST_TERMS:
-        counts = words.join(F.broadcast(terms), "term", "left_semi").groupBy("term").agg(F.count("*").alias("texts"))
-    else:
-        counts = words.groupBy("term").agg(F.count("*").alias("texts")).join(terms, "term", "left_semi")
+    # Counted before the join: joined first, common words would give a row for every text they are in.
+    counts = words.groupBy("term").agg(F.count("*").alias("texts")).join(terms, "term", "left_semi")
     return (often.join(counts, "term").withColumn("share", share(F.greatest("texts", "both")))
             .filter(F.col("share") >= GENERALISE).select("value", "term", "share"))
 
