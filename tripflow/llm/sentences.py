@@ -15,6 +15,8 @@ from tripflow.llm.words import Run, mix, runs
 
 #: A run takes sentences until it has this many of them and of words; one sentence of ``LONG`` words is a run too.
 LEAST_SENTENCES, LEAST_WORDS, LONG = 2, 16, 40
+#: Where the last so many words end no sentence, one word in ``CUT_RATE`` does, chosen by its and its predecessor's hash.
+UNBROKEN, CUT_RATE = 12, 4
 
 _STOP = np.zeros(256, bool)
 _STOP[list(b".!?")] = True
@@ -23,15 +25,20 @@ _STOP[list(b".!?")] = True
 def sentence_runs(run: Run) -> tuple[np.ndarray, ...]:
     """Sentences of a run of texts, and the shortest sufficient runs that begin or end with each of them.
 
-    A sentence ends with a word that ends in a full stop, exclamation or question mark, or with its line.  Returns each
-    sentence's first byte, the index of every text's first sentence (one more at the end), and for every run of
-    sentences the first one, the last one and the hash of its words.
+    A sentence ends with a word that ends in a full stop, exclamation or question mark, or with its line.  Longer
+    stretches without an end are cut where the words themselves decide, so a passage that two texts share is cut alike
+    in both.  Returns each sentence's first byte, the index of every text's first sentence (one more at the end), and
+    for every run of sentences the first one, the last one and the hash of its words.
     """
     starts, ends, bounds = run.words()
     feeds = np.r_[0, np.cumsum(run.data == 10)]
     last = np.ones(len(starts), bool)
     last[:-1] = _STOP[run.data[ends[:-1] - 1]] | (feeds[starts[1:]] > feeds[ends[:-1]])
     last[bounds[1:][bounds[1:] > 0] - 1] = True
+    words = run.hashes(starts, ends, fold=True)
+    before, place = np.r_[np.zeros(1, np.uint64), words][:-1], np.arange(len(words))
+    unbroken = place - np.maximum.accumulate(np.where(last, place, -1)) >= UNBROKEN
+    last |= unbroken & ((mix(before * np.uint64(3) + words) % np.uint64(CUT_RATE) == 0) | (before == words))
     stop = np.flatnonzero(last) + 1
     start = np.r_[0, stop[:-1]].astype(np.int64)[: len(stop)]
     of_text = np.searchsorted(start, bounds)
@@ -45,7 +52,6 @@ def sentence_runs(run: Run) -> tuple[np.ndarray, ...]:
     backward[backward] = last_one[first_one[backward]] != at[backward]
     first, final = np.r_[at[forward], first_one[backward]], np.r_[last_one[forward], at[backward]]
     # The hash of a stretch of words comes from one running sum over the words' hashes.
-    words = run.hashes(starts, ends, fold=True)
     up = np.multiply.accumulate(np.r_[1, np.full(len(words), 0x9E3779B97F4A7C15, np.uint64)].astype(np.uint64))
     down = np.multiply.accumulate(np.r_[1, np.full(len(words), pow(0x9E3779B97F4A7C15, -1, 1 << 64), np.uint64)].astype(np.uint64))
     sums = np.r_[np.zeros(1, np.uint64), np.cumsum(words * up[:-1])]
