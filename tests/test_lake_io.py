@@ -144,6 +144,16 @@ def test_upsert_equals_bulk_and_is_idempotent(spark, medium_dir, scratch):
     assert merged == set(months)
 
 
+def test_months_without_trips_are_listed_as_merged(spark, small_dir, scratch):
+    trips = lake_jobs.lake_rows(spark, small_dir, keep=("source_file",))
+    without = trips.where(F.col("source_file") != "yellow_2016-09.csv")
+    path = scratch + "/daily"
+    before = sorted(map(tuple, daily_table.create_table(spark, without, ["2016-07", "2016-08"], path).collect()), key=repr)
+    after = sorted(map(tuple, daily_table.upsert_month(spark, without, "2016-09", path).collect()), key=repr)
+    assert after == before
+    assert {r[0] for r in daily_table.merged_months(spark, path).collect()} == {"2016-07", "2016-08", "2016-09"}
+
+
 def test_write_table_partitioned(spark, scratch):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "x int, p string")
     write_table(df, scratch + "/t", partition_by=["p"])

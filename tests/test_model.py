@@ -1,6 +1,7 @@
 """Duration model: quality against the mean predictor, label range, save/load, and the newest run."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators import model as M
 from tripflow.operators import runs as R
-from tripflow.plans import serving, training
+from tripflow.plans import messages, serving, training
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +57,35 @@ def test_predictions_in_label_range_and_reload_equal(spark, medium_dir, trained,
     assert a == b
 
 
+def test_latest_run_scores_like_its_model(spark, small_dir, trained):
+    store, s = trained
+    model = PipelineModel.load(R.resolve_model_path(store, R.read_runs(spark, store).first()["model_path"]))
+    latest = serving.predict_with_latest(spark, small_dir, store)
+    assert sorted(map(tuple, latest.collect()), key=repr) == \
+        sorted(map(tuple, serving.predict_duration(spark, small_dir, model).collect()), key=repr)
+
+
+def test_streamed_scores_equal_batch_scores(spark, small_dir, trained, scratch):
+    store, s = trained
+    model = serving.newest_model(spark, store, "duration-rf")
+    topic = spark.read.parquet(f"{small_dir}/trip_messages.parquet")
+    values = {(r["partition"], r["offset"]): r["value"] for r in topic.collect()}
+    rows = []
+    for r in messages.decode_trip_messages(spark, small_dir).collect():
+        distance = json.loads(values[r["partition"], r["offset"]])["trip_distance"]
+        seconds = r["pickup_datetime"]
+        clock = (None,) * 3 if seconds is None else (seconds // 3600 % 24, seconds // 60 % 60, seconds % 60)
+        rows.append((r["partition"], r["offset"], None if distance is None else float(distance), r["PULocationID"], r["DOLocationID"], *clock))
+    columns = "partition int, offset long, trip_distance double, PULocationID int, DOLocationID int, pickup_hour int, pickup_minute int, pickup_second int"
+    batch = M.predict_duration(model, spark.createDataFrame(rows, columns)).select("partition", "offset", "prediction")
+    topic.repartition(3).write.parquet(scratch + "/topic")
+    streamed = messages.score_trip_messages_stream(spark, small_dir, model, scratch + "/out", scratch + "/cp",
+                                                   source={"location": scratch + "/topic", "maxFilesPerTrigger": 1})
+    found = sorted(map(tuple, streamed.select("partition", "offset", "prediction").collect()))
+    assert len(found) > 200 and [f[:2] for f in found] == sorted({f[:2] for f in found})
+    assert found == sorted(map(tuple, batch.collect()))
+
+
 def test_newest_run_wins_even_if_worse(spark, scratch, trained):
     store, s = trained
     older = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)

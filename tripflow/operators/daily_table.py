@@ -12,7 +12,9 @@ Merging month M:
    zones are groups too), summing sides and keeping a side null only while it
    has no endpoints;
 5. stages the merged partitions, then swaps them in with dynamic partition
-   overwrite.  Untouched partitions are never rewritten.
+   overwrite.  Untouched partitions are never rewritten;
+6. adds M to the list of merged months beside the table (``<path>_months``),
+   which also knows the months without trips.  A listed month is not read again.
 """
 
 from __future__ import annotations
@@ -67,9 +69,24 @@ def result(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path).select(*RESULT_COLUMNS)
 
 
+def _listed(path: str) -> str:
+    return f"{path.rstrip('/')}_months"
+
+
+def _list_months(spark: SparkSession, months: list[str], path: str, mode: str = "append") -> None:
+    spark.createDataFrame([(m,) for m in months], "month string").coalesce(1).write.mode(mode).parquet(_listed(path))
+
+
+def _months_listed(spark: SparkSession, path: str) -> DataFrame:
+    if not exists(spark, _listed(path)):
+        return spark.createDataFrame([], "month string")
+    return spark.read.schema("month string").parquet(_listed(path))
+
+
 def merged_months(spark: SparkSession, path: str) -> DataFrame:
-    """Export months merged into the table so far."""
-    return read_table(spark, path).select(F.explode("months").alias("month")).distinct()
+    """Export months merged into the table so far, those without trips among them."""
+    in_rows = read_table(spark, path).select(F.explode("months").alias("month"))
+    return in_rows.union(_months_listed(spark, path)).distinct()
 
 
 def create_table(spark: SparkSession, trips: DataFrame, months: list[str], path: str,
@@ -77,6 +94,7 @@ def create_table(spark: SparkSession, trips: DataFrame, months: list[str], path:
     """Build the table at once from export ``months`` (trips carry ``file_month`` or ``source_file``)."""
     counts = _month_counts(trips, months).withColumn("months", F.array(*[F.lit(m) for m in sorted(months)]))
     counts.select(*[f.name for f in TABLE_SCHEMA.fields]).write.mode(mode).partitionBy(PARTITION).parquet(path)
+    _list_months(spark, months, path, mode)
     return result(spark, path)
 
 
@@ -84,9 +102,12 @@ def upsert_month(spark: SparkSession, trips: DataFrame, month: str, path: str) -
     """Merge export month ``month`` into the table at ``path`` and return the whole table."""
     if not exists(spark, path):
         return create_table(spark, trips, [month], path)
+    if not _months_listed(spark, path).where(F.col("month") == month).isEmpty():
+        return result(spark, path)
     delta = _month_counts(trips, [month])
     touched = [r[0] for r in delta.select(PARTITION).distinct().collect()]
     if not touched:
+        _list_months(spark, [month], path)
         return result(spark, path)
     in_touched = F.col(PARTITION).isin([t for t in touched if t is not None])
     if None in touched:
@@ -124,4 +145,5 @@ def upsert_month(spark: SparkSession, trips: DataFrame, month: str, path: str) -
     staged_rows.write.parquet(staging)
     spark.read.schema(TABLE_SCHEMA).parquet(staging).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path)
+    _list_months(spark, [month], path)
     return result(spark, path)

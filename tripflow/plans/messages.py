@@ -1,4 +1,8 @@
-"""Topic jobs: message log, numbers and rolling sums, redeliveries, offsets and trip decoding."""
+"""Topic jobs: message log, numbers and rolling sums, redeliveries, offsets and trip decoding.
+
+Jobs read the topic dumps in ``data_dir``, or the ``source`` they are given: the arguments of
+``tripflow.sources.topics.read_topic``, such as ``{"format": "kafka", "kafka.bootstrap.servers": ..., "subscribe": ...}``.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +14,7 @@ from tripflow import schemas
 from tripflow.operators import messages as MSG
 from tripflow.operators import rolling
 from tripflow.session import work_dir
+from tripflow.sources import topics
 from tripflow.sources.tables import read_named, stream_named
 from tripflow.streaming import jobs as SJ
 from tripflow.streaming import runner
@@ -23,11 +28,23 @@ LAKE_SCHEMA = ", ".join(
 )
 
 
-def _topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _topic(spark: SparkSession, data_dir: str, name: str, source: dict | None = None) -> DataFrame:
+    if source:
+        return topics.read_topic(spark, **source)
     return read_named(spark, data_dir, name).select(*[f.name for f in schemas.TOPIC_SCHEMA.fields])
 
 
-def _topic_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def _all_topics(spark: SparkSession, data_dir: str, source: dict | None) -> DataFrame:
+    if source:
+        return topics.read_topic(spark, **source)
+    frames = [_topic(spark, data_dir, t) for t in TOPIC_TABLES]
+    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+
+
+def _topic_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None,
+                  source: dict | None = None) -> DataFrame:
+    if source:
+        return topics.read_topic(spark, streaming=True, **source)
     return stream_named(spark, data_dir, name, schemas.TOPIC_SCHEMA, max_files_per_trigger)
 
 
@@ -36,49 +53,51 @@ def _outputs(spark: SparkSession, label: str, out: str | None, checkpoint: str |
     return out or f"{base}/out", checkpoint or f"{base}/checkpoint"
 
 
-def message_log(spark: SparkSession, data_dir: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+def message_log(spark: SparkSession, data_dir: str, out: str | None = None, checkpoint: str | None = None,
+                source: dict | None = None) -> DataFrame:
     """Stream the text topic into a running log of formatted lines; returns every emitted line."""
     out, checkpoint = _outputs(spark, "message_log", out, checkpoint)
-    _await(SJ.start_message_log(_topic_stream(spark, data_dir, "text_messages"), out, checkpoint, available_now=True))
+    stream = _topic_stream(spark, data_dir, "text_messages", source=source)
+    _await(SJ.start_message_log(stream, out, checkpoint, available_now=True))
     return spark.read.schema("partition int, offset bigint, line string").parquet(out)
 
 
-def json_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_numbers(spark: SparkSession, data_dir: str, source: dict | None = None) -> DataFrame:
     """Number-topic records with their payload as a bigint, or null when it is not a plain integer."""
-    return MSG.json_numbers(_topic(spark, data_dir, "number_messages"))
+    return MSG.json_numbers(_topic(spark, data_dir, "number_messages", source))
 
 
-def rolling_sum(spark: SparkSession, data_dir: str, n: int = 3, block_size: int = rolling.DEFAULT_BLOCK) -> DataFrame:
+def rolling_sum(spark: SparkSession, data_dir: str, n: int = 3, block_size: int = rolling.DEFAULT_BLOCK,
+                source: dict | None = None) -> DataFrame:
     """Per partition, in offset order: each number plus the ``n - 1`` before it (copies dropped)."""
-    topic = _topic(spark, data_dir, "number_messages")
+    topic = _topic(spark, data_dir, "number_messages", source)
     typed = MSG.dedupe_messages(topic.select("topic", "partition", "offset", MSG.number_value().alias("number")))
     out = rolling.rolling_sum(typed, "number", "offset", ["partition"], n, block_size)
     return out.select("partition", "offset", "number", "rolling_sum")
 
 
 def rolling_sum_stream(spark: SparkSession, data_dir: str, n: int = 3, out: str | None = None,
-                       checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                       checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+                       source: dict | None = None) -> DataFrame:
     """Streamed rolling sums with checkpointed per-partition state; returns every emitted row."""
     out, checkpoint = _outputs(spark, "rolling_sum", out, checkpoint)
-    stream = _topic_stream(spark, data_dir, "number_messages", max_files_per_trigger)
+    stream = _topic_stream(spark, data_dir, "number_messages", max_files_per_trigger, source)
     _await(SJ.start_rolling_sum(stream, out, checkpoint, n, available_now=True))
     return spark.read.schema("partition int, offset bigint, number bigint, rolling_sum bigint").parquet(out)
 
 
-def dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_messages(spark: SparkSession, data_dir: str, source: dict | None = None) -> DataFrame:
     """Every record of the topic dumps once per (topic, partition, offset)."""
-    frames = [_topic(spark, data_dir, t) for t in TOPIC_TABLES]
-    union = frames[0].unionByName(frames[1]).unionByName(frames[2])
-    return MSG.dedupe_messages(union)
+    return MSG.dedupe_messages(_all_topics(spark, data_dir, source))
 
 
-def committed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def committed_offsets(spark: SparkSession, data_dir: str, source: dict | None = None) -> DataFrame:
     """Per topic partition: distinct records, offset range, resume offset and time range."""
-    frames = [_topic(spark, data_dir, t) for t in TOPIC_TABLES]
-    return MSG.committed_offsets(frames[0].unionByName(frames[1]).unionByName(frames[2]))
+    return MSG.committed_offsets(_all_topics(spark, data_dir, source))
 
 
-def decode_trip_messages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def decode_trip_messages(spark: SparkSession, data_dir: str, out: str | None = None,
+                         source: dict | None = None) -> DataFrame:
     """Decode the trip topic once per record; write decoded rows and quarantined ones.
 
     One pass parses every payload and writes ``<out>`` partitioned by
@@ -86,7 +105,7 @@ def decode_trip_messages(spark: SparkSession, data_dir: str, out: str | None = N
     Returns the decoded trips.
     """
     out = out or work_dir(spark, "decoded_trips")
-    classified = MSG.classify_trip_messages(MSG.dedupe_messages(_topic(spark, data_dir, "trip_messages")))
+    classified = MSG.classify_trip_messages(MSG.dedupe_messages(_topic(spark, data_dir, "trip_messages", source)))
     outcome = F.when(F.col("reason").isNull(), F.lit("decoded")).otherwise(F.lit("quarantined"))
     rows = classified.withColumn("outcome", outcome)
     rows.write.partitionBy("outcome").parquet(out)
@@ -101,9 +120,9 @@ def quarantined_trip_messages(spark: SparkSession, decoded_out: str) -> DataFram
     return spark.read.parquet(decoded_out).where(F.col("outcome") == "quarantined").select("partition", "offset", "reason")
 
 
-def trip_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_message_rejects(spark: SparkSession, data_dir: str, source: dict | None = None) -> DataFrame:
     """Trip-topic records that cannot be decoded, once each, with the reason."""
-    classified = MSG.classify_trip_messages(MSG.dedupe_messages(_topic(spark, data_dir, "trip_messages")))
+    classified = MSG.classify_trip_messages(MSG.dedupe_messages(_topic(spark, data_dir, "trip_messages", source)))
     return MSG.undecodable_trips(classified)
 
 
@@ -114,36 +133,39 @@ def _await(query) -> None:
 
 
 def trip_messages_to_lake(spark: SparkSession, data_dir: str, lake_path: str | None = None,
-                          checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                          checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+                          source: dict | None = None) -> DataFrame:
     """Append decoded trip events to a lake table, each (partition, offset) once across restarts."""
     lake_path, checkpoint = _outputs(spark, "trip_lake_stream", lake_path, checkpoint)
-    stream = _topic_stream(spark, data_dir, "trip_messages", max_files_per_trigger)
+    stream = _topic_stream(spark, data_dir, "trip_messages", max_files_per_trigger, source)
     _await(SJ.start_trips_to_lake(stream, lake_path, checkpoint, available_now=True))
     appended = spark.read.schema(f"{LAKE_SCHEMA}, file_month string").parquet(lake_path)
     return appended.filter(F.col("file_month").startswith(runner.batch_partition(checkpoint))).drop("file_month")
 
 
 def zone_day_activity_stream(spark: SparkSession, data_dir: str, out: str | None = None,
-                             checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                             checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+                             source: dict | None = None) -> DataFrame:
     """Keep daily pickups and drop-offs per zone current from the trip topic.
 
     Counts are kept in checkpointed state; each micro-batch replaces the
     output table with the complete current counts.
     """
     out, checkpoint = _outputs(spark, "zone_day_activity", out, checkpoint)
-    stream = _topic_stream(spark, data_dir, "trip_messages", max_files_per_trigger)
+    stream = _topic_stream(spark, data_dir, "trip_messages", max_files_per_trigger, source)
     _await(SJ.start_zone_day_activity(stream, out, checkpoint, available_now=True))
     return spark.read.schema("date date, area_id int, num_dropoff bigint, num_pickup bigint").parquet(out)
 
 
 def score_trip_messages_stream(spark: SparkSession, data_dir: str, model: PipelineModel, out: str | None = None,
-                               checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                               checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+                               source: dict | None = None) -> DataFrame:
     """Predict each ongoing trip's duration as it arrives on the trip topic.
 
     The model is loaded once by the caller and applied to every micro-batch.
     """
     out, checkpoint = _outputs(spark, "trip_scores", out, checkpoint)
-    stream = _topic_stream(spark, data_dir, "trip_messages", max_files_per_trigger)
+    stream = _topic_stream(spark, data_dir, "trip_messages", max_files_per_trigger, source)
     _await(SJ.start_trip_scoring(stream, model, out, checkpoint, available_now=True))
     return spark.read.parquet(out).select(
         "partition", "offset", *schemas.FEATURES, "prediction"
