@@ -16,7 +16,7 @@ from tripflow.llm.words import Run, mix, runs
 #: A run takes sentences until it has this many of them and of words; one sentence of ``LONG`` words is a run too.
 LEAST_SENTENCES, LEAST_WORDS, LONG = 2, 16, 40
 #: Where the last so many words end no sentence, one word in ``CUT_RATE`` does, chosen by its and its predecessor's hash.
-UNBROKEN, CUT_RATE = 12, 4
+UNBROKEN, CUT_RATE = 24, 8
 
 _STOP = np.zeros(256, bool)
 _STOP[list(b".!?")] = True
@@ -38,7 +38,7 @@ def sentence_runs(run: Run) -> tuple[np.ndarray, ...]:
     words = run.hashes(starts, ends, fold=True)
     before, place = np.r_[np.zeros(1, np.uint64), words][:-1], np.arange(len(words))
     unbroken = place - np.maximum.accumulate(np.where(last, place, -1)) >= UNBROKEN
-    last |= unbroken & ((mix(before * np.uint64(3) + words) % np.uint64(CUT_RATE) == 0) | (before == words))
+    last |= unbroken & (mix(before * np.uint64(3) + words) % np.uint64(CUT_RATE) == 0)
     stop = np.flatnonzero(last) + 1
     start = np.r_[0, stop[:-1]].astype(np.int64)[: len(stop)]
     of_text = np.searchsorted(start, bounds)
