@@ -175,18 +175,18 @@ def test_passages_without_sentence_ends_are_found(spark):
     def text(words: int) -> str:
         return " ".join(draw.choices(names, k=words))
 
-    passages = [text(150) for _ in range(40)]
+    passages = [text(60) for _ in range(40)] + ["la " * 60]
     rows = [(i * 100 + j, f"{text(30 + i)} {p} {text(20 + j)}") for i, p in enumerate(passages) for j in range(3)]
     found = {r.doc_id: r.text for r in sentences.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     left = 0
     for key, whole in rows:
         passage = passages[key // 100].split()
-        if key % 100 == 0:
+        if key % 100 == 0 and key // 100 < 40:
             assert found[key] == whole
-        else:
+        elif key % 100:
             own = whole.split()[: 30 + key // 100]
             assert found[key].startswith(" ".join(own[:-12]))
-            left += " ".join(passage[70:80]) in found[key]
+            left += " ".join(passage[:50]) in found[key] or " ".join(passage[-50:]) in found[key]
     assert left == 0
 
 

@@ -16,7 +16,9 @@ from tripflow.llm.words import Run, mix, runs
 #: A run takes sentences until it has this many of them and of words; one sentence of ``LONG`` words is a run too.
 LEAST_SENTENCES, LEAST_WORDS, LONG = 2, 16, 40
 #: Where the last so many words end no sentence, one word in ``CUT_RATE`` does, chosen by its and its predecessor's hash.
-UNBROKEN, CUT_RATE = 24, 8
+UNBROKEN, CUT_RATE = 12, 4
+#: Hashes of repeated runs sent to every task; more go through a shuffle join.
+BROADCAST_ROWS = 1_000_000
 
 _STOP = np.zeros(256, bool)
 _STOP[list(b".!?")] = True
@@ -38,7 +40,7 @@ def sentence_runs(run: Run) -> tuple[np.ndarray, ...]:
     words = run.hashes(starts, ends, fold=True)
     before, place = np.r_[np.zeros(1, np.uint64), words][:-1], np.arange(len(words))
     unbroken = place - np.maximum.accumulate(np.where(last, place, -1)) >= UNBROKEN
-    last |= unbroken & (mix(before * np.uint64(3) + words) % np.uint64(CUT_RATE) == 0)
+    last |= unbroken & ((mix(before * np.uint64(3) + words) % np.uint64(CUT_RATE) == 0) | (before == words))
     stop = np.flatnonzero(last) + 1
     start = np.r_[0, stop[:-1]].astype(np.int64)[: len(stop)]
     of_text = np.searchsorted(start, bounds)
@@ -109,9 +111,12 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     spans = saved(source.filter("id is not null").mapInArrow(_spans, T.StructType(
         [T.StructField("span", T.LongType()), id_field, T.StructField("whole", T.LongType()),
          T.StructField("first", T.IntegerType()), T.StructField("last", T.IntegerType())])), "sentence-runs")
+    # Hashes alone are enough to find the repeated ones; the wider rows are joined only for these.
+    common = saved(spans.groupBy("span").count().filter("count > 1").select("span"), "repeated-hashes")
+    common = F.broadcast(common) if common.count() <= BROADCAST_ROWS else common
+    spans = saved(spans.join(common, "span", "left_semi"), "repeated-runs")
     place = F.struct("id", "whole", "first")
-    repeated = (spans.groupBy("span").agg(F.min(place).alias("origin"), F.max(place).alias("other"))
-                .filter("origin <> other").select("span", "origin"))
+    repeated = spans.groupBy("span").agg(F.min(place).alias("origin"))
     covered = (spans.join(repeated, "span").filter(place != F.col("origin")).select("id", "whole", "first", "last").distinct()
                .groupBy("id").agg(F.collect_list(F.struct("whole", "first", "last")).alias("covered")))
     out = T.StructType([id_field, T.StructField("n_sentences", T.LongType()), T.StructField("n_removed", T.LongType()),
