@@ -159,6 +159,15 @@ def test_revealing_terms_are_masked(spark):
     assert texts[6:] == [t for _, t in rows[6:]]
 
 
+def test_terms_beside_a_single_mention_are_masked(spark):
+    # Made up: the address and the name beside it are in one text only.
+    rows = [(i, "letters about the weather seldom arrive early") for i in range(200)]
+    rows[7] = (7, "letters about Zorblax at owner@mail.example.com seldom arrive early")
+    texts = {r.doc_id: r.text for r in disclosure.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert texts.pop(7) == "letters about [TERM] at [EMAIL] seldom arrive early"
+    assert set(texts.values()) == {rows[0][1]}
+
+
 def test_repeated_passages_go_once(spark):
     passage = "This passage has quite a few words in it. It has a second sentence as well. And then it has a third one."
     rows = [(5, f"Own start of five. {passage} Own end."), (2, f"Two begins.\n{passage}"), (7, passage.upper()), (8, None), (9, ""), (None, passage)]

@@ -25,8 +25,9 @@ TERM = r"(?<![\p{L}\p{N}@._%+-])\p{L}{3,}+(?![\p{N}@_%+-]|\.[\p{L}\p{N}])"
 
 #: Characters on each side of a value in which terms are weighed.
 REACH = 80
-#: A term needs this many different surroundings of the same value.
-LEAST_CONTEXTS = 3
+#: A term is taken to be in so many more texts than were seen, all without the value.  So values with a single mention
+#: are weighed too, while in a handful of texts no word counts as rare.
+UNSEEN_TEXTS = 1
 #: Share of a value's information that a term may carry; above the first it is generalised, above the second removed.
 GENERALISE, REMOVE = 0.8, 0.95
 
@@ -70,7 +71,7 @@ def personal_data(text: Column) -> dict[str, Column]:
 
 
 def _nearby(text: Column, span: Column) -> Column:
-    """Whole words within reach of a value, and a hash of the surroundings."""
+    """Whole words within reach of a value."""
     low = F.greatest(span["start"] - REACH, F.lit(0))
     before, after = F.substring(text, low + 1, span["start"] - low), F.substring(text, span["end"] + 1, F.lit(REACH))
 
@@ -79,24 +80,24 @@ def _nearby(text: Column, span: Column) -> Column:
                            lambda t: F.struct((t["start"] + by).alias("start"), (t["end"] + by).alias("end"),
                                               F.lower(t["found"]).alias("found")))
 
-    return F.struct(F.lower(span["found"]).alias("value"), F.xxhash64(before, after).alias("context"),
-                    F.concat(moved(before, low, F.lit(False)), moved(after, span["end"], F.lit(False))).alias("terms"))
+    return F.struct(F.lower(span["found"]).alias("value"), F.concat(
+                        moved(before, low, F.lit(False)), moved(after, span["end"], F.lit(False))).alias("terms"))
 
 
 def _revealing(near: DataFrame, documents: DataFrame, text: str, total: int) -> DataFrame:
     """Pairs of value and term, with the share of the value's information that the term carries."""
-    pairs = near.select("row", "value", "context", F.explode("terms.found").alias("term")).distinct()
+    pairs = near.select("row", "value", F.explode("terms.found").alias("term")).distinct()
     values = near.groupBy("value").agg(F.countDistinct("row").alias("value_texts"))
     own = F.log(F.lit(float(total)) / F.col("value_texts"))
 
     def share(texts: Column) -> Column:
-        return F.when(own > 0, F.log(F.lit(float(total)) * F.col("both") / (F.col("value_texts") * texts)) / own)
+        return F.when(own > 0, F.log(F.lit(float(total)) * F.col("both") / (F.col("value_texts") * (texts + UNSEEN_TEXTS))) / own)
 
     # A term is in at least as many texts as it is near values in.  Where even that is too many, as for common words,
     # it cannot give a value away and needs no count.
     seen = pairs.groupBy("term").agg(F.countDistinct("row").alias("near_texts"))
-    often = saved(pairs.groupBy("value", "term").agg(F.countDistinct("context").alias("contexts"), F.countDistinct("row").alias("both"))
-                  .filter(F.col("contexts") >= LEAST_CONTEXTS).join(values, "value").join(seen, "term")
+    often = saved(pairs.groupBy("value", "term").agg(F.count("*").alias("both"))
+                  .join(values, "value").join(seen, "term")
                   .filter(share(F.col("near_texts")) >= GENERALISE), "near-terms")
     terms = often.select("term").distinct()
     words = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(F.col(text)), F.lit(TERM), 0))).alias("term"))
