@@ -168,6 +168,19 @@ def test_terms_beside_a_single_mention_are_masked(spark):
     assert set(texts.values()) == {rows[0][1]}
 
 
+def test_revealing_terms_are_masked_wherever_they_stand(spark):
+    # Made up: the name also stands far from the address, in another text, and as the first and last word.
+    rows = [(i, "letters about the weather seldom arrive early") for i in range(400)]
+    rows[3] = (3, f"Zorblax owner@mail.example.com wrote {'the weather ' * 20}then ZORBLAX, left")
+    rows[4] = (4, "letters about zorblax seldom arrive; zorblaxes and a.zorblax do")
+    rows[5] = (5, "early letters other@mail.example.com about Quimbel")
+    texts = {r.doc_id: r.text for r in disclosure.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert texts[3].startswith("[TERM] [EMAIL] ") and texts[3].endswith(" then [TERM], left")
+    assert texts[4] == "letters about [TERM] seldom arrive; zorblaxes and a.zorblax do"
+    assert texts[5] == "early letters [EMAIL] about [TERM]"
+    assert len(texts) == 400 and texts[6] == rows[6][1]
+
+
 def test_repeated_passages_go_once(spark):
     passage = "This passage has quite a few words in it. It has a second sentence as well. And then it has a third one."
     rows = [(5, f"Own start of five. {passage} Own end."), (2, f"Two begins.\n{passage}"), (7, passage.upper()), (8, None), (9, ""), (None, passage)]

@@ -21,7 +21,8 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 IP_PARTS = r"^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])){3}$"
-TERM = r"(?<![\p{L}\p{N}@._%+-])\p{L}{3,}+(?![\p{N}@_%+-]|\.[\p{L}\p{N}])"
+BEFORE_TERM, AFTER_TERM = r"(?<![\p{L}\p{N}@._%+-])", r"(?![\p{N}@_%+-]|\.[\p{L}\p{N}])"
+TERM = BEFORE_TERM + r"\p{L}{3,}+" + AFTER_TERM
 
 #: Characters on each side of a value in which terms are weighed.
 REACH = 80
@@ -30,14 +31,17 @@ REACH = 80
 UNSEEN_TEXTS = 1
 #: Share of a value's information that a term may carry; above the first it is generalised, above the second removed.
 GENERALISE, REMOVE = 0.8, 0.95
+#: Revealing terms sent to every task; more go through a shuffle join.
+BROADCAST_ROWS = 1_000_000
 
 SPAN = "array<struct<start:int,end:int,found:string>>"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """Leftmost matches that do not overlap, with code point offsets, end exclusive."""
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     between = F.split(text, pattern, -1)
-    step = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), 0), between, lambda found, gap: F.struct(
+    step = F.zip_with(F.regexp_extract_all(text, pattern, 0), between, lambda found, gap: F.struct(
         F.char_length(gap).alias("gap"), found.alias("found")))
     first = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
 
@@ -71,22 +75,22 @@ def personal_data(text: Column) -> dict[str, Column]:
 
 
 def _nearby(text: Column, span: Column) -> Column:
-    """Whole words within reach of a value."""
+    """A value and the whole words within its reach; words that the reach cuts are left out."""
     low = F.greatest(span["start"] - REACH, F.lit(0))
     before, after = F.substring(text, low + 1, span["start"] - low), F.substring(text, span["end"] + 1, F.lit(REACH))
 
-    def moved(part: Column, by: Column, whole: Column) -> Column:
-        return F.transform(F.filter(matches(part, TERM), lambda t: whole | ((t["start"] > 0) & (t["end"] < F.char_length(part)))),
-                           lambda t: F.struct((t["start"] + by).alias("start"), (t["end"] + by).alias("end"),
-                                              F.lower(t["found"]).alias("found")))
+    def whole(part: Column, begins: Column, ends: Column) -> Column:
+        return F.transform(F.filter(matches(part, TERM), lambda t: ((t["start"] > 0) | begins) & ((t["end"] < F.char_length(part)) | ends)),
+                           lambda t: F.lower(t["found"]))
 
     return F.struct(F.lower(span["found"]).alias("value"), F.concat(
-                        moved(before, low, F.lit(False)), moved(after, span["end"], F.lit(False))).alias("terms"))
+        whole(before, low == 0, F.lit(False)),
+        whole(after, F.lit(False), span["end"] + REACH >= F.char_length(text))).alias("terms"))
 
 
-def _revealing(near: DataFrame, documents: DataFrame, text: str, total: int) -> DataFrame:
-    """Pairs of value and term, with the share of the value's information that the term carries."""
-    pairs = near.select("row", "value", F.explode("terms.found").alias("term")).distinct()
+def _revealing(near: DataFrame, words: DataFrame, total: int) -> DataFrame:
+    """Terms that give a value away, with the largest share of a value's information that each carries."""
+    pairs = near.select("row", "value", F.explode("terms").alias("term")).distinct()
     values = near.groupBy("value").agg(F.countDistinct("row").alias("value_texts"))
     own = F.log(F.lit(float(total)) / F.col("value_texts"))
 
@@ -100,27 +104,34 @@ def _revealing(near: DataFrame, documents: DataFrame, text: str, total: int) ->
                   .join(values, "value").join(seen, "term")
                   .filter(share(F.col("near_texts")) >= GENERALISE), "near-terms")
     terms = often.select("term").distinct()
-    words = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(F.col(text)), F.lit(TERM), 0))).alias("term"))
     # Counted before the join: joined first, common words would give a row for every text they are in.
     counts = words.groupBy("term").agg(F.count("*").alias("texts")).join(terms, "term", "left_semi")
     return (often.join(counts, "term").withColumn("share", share(F.greatest("texts", "both")))
-            .filter(F.col("share") >= GENERALISE).select("value", "term", "share"))
+            .filter(F.col("share") >= GENERALISE).groupBy("term").agg(F.max("share").alias("share")))
 
 
-def _searched(documents: DataFrame, text: str, carried: Column) -> tuple[DataFrame, DataFrame]:
-    """Every document with its base spans, and for each row the spans of revealing terms."""
+def _searched(documents: DataFrame, text: str) -> DataFrame:
+    """Every document as ``carried``, with its base spans and the spans of revealing terms wherever they stand."""
+    body = F.col("carried")[text]
     kinds = personal_data(F.col(text))
-    rows = documents.select(carried.alias("carried"), F.col(text).alias("searched text"), *[c.alias(f"{k} spans") for k, c in kinds.items()])
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("carried"), F.col(text).alias("searched text"),
+                            *[c.alias(f"{k} spans") for k, c in kinds.items()])
     found = F.concat(*[F.col(f"{k} spans") for k in PATTERNS])
     rows = saved(rows.withColumns({"row": F.monotonically_increasing_id(), "near": F.transform(
         found, lambda span: _nearby(F.col("searched text"), span))}).drop("searched text"), "personal")
     near = rows.select("row", F.explode("near").alias("near")).select("row", "near.*")
-    revealing = _revealing(near, documents, text, rows.count())
-    terms = (near.select("row", "value", F.explode("terms").alias("term")).withColumn("name", F.col("term.found"))
-             .join(revealing.withColumnRenamed("term", "name"), ["value", "name"])
-             .groupBy("row", "term.start", "term.end").agg(F.max("share").alias("share"))
-             .groupBy("row").agg(F.collect_list(F.struct("start", "end", "share")).alias("term spans")))
-    return rows.drop("near"), terms
+    words = rows.select(F.explode(F.array_distinct(F.transform(F.regexp_extract_all(body, F.lit(TERM), 0), F.lower))).alias("term"))
+    revealing = saved(_revealing(near, words, rows.count()), "revealing-terms")
+    revealing = F.broadcast(revealing) if revealing.count() <= BROADCAST_ROWS else revealing
+    forms = (rows.select("row", F.explode(F.array_distinct(F.regexp_extract_all(body, F.lit(TERM), 0))).alias("form"))
+             .withColumn("term", F.lower("form")).join(revealing, "term")
+             .groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("form", "share"))).alias("forms")))
+    # The terms of one text, as written there, make one pattern, so a long text is searched once.
+    pattern = F.concat(F.lit(BEFORE_TERM + "(?:"), F.array_join(F.map_keys("forms"), "|"), F.lit(r")(?!\p{L})" + AFTER_TERM))
+    spans = F.transform(matches(body, pattern), lambda t: F.struct(
+        t["start"].alias("start"), t["end"].alias("end"), F.element_at("forms", t["found"]).alias("share")))
+    return (rows.drop("near").join(forms, "row", "left")
+            .withColumn("term spans", F.when(F.col("forms").isNotNull(), spans)).drop("forms"))
 
 
 def _named(kind: str, order: int, spans: Column) -> Column:
@@ -140,11 +151,11 @@ def find_disclosures(documents: DataFrame, key: str = "doc_id", text: str = "tex
     the spans of revealing terms (kind ``term``).  Offsets count code points, the end is exclusive.  A null text counts
     as empty and has no spans.  Repeated rows and keys each keep their row.  Other columns are ignored.
     """
-    rows, terms = _searched(documents, text, F.col(key))
+    rows = _searched(documents.select(key, text), text)
     base = F.concat(*[_named(kind, i, F.col(f"{kind} spans")) for i, kind in enumerate(PATTERNS)])
     added = _named("term", len(PATTERNS), F.coalesce("term spans", F.array().cast("array<struct<start:int,end:int,share:double>>")))
-    return (rows.join(terms, "row", "left")
-            .select(F.col("carried").alias(key), *[F.size(f"{k} spans").cast("long").alias(f"n_{k}") for k in PATTERNS],
+    return (rows
+            .select(F.col("carried")[key].alias(key), *[F.size(f"{k} spans").cast("long").alias(f"n_{k}") for k in PATTERNS],
                     F.sha2(_written(base), 256).alias("base_sha256"), _written(F.concat(base, added)).alias("spans")))
 
 
@@ -153,8 +164,7 @@ def sanitise(documents: DataFrame, text: str = "text") -> DataFrame:
 
     Keeps all rows and columns; a text without findings stays as it is, and a null text stays null.
     """
-    carried = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
-    rows, terms = _searched(documents, text, carried)
+    rows = _searched(documents, text)
     base = F.transform(F.concat(*[_named(kind, i, F.col(f"{kind} spans")) for i, kind in enumerate(PATTERNS)]), lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")).alias("mask")))
     added = F.transform("term spans", lambda s: F.struct(
@@ -171,8 +181,5 @@ def sanitise(documents: DataFrame, text: str = "text") -> DataFrame:
 
     masked = F.aggregate(spans, start, cut, lambda done: F.concat(
         F.array_join(done["parts"], ""), F.substring(body, done["at"] + 1, F.char_length(body))))
-    found = F.size(F.concat(*[F.col(f"{k} spans") for k in PATTERNS])) > 0
-    columns = [F.col("carried")[c].alias(c) for c in documents.columns]
-    changed = rows.filter(found).join(terms, "row", "left").withColumn("masked text", masked)
-    return (rows.filter(~found).select(columns)
-            .unionByName(changed.select([F.col("masked text").alias(c) if c == text else x for c, x in zip(documents.columns, columns)])))
+    return rows.select([F.when(F.size(spans) > 0, masked).otherwise(body).alias(c) if c == text else F.col("carried")[c].alias(c)
+                        for c in documents.columns])
