@@ -17,7 +17,7 @@ from tripflow.llm.repetition import repetition_rules
 from tripflow.llm.tables import saved
 from tripflow.sources.tables import read_named
 
-#: Identifiers of removed copies sent to every task; more go through a shuffle join.
+#: Row numbers of removed copies sent to every task; more go through a shuffle join.
 BROADCAST_ROWS = 1_000_000
 
 
@@ -35,20 +35,17 @@ def drop_repetitive(spark: SparkSession, documents: DataFrame, data_dir: str) ->
 def keep_one_copy(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest identifier of every group of near copies.
 
-    Rows with equal identifiers are one document, of which any one row stays.
+    Documents are told apart by their rows, so those without an identifier, or with one that others have too, stay
+    unless their text is a copy.  In a group, identifiers go before none.
     """
-    groups = saved(jaccard_components(documents).select("doc_id", "component_id"), "copies")
-    copies = groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    repeated = groups.groupBy("doc_id").count().filter("count > 1").select("doc_id")
-
-    def without(rows: DataFrame, ids: DataFrame, how: str = "left_anti") -> DataFrame:
-        ids = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
-        return rows.join(ids, rows["doc_id"].eqNullSafe(ids["doc_id"]), how)
-
-    kept = without(documents, copies)
-    if repeated.isEmpty():
-        return kept
-    return without(kept, repeated).unionByName(without(kept, repeated, "left_semi").dropDuplicates(["doc_id"]))
+    numbered = saved(documents.withColumn("own row", F.monotonically_increasing_id()), "numbered")
+    groups = saved(jaccard_components(numbered, key="own row").select("own row", "component_id"), "groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "own row")
+    first = (groups.join(numbered.select("own row", "doc_id"), "own row").groupBy("component_id")
+             .agg(F.min_by("own row", order).alias("own row")).select("own row"))
+    copies = saved(groups.select("own row").join(first, "own row", "left_anti"), "copies")
+    copies = F.broadcast(copies) if copies.count() <= BROADCAST_ROWS else copies
+    return numbered.join(copies, "own row", "left_anti").select(documents.columns)
 
 
 def mask_personal_data(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

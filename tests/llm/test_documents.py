@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from tripflow.llm import bpe, disclosure, jaccard, mixing, repetition, sentences, weak_labels
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -233,6 +234,15 @@ def test_quality_separates_labelled_documents(spark, medium_dir):
     assert right[1] / share[1] > 0.97 and right.get(0, 0) / share[0] < 0.7
 
 
+def test_only_copies_are_dropped(spark):
+    draw = random.Random(11)
+    texts = [" ".join(draw.choices(VOCABULARY, k=80)) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (3, texts[3]), (None, texts[4]), (9, texts[4]), (5, texts[5]), (5, texts[5])]
+    kept = corpus_pipeline.keep_one_copy(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter(
+        [(None, texts[0]), (None, texts[1]), (7, texts[2]), (3, texts[3]), (9, texts[4]), (5, texts[5])])
+
+
 @pytest.mark.parametrize("operator", [
     jaccard.jaccard_components, repetition.repetition_rules, mixing.mix_sources, mixing.mixed_documents, bpe.encode_documents,
     disclosure.find_disclosures, disclosure.sanitise, sentences.remove_repeated_passages, weak_labels.classify_quality])
