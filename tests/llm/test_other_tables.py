@@ -34,6 +34,14 @@ def test_few_vectors_are_all_found(spark):
     assert nearest.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_repeated_texts_are_told_apart(spark):
+    # Made-up mail: two conversations share a message, and a reply's direct parent is missing.
+    rows = [(1, "Lunch?"), (2, "> Lunch?\nYes."), (3, "Cinema?"), (4, "> Cinema?\nYes."), (5, ">> Lunch?\n> Yes.\nWhere?"),
+            (6, ">> Cinema?\n> Yes.\nWhich film?"), (7, ">> Which film?\n> this one is lost\nGood."), (8, "Lunch?"), (9, "> Lunch?\nNo.")]
+    found = {r.message_id: r.parent_id for r in quotations.link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert found == {1: None, 2: 1, 3: None, 4: 3, 5: 2, 6: 4, 7: 6, 8: None, 9: 8}
+
+
 def test_replies_link_to_quoted_messages(spark):
     # Made-up mail.
     rows = [(1, "Shall we meet on Monday?\nAt nine."), (2, "> shall we meet on  Monday?\nYes!"), (3, ">> Shall we meet on Monday?\n> Yes!\n\nFine."),

@@ -1,13 +1,13 @@
 """Conversations rebuilt from the quotations in their messages.
 
-A quoted line begins with one mark for each level of quotation.  The lines that a reply quotes directly are matched, by
-hash, to the message that first wrote them; the message with most matched lines is the one replied to.  All steps are
-DataFrame expressions.
+A quoted line begins with one mark for each level of quotation.  What a reply quotes is matched, by hash, to the latest
+earlier message that wrote it: the whole passage with what that quotes in turn, the passage alone, or single lines.  All
+steps are DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.tables import saved
@@ -25,11 +25,53 @@ def parsed_lines(text: Column) -> Column:
     return F.transform(F.split(F.coalesce(text, F.lit("")), r"\r?\n", -1), line)
 
 
+def _passages(lines: Column) -> Column:
+    """Hashes of what a message writes or quotes at each level, as structs of level, kind and hash.
+
+    Kind 2 is a whole passage with the passage one level deeper, which tells equal texts of two conversations apart;
+    kind 1 is the passage alone, and kind 0 a single line.
+    """
+    def at(level: Column) -> Column:
+        return F.transform(F.filter(lines, lambda x: (x["level"] == level) & x["hash"].isNotNull()), lambda x: x["hash"])
+
+    def key(level: Column, kind: int, value: Column) -> Column:
+        return F.struct(level.alias("level"), F.lit(kind).alias("kind"), value.alias("hash"))
+
+    def whole(level: Column) -> Column:
+        own, deeper = at(level), at(level + 1)
+        return F.array(key(level, 1, F.when(F.size(own) > 0, F.xxhash64(F.lit(1), own))),
+                       key(level, 2, F.when((F.size(own) > 0) & (F.size(deeper) > 0), F.xxhash64(F.lit(2), F.size(own), own, deeper))))
+
+    levels = F.array_distinct(F.transform(lines, lambda x: x["level"]))
+    return F.concat(F.transform(lines, lambda x: key(x["level"], 0, x["hash"])), F.flatten(F.transform(levels, whole)))
+
+
+def _authors(passages: DataFrame) -> DataFrame:
+    """For every passage that a message quotes, the latest earlier message that wrote it.
+
+    Passages are dealt out by ranges of hash and message, so one that everybody writes is spread over many tasks; what
+    earlier ranges know of a passage is added from their ends.
+    """
+    rows = (passages.groupBy("hash", "kind", "id").agg(F.max(F.col("level") == 0).alias("writes"),
+                                                       F.min(F.when(F.col("level") > 0, F.col("level"))).alias("level"))
+            .withColumn("writer", F.when(F.col("writes"), F.col("id"))).drop("writes"))
+    rows = saved(rows.repartitionByRange("hash", "kind", "id").withColumn("range", F.spark_partition_id()), "quoted-passages")
+    edges = rows.groupBy("range").agg(F.array(F.min("hash"), F.max("hash")).alias("ends")).select(F.explode("ends").alias("hash")).distinct()
+    earlier = (rows.join(F.broadcast(edges), "hash", "left_semi").groupBy("hash", "kind", "range").agg(F.max("writer").alias("last"))
+               .select("hash", "kind", "range", F.max("last").over(Window.partitionBy("hash", "kind").orderBy("range").rowsBetween(
+                   Window.unboundedPreceding, -1)).alias("earlier")))
+    inside = Window.partitionBy("range", "hash", "kind").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.withColumn("inside", F.max("writer").over(inside)).filter("level is not null")
+            .join(F.broadcast(earlier), ["hash", "kind", "range"], "left")
+            .select("id", "level", "kind", F.coalesce("inside", "earlier").alias("author")).filter("author is not null"))
+
+
 def link_quotations(messages: DataFrame, key: str = "message_id", text: str = "text") -> DataFrame:
     """Link replies to the messages they quote and take the quotations out.
 
     Keys rise in the order of sending.  Returns one row per input row: the key, ``parent_id`` (the earlier message that
-    wrote most of the lines quoted at the first level; of equal ones the latest), ``conversation_id`` (the first message
+    wrote the passage quoted at the first level, else most of its lines; of equal ones the latest; where none is known,
+    the same for the next level), ``conversation_id`` (the first message
     of the chain), ``depth`` (0 for it) and ``own_text`` without quotations, so that (conversation_id, depth, key) is
     reply order.  A message that quotes nothing known begins a conversation.  A null text gives an empty own text.
     Rows with a null key begin their own, unnamed conversation; rows with equal keys share their links.
@@ -38,11 +80,10 @@ def link_quotations(messages: DataFrame, key: str = "message_id", text: str = "t
     own = F.trim(F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["body"]), "\n"), F.lit(" \t\r\n"))
     rows = saved(messages.select(F.col(key).alias("id"), parsed_lines(F.col(text)).alias("lines"))
                  .withColumn("own_text", own), "message-lines")
-    lines = rows.filter("id is not null").select("id", F.explode("lines").alias("line")).select("id", "line.level", "line.hash").dropna()
-    # Each line has one author, the first to write it, so a line that everybody writes stays one row.
-    authors = lines.filter("level = 0").groupBy("hash").agg(F.min("id").alias("author"))
-    parents = (lines.filter("level = 1").select("id", "hash").distinct().join(authors, "hash").filter("author < id")
-               .groupBy("id", "author").count().groupBy("id").agg(F.max_by("author", F.struct("count", "author")).alias("parent")))
+    passages = (rows.filter("id is not null").select("id", F.explode(_passages(F.col("lines"))).alias("passage"))
+                .select("id", "passage.*").filter("hash is not null"))
+    parents = (_authors(passages).groupBy("id", "level", "kind", "author").count()
+               .groupBy("id").agg(F.max_by("author", F.struct(-F.col("level"), "kind", "count", "author")).alias("parent")))
     nodes = rows.filter("id is not null").select("id").distinct().join(parents, "id", "left")
     chains = saved(nodes.select("id", "parent", F.coalesce("parent", "id").alias("top"), F.col("parent").isNotNull().cast("long").alias("depth")),
                    "reply-chains")
