@@ -34,6 +34,13 @@ def test_few_vectors_are_all_found(spark):
     assert nearest.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_repeated_vectors_leave_room_for_others(spark):
+    rows = [(1, [1.0, 0.0])] + [(2, [1.0, 0.01])] * 8 + [(i, [1.0, i / 100]) for i in range(3, 9)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest.nearest_neighbours(table, table.filter("vec_id = 1")).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [2, 3, 4, 5, 6]
+
+
 def test_repeated_texts_are_told_apart(spark):
     # Made-up mail: two conversations share a message, and a reply's direct parent is missing.
     rows = [(1, "Lunch?"), (2, "> Lunch?\nYes."), (3, "Cinema?"), (4, "> Cinema?\nYes."), (5, ">> Lunch?\n> Yes.\nWhere?"),
