@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.llm import bpe, disclosure, jaccard, languages, mixing, nearest, repetition, sentences, weak_labels
+from tripflow.llm import bpe, disclosure, jaccard, languages, mixing, nearest, repetition, sentences, token_counts, weak_labels
 from tripflow.sources.tables import read_named
 
 
@@ -34,6 +34,11 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe.encode_documents(read_named(spark, data_dir, "documents"), with_ids=False)
 
 
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 4,096 tokens."""
+    return token_counts.count_tokens(read_named(spark, data_dir, "documents"))
+
+
 def disclosures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data and revealing terms in every document."""
     return disclosure.find_disclosures(read_named(spark, data_dir, "documents"))
