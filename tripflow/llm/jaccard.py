@@ -8,8 +8,7 @@ Every pair of texts at or above the threshold is found, without comparing all pa
    token by token.  Where only frequent tokens are left, the prefix is extended and pairs of them are indexed,
    so texts that share one common passage rarely meet.
 3. *Verify.*  Texts with a common index entry are compared on their whole shingle sets: first each with the one
-   text it shares most entries with, its home, then only those that are still in different groups; texts of one
-   home in blocks, others in pairs.
+   text it shares most entries with, its home, then in blocks only those that are still in different groups.
 
 Texts with equal shingle sets are one node throughout, and groups of copies never expand into pairs.
 """
@@ -181,29 +180,48 @@ def _match(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _home_links(state: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between different components of one home, the texts that share most entries with the same text.
+def _links_within(held: DataFrame, asking: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the texts that ask in a home and those it holds, for texts of different components.
 
-    Texts outside the home's largest component are compared with all of the home, block against block, so that
-    no pair becomes a row and no task holds more than two blocks.
+    Both have columns home, node, size and component.  They are compared block against block, so that no pair becomes a
+    row and no task holds more than two blocks.
     """
-    sized = state.groupBy("home", "component").agg(F.sum("size").alias("tokens"))
-    homes = (sized.groupBy("home").agg(F.max_by("component", F.struct("tokens", "component")).alias("largest"),
-                                       F.max("tokens").alias("most"), F.sum("tokens").alias("tokens"),
-                                       F.count("*").alias("groups")).filter("groups > 1")
-             .select("home", "largest", F.ceil(F.col("tokens") / BLOCK_TOKENS).alias("blocks"),
-                     F.ceil((F.col("tokens") - F.col("most")) / BLOCK_TOKENS).alias("asked_blocks")))
-    rows = (state.join(homes, "home").join(sets.select("node", "tokens"), "node")
-            .withColumn("at", F.abs(F.xxhash64("node"))))
+    def blocks(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("home").agg(F.ceil(F.sum("size") / BLOCK_TOKENS).alias(name))
+
+    homes = blocks(held, "blocks").join(blocks(asking, "asked_blocks"), "home")
     columns = ["home", "asked", "block", "asks", "node", "size", "component", "tokens"]
-    others = (rows.withColumn("asked", F.explode(F.expr("sequence(0, asked_blocks - 1)")))
-              .withColumns({"block": F.expr("at % blocks"), "asks": F.lit(False)}))
-    asking = (rows.filter("component <> largest").withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
-              .withColumns({"asked": F.expr("at % asked_blocks"), "asks": F.lit(True)}))
-    return (others.select(columns).union(asking.select(columns)).groupBy("home", "asked", "block")
+
+    def placed(df: DataFrame, asks: bool) -> DataFrame:
+        own, other = ("asked", "block") if asks else ("block", "asked")
+        return (df.join(homes, "home").join(sets.select("node", "tokens"), "node")
+                .withColumn(other, F.explode(F.expr(f"sequence(0, {'blocks' if asks else 'asked_blocks'} - 1)")))
+                .withColumns({own: F.expr(f"abs(xxhash64(node)) % {'asked_blocks' if asks else 'blocks'}"), "asks": F.lit(asks)})
+                .select(columns))
+
+    return (placed(held, False).union(placed(asking, True)).groupBy("home", "asked", "block")
             .applyInArrow(lambda table: _match(table, percent), "a long, b long"))
 
 
+def _home_links(state: DataFrame, index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that are still missing between components.
+
+    A home is the texts that share most entries with the same text.  Those outside its largest component ask in their own
+    home, and every text asks in the homes that have more texts in one of its entries than its own home has.
+    """
+    sized = state.groupBy("home", "component").agg(F.sum("size").alias("tokens"))
+    largest = sized.groupBy("home").agg(F.max_by("component", F.struct("tokens", "component")).alias("largest"))
+    inside = state.join(largest, "home").filter("component <> largest").drop("largest")
+
+    placed = index.select("entry", "node").join(state.select("node", "home"), "node")
+    homes = placed.groupBy("entry", "home").agg(F.struct(F.count("*"), "home").alias("rank"))
+    larger = homes.join(homes.select("entry", F.col("rank").alias("other")), "entry").filter("rank < other")
+    visits = (placed.join(larger.select("entry", "home", F.col("other.home").alias("visited")), ["entry", "home"])
+              .select("node", "visited").distinct())
+    guests = state.drop("home").join(visits, "node").withColumnRenamed("visited", "home").select(state.columns)
+    return _links_within(state, saved(inside.select(state.columns).union(guests), "asking"), sets, percent)
+
+
 def jaccard_components(documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
                        percent: int = 80) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` hundredths of their shingle sets.
@@ -258,19 +276,7 @@ def jaccard_components(documents: DataFrame, key: str = "doc_id", text: str = "t
     state = saved(first.join(index.groupBy("node").agg(F.first("size").alias("size")), "node")
                   .join(nearest.withColumnRenamed("a", "node"), "node", "left")
                   .select("node", "size", "component", F.coalesce("b", "node").alias("home")), "homes")
-    inside = _home_links(state, sets, percent)
-
-    placed = index.join(state.select("node", "component", "home"), "node")
-    largest = (placed.groupBy("entry", "home").count().groupBy("entry")
-               .agg(F.max_by("home", F.struct("count", "home")).alias("largest"), F.count("*").alias("homes"))
-               .filter("homes > 1").select("entry", "largest"))
-    across = placed.join(largest, "entry")
-    a = across.filter("home <> largest").selectExpr("entry", "node as a", "size as a_size", "component as a_group", "home as a_home")
-    b = across.selectExpr("entry", "node as b", "size as b_size", "component as b_group", "home as b_home", "home = largest as most")
-    pairs = (a.join(b, "entry").filter("a_home <> b_home and a_group <> b_group and (most or a < b)")
-             .filter(F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent)
-             .select("a", "b").distinct())
-    final = components(members, links.union(inside).union(_linked(pairs, sets, percent)))
+    final = components(members, links.union(_home_links(state, index, sets, percent)))
 
     named = nodes.join(final, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "id")
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
