@@ -17,8 +17,8 @@ from tripflow.llm.words import Run, mix, runs
 LEAST_SENTENCES, LEAST_WORDS, LONG = 2, 16, 40
 #: Where the last so many words end no sentence, one word in ``CUT_RATE`` does, chosen by its and its predecessor's hash.
 UNBROKEN, CUT_RATE = 12, 4
-#: Hashes of repeated runs sent to every task; more go through a shuffle join.
-BROADCAST_ROWS = 1_000_000
+#: Hashes of repeated runs sent to every task, 8 bytes each; more go through a shuffle join.
+BROADCAST_ROWS = 4_000_000
 
 _STOP = np.zeros(256, bool)
 _STOP[list(b".!?")] = True
@@ -72,6 +72,13 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["span", "id", "whole", "first", "last"])
 
 
+def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for run in runs(batch.column(0)):
+            found, times = np.unique(sentence_runs(run)[-1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times > 1)], ["span", "again"])
+
+
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts, removed, texts = [], [], []
@@ -108,13 +115,14 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     """
     source = documents.select(F.col(key).alias("id"), F.col(text).cast("string").alias("whole text"))
     id_field = T.StructField("id", documents.schema[key].dataType)
-    spans = saved(source.filter("id is not null").mapInArrow(_spans, T.StructType(
-        [T.StructField("span", T.LongType()), id_field, T.StructField("whole", T.LongType()),
-         T.StructField("first", T.IntegerType()), T.StructField("last", T.IntegerType())])), "sentence-runs")
-    # Hashes alone are enough to find the repeated ones; the wider rows are joined only for these.
-    common = saved(spans.groupBy("span").count().filter("count > 1").select("span"), "repeated-hashes")
+    held = source.filter("id is not null")
+    # Most runs occur once.  Bare hashes find the others, and only those are written with their places.
+    common = saved(held.select("whole text").mapInArrow(_hashes, "span long, again boolean").groupBy("span")
+                   .agg(F.count("*").alias("batches"), F.max("again").alias("again")).filter("again or batches > 1").select("span"), "repeated-hashes")
     common = F.broadcast(common) if common.count() <= BROADCAST_ROWS else common
-    spans = saved(spans.join(common, "span", "left_semi"), "repeated-runs")
+    spans = saved(held.mapInArrow(_spans, T.StructType(
+        [T.StructField("span", T.LongType()), id_field, T.StructField("whole", T.LongType()),
+         T.StructField("first", T.IntegerType()), T.StructField("last", T.IntegerType())])).join(common, "span", "left_semi"), "repeated-runs")
     place = F.struct("id", "whole", "first")
     repeated = spans.groupBy("span").agg(F.min(place).alias("origin"))
     covered = (spans.join(repeated, "span").filter(place != F.col("origin")).select("id", "whole", "first", "last").distinct()
