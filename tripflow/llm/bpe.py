@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Pieces of text whose tokens a Python worker remembers before it starts afresh.
-REMEMBERED = 600_000
+from tripflow.llm.memory import Memory
+
+#: Stretches of text that a Python worker remembers the tokens of, and the longest of them.
+REMEMBERED, LONGEST = 120_000, 32
 
 #: How the tokenizer splits text: contractions, runs of letters, single numerals, runs of anything else.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -53,7 +55,8 @@ class Encoder:
         self.strings = {i: s for s, i in (self.ids | added).items()}
         self.added = {content: np.uint32(i).tobytes() for content, i in added.items()}
         self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
-        self.memory = _Memory(self)
+        self.chunks = Memory(self.encode_chunk, REMEMBERED, LONGEST)
+        self.pieces = Memory(lambda piece: np.array(self.merge(piece), "<u4").tobytes(), REMEMBERED // 4, LONGEST)
 
     def merge(self, piece: str) -> list[int]:
         """Token ids of one piece: apply the lowest-ranked merge, leftmost first, until none is left."""
@@ -89,9 +92,14 @@ class Encoder:
         return self.encode_plain(text)
 
     def encode_plain(self, text: str) -> bytes:
-        if len(self.memory) > REMEMBERED:
-            self.memory.clear()
-        return b"".join(map(self.memory.__getitem__, _chunks(text)))
+        return b"".join(map(self.chunks.__getitem__, _chunks(text)))
+
+    def encode_chunk(self, chunk: str) -> bytes:
+        """Token ids of a stretch without white space."""
+        # Lower case goes character by character, so a final sigma stays an ordinary one.
+        folded = unicodedata.normalize("NFC", chunk)
+        folded = folded.lower() if "Σ" not in folded else "".join(c.lower() for c in folded)
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(folded)))
 
     def decode(self, ids: bytes) -> str:
         """The vocabulary's strings for the ids, with blanks between."""
@@ -107,30 +115,6 @@ def _chunks(text: str) -> list[str]:
     return regex.split(r"\s+", text) if _SEPARATORS.search(text) else text.split()
 
 
-class _Memory(dict):
-    """Token ids by stretch of text, computed on first use."""
-
-    def __init__(self, encoder: Encoder):
-        super().__init__()
-        self.encoder = encoder
-        self.pieces: dict[str, bytes] = {}
-
-    def clear(self) -> None:
-        super().clear()
-        self.pieces.clear()
-
-    def __missing__(self, chunk: str) -> bytes:
-        # Lower case goes character by character, so a final sigma stays an ordinary one.
-        folded = unicodedata.normalize("NFC", chunk)
-        folded = folded.lower() if "Σ" not in folded else "".join(c.lower() for c in folded)
-        found = PIECES.findall(folded)
-        for piece in found:
-            if piece not in self.pieces:
-                self.pieces[piece] = np.array(self.encoder.merge(piece), "<u4").tobytes()
-        self[chunk] = out = self.pieces[found[0]] if len(found) == 1 else b"".join(map(self.pieces.__getitem__, found))
-        return out
-
-
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> Encoder:
     return Encoder(path)
