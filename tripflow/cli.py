@@ -81,6 +81,11 @@ JOBS = {
     "trip_messages_to_lake": messages.trip_messages_to_lake,
     "zone_day_activity_stream": messages.zone_day_activity_stream,
     "score_trip_messages_stream": messages.score_trip_messages_stream,
+    "sync_trip_lake": lake.sync_trip_lake,
+    "land_topics": messages.land_topics,
+    "fleet_peak_by_day": training.fleet_peak_by_day,
+    "route_durations": training.route_durations,
+    "forecast_zone_pickups": zones.forecast_zone_pickups,
     "trips_at_clock": events.trips_at_clock,
     "rebase_trips": events.rebase_trips,
     "trip_events": events.trip_events,

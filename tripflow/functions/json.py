@@ -41,7 +41,7 @@ def parse_document(text: Column) -> Column:
     """
     in_array = as_array(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
     in_object = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
-    return F.when((F.size(in_array) == 1) & in_object.isNotNull(), F.try_parse_json(text))
+    return F.when((F.size(in_array) == 1) & in_object.isNotNull(), F.get(in_array, F.lit(0)))
 
 
 def path(name: str) -> str:

@@ -27,13 +27,13 @@ def _as_date(df: DataFrame, name: str) -> Column:
     return c
 
 
-def trip_endpoints(trips: DataFrame) -> DataFrame:
-    """Two rows per trip: ``(pickup date, PULocationID, 'num_pickup')`` and the drop-off's."""
+def trip_endpoints(trips: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Two rows per trip: ``(pickup date, PULocationID, 'num_pickup')`` and the drop-off's, after the ``keep`` columns."""
     pu = F.struct(_as_date(trips, "pickup_datetime").alias("date"),
                   F.col("PULocationID").alias("area_id"), F.lit(PICKUP).alias("type"))
     do = F.struct(_as_date(trips, "dropoff_datetime").alias("date"),
                   F.col("DOLocationID").alias("area_id"), F.lit(DROPOFF).alias("type"))
-    return trips.select(F.inline(F.array(pu, do)))
+    return trips.select(*keep, F.inline(F.array(pu, do)))
 
 
 def endpoint_counts(endpoints: DataFrame) -> DataFrame:
@@ -41,10 +41,10 @@ def endpoint_counts(endpoints: DataFrame) -> DataFrame:
     return endpoints.groupBy("date", "area_id", "type").agg(F.count(F.lit(1)).alias("count"))
 
 
-def pivot_counts(endpoints: DataFrame, weight: Column | None = None) -> DataFrame:
-    """``date, area_id, num_dropoff, num_pickup`` from endpoint rows (optionally weighted)."""
+def pivot_counts(endpoints: DataFrame, weight: Column | None = None, keys: tuple[str, ...] = ("date", "area_id")) -> DataFrame:
+    """``keys, num_dropoff, num_pickup`` from endpoint rows (optionally weighted)."""
     w = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
-    return endpoints.groupBy("date", "area_id").agg(
+    return endpoints.groupBy(*keys).agg(
         F.sum(F.when(F.col("type") == DROPOFF, w)).alias(DROPOFF),
         F.sum(F.when(F.col("type") == PICKUP, w)).alias(PICKUP),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import schemas
-from tripflow.operators import audit, lake, normalize
+from tripflow.operators import audit, lake, lake_sync, normalize
 from tripflow.operators import features as feat
 from tripflow.session import work_dir
 from tripflow.sources import raw_trips
@@ -109,7 +109,7 @@ def lake_load_audit(spark: SparkSession, data_dir: str, exact: bool = True) -> D
 def lake_month_summary(spark: SparkSession, data_dir: str, lake_path: str | None = None) -> DataFrame:
     """Per export month of the lake: trips, fares and tips, mean distance and null pickup share."""
     if lake_path:
-        rows = read_lake(spark, lake_path)
+        rows = read_lake(spark, lake_path).filter(F.col(LAKE_PARTITION).rlike("^[0-9]{4}-[0-9]{2}$"))  # not what streams added
     else:
         rows = lake.with_file_month(lake_rows(spark, data_dir, keep=("source_file",)))
     return lake.month_summary(rows)
@@ -142,6 +142,14 @@ def reload_trip_month(spark: SparkSession, data_dir: str, month: str = "2018-06"
     return spark.read.schema(rows.schema).parquet(path).where(F.col(LAKE_PARTITION) == month)
 
 
+def sync_trip_lake(spark: SparkSession, data_dir: str, lake_path: str | None = None, areas_path: str | None = None) -> DataFrame:
+    """Load added and changed exports into the lake, take out withdrawn ones, and correct ``daily_areas``.
+
+    Other months are not rewritten.  Returns what was done with each export; the next run completes one that stopped.
+    """
+    return lake_sync.sync_lake(spark, *_raw(spark, data_dir), lake_path or work_dir(spark, "lake"), areas_path or work_dir(spark, "daily_areas"))
+
+
 def first_trip_rows(spark: SparkSession, data_dir: str, source_file: str = "yellow_2018-01.csv",
                     n: int = 1_000_000) -> DataFrame:
     """The first ``n`` rows of one layout C export file, ordered by all its columns as text."""

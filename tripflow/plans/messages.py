@@ -6,6 +6,8 @@ Jobs read the topic dumps in ``data_dir``, or the ``source`` they are given: the
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,10 +80,17 @@ def rolling_sum(spark: SparkSession, data_dir: str, n: int = 3, block_size: int
 
 def rolling_sum_stream(spark: SparkSession, data_dir: str, n: int = 3, out: str | None = None,
                        checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-                       source: dict | None = None) -> DataFrame:
-    """Streamed rolling sums with checkpointed per-partition state; returns every emitted row."""
+                       source: dict | None = None, rows_per_file: int = topics.REPLAY_ROWS) -> DataFrame:
+    """Streamed rolling sums with checkpointed per-partition state; returns every emitted row.
+
+    The stored topic is replayed in offset order from a sorted copy beside the checkpoint, ``rows_per_file`` to a file.
+    """
     out, checkpoint = _outputs(spark, "rolling_sum", out, checkpoint)
-    stream = _topic_stream(spark, data_dir, "number_messages", max_files_per_trigger, source)
+    if source:
+        stream = topics.read_topic(spark, streaming=True, **source)
+    else:
+        stored = _topic(spark, data_dir, "number_messages").select("partition", "offset", "value")
+        stream = topics.replay_topic(stored, f"{checkpoint.rstrip('/')}_replay", max_files_per_trigger, rows_per_file)
     _await(SJ.start_rolling_sum(stream, out, checkpoint, n, available_now=True))
     return spark.read.schema("partition int, offset bigint, number bigint, rolling_sum bigint").parquet(out)
 
@@ -91,6 +100,27 @@ def dedupe_messages(spark: SparkSession, data_dir: str, source: dict | None = No
     return MSG.dedupe_messages(_all_topics(spark, data_dir, source))
 
 
+def land_topics(spark: SparkSession, data_dir: str, out: str | None = None, checkpoint: str | None = None,
+                topics_to_land: list[str] | None = None, source: dict | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Land every record of the subscribed topics once in a table by ``day``, from the oldest record on.
+
+    ``source`` holds a stream source's ``format`` and options; by default the three stored topics are read as one stream.
+    ``topics_to_land`` names the topics, by default all.  With the same ``out`` and ``checkpoint``, the next run goes on
+    where the last one stopped.  Returns the landed table.
+    """
+    out, checkpoint = _outputs(spark, "landed_topics", out, checkpoint)
+    if source:
+        first = {"startingOffsets": "earliest"} if source.get("format") == "kafka" else {}
+        named = {"subscribe": ",".join(topics_to_land)} if first and topics_to_land else {}
+        stream = topics.read_topic(spark, streaming=True, **{**first, **named, **source})
+    else:
+        stream = reduce(DataFrame.unionByName, [_topic_stream(spark, data_dir, t, max_files_per_trigger) for t in TOPIC_TABLES])
+    if topics_to_land:
+        stream = stream.filter(F.col("topic").isin(topics_to_land))
+    _await(SJ.start_landing(stream, out, checkpoint, available_now=True))
+    return spark.read.schema(stream.schema.add("day", "date")).parquet(out)
+
+
 def committed_offsets(spark: SparkSession, data_dir: str, source: dict | None = None) -> DataFrame:
     """Per topic partition: distinct records, offset range, resume offset and time range."""
     return MSG.committed_offsets(_all_topics(spark, data_dir, source))

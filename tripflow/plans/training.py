@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import schemas
+from tripflow.operators import demand
 from tripflow.operators import features as feat
 from tripflow.operators import model as M
 from tripflow.operators import runs as R
@@ -57,6 +58,16 @@ def training_table(spark: SparkSession, data_dir: str, lake_path: str | None = N
     return feat.training_rows(_zoned(spark, data_dir))
 
 
+def fleet_peak_by_day(spark: SparkSession, data_dir: str, low: int = 60, high: int = 3600) -> DataFrame:
+    """Each day's largest number of trips under way at once, of trips that truly took ``low`` to ``high`` seconds."""
+    return demand.fleet_peaks(trip_durations(spark, data_dir).filter((F.col("elapsed_seconds") > low) & (F.col("elapsed_seconds") < high)))
+
+
+def route_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of the durations between each two zones, by hour of day and over all hours."""
+    return demand.route_durations(training_table(spark, data_dir))
+
+
 def bootstrap_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """A seeded with-replacement sample of the training rows (Poisson copies)."""
     return sampling.bootstrap_sample(training_table(spark, data_dir), fraction, seed)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators import zones
+from tripflow.operators import demand, zones
 from tripflow.plans.lake import lake_rows, read_lake
 from tripflow.session import work_dir
 from tripflow.sources.tables import write_table
@@ -60,3 +62,9 @@ def daily_areas_upsert(spark: SparkSession, data_dir: str, month: str, table_pat
     """
     trips = read_lake(spark, lake_path) if lake_path else lake_rows(spark, data_dir, keep=("source_file",))
     return daily_table.upsert_month(spark, trips, month, table_path)
+
+
+def forecast_zone_pickups(spark: SparkSession, data_dir: str, first_day: str = "2018-12-01", lake_path: str | None = None) -> DataFrame:
+    """Pickups to expect in each zone on each of the four weeks' days from ``first_day``, with the actual ones."""
+    trips = read_lake(spark, lake_path) if lake_path else lake_rows(spark, data_dir)
+    return demand.forecast_pickups(zones.daily_areas(trips), dt.date.fromisoformat(first_day))

@@ -57,6 +57,24 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def move_in_order(spark: SparkSession, staged: str, folder: str) -> None:
+    """Move the Parquet files of ``staged`` to ``folder`` one by one, by name, with later times of change than all before.
+
+    A file stream over ``folder`` takes them in this order.  It is an error if the file system does not keep the times.
+    """
+    fs, target = _fs_path(spark, folder)
+    source = _fs_path(spark, staged)[1]
+    fs.mkdirs(target)
+    files = sorted((f for f in fs.listStatus(source) if f.getPath().getName().endswith(".parquet")), key=lambda f: f.getPath().getName())
+    time = max([f.getModificationTime() for f in (*fs.listStatus(target), *files)], default=0)
+    for file in files:
+        time += 1
+        fs.setTimes(file.getPath(), time, -1)
+        moved = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target, file.getPath().getName())
+        if not fs.rename(file.getPath(), moved) or fs.getFileStatus(moved).getModificationTime() != time:
+            raise OSError(f"{folder} does not keep times of change; stream the records from a broker or another file system")
+
+
 # Files per micro-batch when a table is streamed from files.  Bounding the
 # batch bounds what each stateful group (one topic partition) holds at once.
 DEFAULT_FILES_PER_TRIGGER = 64

@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow import schemas
+from tripflow.session import work_dir
+from tripflow.sources.tables import exists, move_in_order
+
+#: Records in one file of a replayed topic.
+REPLAY_ROWS = 250_000
 
 
 def read_topic(spark: SparkSession, location: str | None = None, format: str = "parquet",
@@ -31,6 +36,24 @@ def read_topic(spark: SparkSession, location: str | None = None, format: str = "
     return df.select(*[F.col(f.name) for f in schemas.TOPIC_SCHEMA.fields])
 
 
+def replay_topic(messages: DataFrame, folder: str, files_per_batch: int | None = None, rows_per_file: int = REPLAY_ROWS) -> DataFrame:
+    """Stream stored records in offset order, as a broker delivers them, however their rows and files are arranged.
+
+    New records are sorted into files by ranges of offsets and added to ``folder``, which the stream reads in that order.
+    Records at or below a partition's last offset in the folder are redeliveries and are left out.  A stream that is
+    started again needs the same folder.
+    """
+    spark = messages.sparkSession
+    if exists(spark, folder):
+        last = spark.read.schema(messages.schema).parquet(folder).groupBy("partition").agg(F.max("offset").alias("last"))
+        messages = messages.join(last, "partition", "left").filter("last is null or offset > last").select(messages.columns)
+    staged = work_dir(spark, "replay")
+    files = max(1, -(-messages.count() // rows_per_file))
+    messages.repartitionByRange(files, "offset").sortWithinPartitions("offset").write.parquet(staged)
+    move_in_order(spark, staged, folder)
+    return spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", files_per_batch or 4).parquet(folder)
+
+
 def encode_text(df: DataFrame, column: str, topic: str, key: str | None = None) -> DataFrame:
     """Messages whose value is a text column encoded as UTF-8."""
     k = F.encode(F.col(key), "UTF-8") if key else F.lit(None).cast("binary")

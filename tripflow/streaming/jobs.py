@@ -28,6 +28,7 @@ from tripflow.operators import model as M
 from tripflow.operators import zones
 from tripflow.sources import topics
 from tripflow.streaming import runner
+from tripflow.streaming.deliveries import first_deliveries
 from tripflow.streaming.rolling import rolling_sum_stream
 
 
@@ -40,11 +41,17 @@ def _start(stream: DataFrame, checkpoint: str, path: str | None, available_now:
 def decoded_trip_stream(messages: DataFrame, keep_document: bool = False) -> DataFrame:
     """Trip-topic records once each, decoded into event fields.
 
-    The state holds every offset seen, spread over all tasks, so records may arrive in any order.  It grows with the
-    topic; a RocksDB state store keeps it on disk.
+    Records may arrive in any order; the state grows by a bit for each.
     """
     needed = messages.select("topic", "partition", "offset", "timestamp", "value")
-    return MSG.decoded_trips(MSG.classify_trip_messages(needed.dropDuplicates(["topic", "partition", "offset"]), keep_document=keep_document))
+    return MSG.decoded_trips(MSG.classify_trip_messages(first_deliveries(needed), keep_document=keep_document))
+
+
+def start_landing(messages: DataFrame, path: str, checkpoint: str, available_now: bool = False,
+                  processing_time: str | None = None) -> StreamingQuery:
+    """Append every record once, unchanged, to a table partitioned by ``day``, the UTC date of its timestamp."""
+    landed = first_deliveries(messages).withColumn("day", clock.utc_date("timestamp"))
+    return _start(landed, checkpoint, path, available_now, processing_time, partition_by=["day"])
 
 
 def start_message_log(messages: DataFrame, path: str, checkpoint: str, available_now: bool = False,
