@@ -51,7 +51,7 @@ def test_added_changed_and_withdrawn_exports(spark, exports, scratch):
     assert_in_line(spark, (legacy, positional, more), *paths)
 
 
-@pytest.mark.parametrize("writes", [1, 2, 3, 4])
+@pytest.mark.parametrize("writes", [0, 1, 2])
 def test_next_run_completes_a_stopped_one(spark, exports, scratch, monkeypatch, writes):
     legacy, positional, zoned = exports
     zoned = zoned.filter("source_file like 'yellow_2017%'")

@@ -4,7 +4,7 @@ A run reads every export once to take its fingerprint, and rewrites only the mon
 tables belong together:
 
 * the lake, partitioned by export month;
-* ``<lake>_files``, the fingerprint of the export that each month was loaded from;
+* ``<lake>_files``, a log of the exports that each month was loaded from, whose last entry counts;
 * ``<areas>_by_export``, the zone counts that each export month adds;
 * ``daily_areas``, their sum, partitioned by the month of the date.
 
@@ -27,7 +27,10 @@ LAKE_PARTITION, DATE_PARTITION = "file_month", "date_month"
 #: Partition of rows without a date.
 NO_DATE = "none"
 
-FILES = "rows bigint, fingerprint string, touched array<string>, file_month string"
+#: Fingerprint of an export that is not there; one that is being loaded has none.
+ABSENT = "absent"
+
+FILES = "file_month string, entry int, fingerprint string, touched array<string>"
 COUNTS = "date date, area_id int, num_dropoff bigint, num_pickup bigint"
 REPORT = "source_file string, action string, rows_before bigint, rows_after bigint"
 
@@ -58,7 +61,17 @@ def _replace(df: DataFrame, path: str, column: str, partitions: list[str]) -> No
     write_table(rows.hint("rebalance", F.col(column)), path, mode="overwrite", partition_by=[column],
                 partitionOverwriteMode="dynamic", maxRecordsPerFile=5_000_000)
     for name in sorted(set(partitions) - held):
-        write_table(rows.limit(0).drop(column), f"{path}/{column}={name}", mode="overwrite")
+        if exists(df.sparkSession, f"{path}/{column}={name}"):
+            write_table(rows.limit(0).drop(column), f"{path}/{column}={name}", mode="overwrite")
+
+
+def _last_entries(spark: SparkSession, path: str) -> dict:
+    log = _read(spark, path, FILES).groupBy(LAKE_PARTITION)
+    return {r[LAKE_PARTITION]: r for r in log.agg(F.max("entry").alias("entry"), *[F.max_by(c, "entry").alias(c) for c in ("fingerprint", "touched")]).collect()}
+
+
+def _log(spark: SparkSession, path: str, entries: list[tuple]) -> None:
+    spark.createDataFrame(entries, FILES).coalesce(1).write.mode("append").parquet(path)
 
 
 def daily_areas(spark: SparkSession, areas_path: str) -> DataFrame:
@@ -78,18 +91,15 @@ def sync_lake(spark: SparkSession, legacy: DataFrame, positional: DataFrame, zon
     files_path, added_path = f"{lake_path.rstrip('/')}_files", f"{areas_path.rstrip('/')}_by_export"
 
     now = {r[LAKE_PARTITION]: r for r in fingerprints(normalize.union_layouts(*raw, keep=("source_file",))).collect()}
-    known = {r[LAKE_PARTITION]: r for r in _read(spark, files_path, FILES).collect()}
+    known = _last_entries(spark, files_path)
     stored = _read(spark, lake_path, f"{LAKE_PARTITION} string").filter(F.col(LAKE_PARTITION).rlike("^[0-9]{4}-[0-9]{2}$"))
     before = {r[0]: r[1] for r in stored.groupBy(LAKE_PARTITION).count().collect()}
 
-    def current(month: str) -> bool:
-        old, new = known.get(month), now.get(month)
-        return (old["fingerprint"] if old else "absent") == (new["fingerprint"] if new else "absent")
-
     months = sorted({*now, *known, *before})
-    pending = [m for m in months if not current(m) or (m not in known and m in before)]
+    there = {m: now[m]["fingerprint"] if m in now else ABSENT for m in months}
+    pending = [m for m in months if m not in known or known[m]["fingerprint"] != there[m]]
     if pending:
-        _load(spark, raw, pending, known, now, lake_path, areas_path, files_path, added_path)
+        _load(spark, raw, pending, known, there, lake_path, areas_path, files_path, added_path)
 
     def row(month: str) -> tuple:
         old, new = before.get(month, 0), now[month]["rows"] if month in now else 0
@@ -99,7 +109,7 @@ def sync_lake(spark: SparkSession, legacy: DataFrame, positional: DataFrame, zon
     return spark.createDataFrame([row(m) for m in months if m in now or before.get(m)], REPORT)
 
 
-def _load(spark: SparkSession, raw: list[DataFrame], pending: list[str], known: dict, now: dict, lake_path: str, areas_path: str,
+def _load(spark: SparkSession, raw: list[DataFrame], pending: list[str], known: dict, there: dict, lake_path: str, areas_path: str,
           files_path: str, added_path: str) -> None:
     def touched_dates() -> dict[str, list[str]]:
         added = _read(spark, added_path, f"{DATE_PARTITION} string, {LAKE_PARTITION} string").filter(F.col(LAKE_PARTITION).isin(pending))
@@ -107,7 +117,8 @@ def _load(spark: SparkSession, raw: list[DataFrame], pending: list[str], known:
 
     old = touched_dates()
     marks = {m: sorted({*old.get(m, []), *((known[m]["touched"] or []) if m in known else [])}) for m in pending}
-    _replace(spark.createDataFrame([(None, None, marks[m], m) for m in pending], FILES), files_path, LAKE_PARTITION, pending)
+    entry = max((r["entry"] for r in known.values()), default=0) + 1
+    _log(spark, files_path, [(m, entry, None, marks[m]) for m in pending])
 
     names = [raw_trips.file_name(m) for m in pending]
     rows = lake.with_file_month(lake.lake_frame(*[df.filter(F.col("source_file").isin(names)) for df in raw], keep=("source_file",)))
@@ -123,6 +134,4 @@ def _load(spark: SparkSession, raw: list[DataFrame], pending: list[str], known:
     _replace(added.groupBy("date", "area_id", DATE_PARTITION).agg(F.sum("num_dropoff").alias("num_dropoff"), F.sum("num_pickup").alias("num_pickup"))
              .select("date", "area_id", "num_dropoff", "num_pickup", DATE_PARTITION), areas_path, DATE_PARTITION, dates)
 
-    # Withdrawn months keep no fingerprint.
-    done = [(now[m]["rows"], now[m]["fingerprint"], None, m) for m in pending if m in now]
-    _replace(spark.createDataFrame(done, FILES), files_path, LAKE_PARTITION, pending)
+    _log(spark, files_path, [(m, entry + 1, there[m], None) for m in pending])
