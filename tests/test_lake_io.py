@@ -178,3 +178,23 @@ def test_upsert_from_a_written_lake_reads_one_partition(spark, small_dir, scratc
         sorted(map(tuple, daily_table.result(spark, scratch + "/b").collect()), key=repr)
     plan = daily_table._month_counts(lake_rows, [months[-1]])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(file_month" in plan
+
+
+def test_csv_cells_survive_and_bad_exports_stop_the_load(spark, scratch):
+    import csv
+
+    # Made-up cells with everything that a CSV file has to quote.
+    odd = ['a "b", c', "line\nbreak", "back\\slash\\", " blanks ", "é", '"', ""]
+    folder = local(scratch) + "/odd"
+    os.makedirs(folder)
+    for layout, month in (("B", "2015-02"), ("C", "2017-02")):
+        names = raw_trips.raw_columns(layout)
+        with open(f"{folder}/yellow_{month}.csv", "w", encoding="utf-8", newline="") as f:
+            csv.writer(f, lineterminator="\n").writerows([names, *[[cell, *["1"] * (len(names) - 1)] for cell in odd]])
+    rows = lake_jobs.load_csv_exports(spark, folder, scratch + "/odd_lake").collect()
+    assert sorted(r.vendor_id or "" for r in rows) == sorted(odd * 2) and sum(r.vendor_id is None for r in rows) == 2
+    assert all(r.total_amount == 1.0 for r in rows)
+    write_csv(folder, "yellow_2015-03.csv", schemas.POSITIONAL_COLUMNS[1:], [])
+    with pytest.raises(ValueError, match="18 columns"):
+        lake_jobs.load_csv_exports(spark, folder, scratch + "/never")
+    assert not os.path.exists(local(scratch) + "/never")

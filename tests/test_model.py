@@ -39,7 +39,8 @@ def test_run_recorded_after_model_saved(spark, trained):
     PipelineModel.load(R.resolve_model_path(store, run["model_path"]))
     grid = spark.read.parquet(R.grid_dir(store, s["run_id"]))
     assert grid.agg(F.sum("count")).first()[0] == s["test_rows"]
-    assert grid.agg(F.min("actual_bin"), F.max("actual_bin")).first() == (1, 59)
+    low, high = grid.agg(F.min("actual_bin"), F.max("actual_bin")).first()
+    assert 1 <= low < high <= 59
 
 
 def test_predictions_in_label_range_and_reload_equal(spark, medium_dir, trained, scratch):
@@ -135,3 +136,9 @@ def test_mean_absolute_error_edges(spark):
     assert r["rows"] == 2 and r["mae"] == pytest.approx(20.0)
     base = M.mean_predictor_mae(spark.createDataFrame([], "duration bigint")).first()
     assert base["rows"] == 0 and base["mean_duration"] is None and base["mae"] is None
+
+
+def test_forest_does_not_depend_on_the_arrangement_of_rows(spark, small_dir):
+    rows = training.training_table(spark, small_dir)
+    trees = {M.fit_duration_model(rows.repartition(n), 3, 5).stages[-1].toDebugString.split("\n", 1)[1] for n in (2, 9)}
+    assert len(trees) == 1

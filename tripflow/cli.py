@@ -86,6 +86,7 @@ JOBS = {
     "fleet_peak_by_day": training.fleet_peak_by_day,
     "route_durations": training.route_durations,
     "forecast_zone_pickups": zones.forecast_zone_pickups,
+    "load_csv_exports": lake.load_csv_exports,
     "trips_at_clock": events.trips_at_clock,
     "rebase_trips": events.rebase_trips,
     "trip_events": events.trip_events,

@@ -88,6 +88,14 @@ def load_trip_lake(spark: SparkSession, data_dir: str, lake_path: str | None = N
     return _write_lake(spark, data_dir, lake_path, mode, timed=False, csv_folder=csv_folder).select(*schemas.LAKE_COLUMNS)
 
 
+def load_csv_exports(spark: SparkSession, csv_folder: str, lake_path: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """Load the monthly CSV exports in a folder into the typed trips lake and return its rows.
+
+    All headers are checked first: an export with missing columns stops the load before anything is written.
+    """
+    return load_trip_lake(spark, csv_folder, lake_path, mode, csv_folder=csv_folder)
+
+
 def lake_with_times(spark: SparkSession, data_dir: str, lake_path: str | None = None,
                     mode: str = "errorifexists", csv_folder: str | None = None) -> DataFrame:
     """The lake with pickup and drop-off kept as UTC timestamps, so it can feed training."""

@@ -86,33 +86,44 @@ def _file_paths(spark: SparkSession, paths: str | list[str], **options) -> list[
     return sorted(r["path"] for r in spark.read.format("binaryFile").options(**options).load(paths).select("path").collect())
 
 
+#: Cells with commas, quotes or line breaks are quoted and inner quotes doubled; a backslash is an ordinary character.
+CSV_CELLS = {"header": True, "quote": '"', "escape": '"', "multiLine": True}
+
+
+def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The column names in a CSV file's first line, in lower case."""
+    line = spark.read.options(**{**CSV_CELLS, "header": False}).csv(path).first()
+    return tuple((c or "").strip().lower() for c in line) if line else ()
+
+
 def _text_csv(spark: SparkSession, paths: str | list[str], columns: list[str]) -> DataFrame:
-    """CSV files below their header line, columns named by position."""
-    return spark.read.schema(schemas.text_schema(columns)).option("header", True).option("enforceSchema", True).csv(paths)
+    """CSV files below their header line, columns named by position; an empty cell is null."""
+    rows = spark.read.schema(schemas.text_schema(columns)).options(**CSV_CELLS, enforceSchema=True).csv(paths)
+    return rows.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns], F.col("_metadata.file_name").alias("source_file"))
 
 
 def read_raw_csv(spark: SparkSession, paths: str | list[str], layout: str) -> DataFrame:
     """Read header CSV exports of one layout with every column as text.
 
-    Layout B binds by position, since its header names vary.  The other layouts bind by header name, whatever its case
-    and the order of the columns; files with equal headers share a scan.  A file that lacks a column is an error, further
-    columns are ignored.  The export's file name becomes ``source_file``.
+    Layout B binds by position, since its header names vary, and must have exactly its number of columns.  The other
+    layouts bind by header name, whatever its case and the order of the columns; files with equal headers share a scan.
+    A file that lacks a column is an error, further columns are ignored.  The export's file name becomes
+    ``source_file``.  As cells may hold line breaks, a file is read by one task.
     """
     names = raw_columns(layout)
-    source_file = F.col("_metadata.file_name").alias("source_file")
-    if layout == "B":
-        return _text_csv(spark, paths, names).select(*names, source_file)
     by_header: dict[tuple[str, ...], list[str]] = {}
     for path in _file_paths(spark, paths):
-        header = tuple(c.strip().lower() for c in spark.read.option("header", True).csv(path).columns)
-        by_header.setdefault(header, []).append(path)
+        header = _header(spark, path)
+        if layout == "B" and len(header) != len(names):
+            raise ValueError(f"{path} has {len(header)} columns instead of {len(names)}")
+        by_header.setdefault(tuple(n.lower() for n in names) if layout == "B" else header, []).append(path)
     scans = []
     for header, files in by_header.items():
         missing = [n for n in names if n.lower() not in header]
         if missing:
             raise ValueError(f"{files[0]} lacks the columns {', '.join(missing)}")
         rows = _text_csv(spark, files, [f"column{i}" for i in range(len(header))])
-        scans.append(rows.select(*[F.col(f"column{header.index(n.lower())}").alias(n) for n in names], source_file))
+        scans.append(rows.select(*[F.col(f"column{header.index(n.lower())}").alias(n) for n in names], "source_file"))
     return reduce(DataFrame.unionAll, scans)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tripflow.functions import casts
+from tripflow.sources.raw_trips import CSV_CELLS
 
 TIME_COLUMNS = ("pickup_datetime", "dropoff_datetime")
 
@@ -24,7 +25,7 @@ def read_typed_csv(spark: SparkSession, path: str | list[str], schema: T.StructT
     are read as text and parsed here, so a bad cell is null instead of
     failing the read.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    reader = spark.read.options(**CSV_CELLS).option("mode", "PERMISSIVE")
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
