@@ -87,6 +87,10 @@ JOBS = {
     "route_durations": training.route_durations,
     "forecast_zone_pickups": zones.forecast_zone_pickups,
     "load_csv_exports": lake.load_csv_exports,
+    "publish_lake_tables": lake.publish_lake_tables,
+    "train_from_csv": training.train_from_csv,
+    "promote_best_model": training.promote_best_model,
+    "model_decay_by_month": training.model_decay_by_month,
     "trips_at_clock": events.trips_at_clock,
     "rebase_trips": events.rebase_trips,
     "trip_events": events.trip_events,
@@ -97,7 +101,7 @@ JOBS = {
 }
 
 NEEDS_MODEL = {"predict_duration", "score_requests", "score_trip_messages_stream"}
-NEEDS_STORE = {"predict_with_latest", "serve_duration_requests"}
+NEEDS_STORE = {"predict_with_latest", "promote_best_model", "serve_duration_requests"}
 
 
 def _value(text: str):

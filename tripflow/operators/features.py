@@ -44,14 +44,14 @@ def plausible_trips(trips: DataFrame, low: int = 60, high: int = 3600) -> DataFr
     return trips.where((F.col("duration") > low) & (F.col("duration") < high))
 
 
-def training_rows(zoned_raw: DataFrame, low: int = 60, high: int = 3600) -> DataFrame:
-    """The training table from layout C raw rows.
+def training_rows(zoned_raw: DataFrame, low: int = 60, high: int = 3600, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The training table from layout C raw rows, with further raw columns to ``keep``.
 
     Six features in fixed order and the ``duration`` label, over plausible
     trips with no null feature.  ``trip_distance`` is read from the raw text
     as a 64-bit number, not through the lake's 32-bit float.
     """
-    norm = normalize.normalize_zoned(zoned_raw)
+    norm = normalize.normalize_zoned(zoned_raw, keep=keep)
     pickup = casts.text_to_utc_timestamp(F.col("pickup_datetime"))
     dropoff = casts.text_to_utc_timestamp(F.col("dropoff_datetime"))
     rows = norm.select(
@@ -61,7 +61,7 @@ def training_rows(zoned_raw: DataFrame, low: int = 60, high: int = 3600) -> Data
         clock.utc_hour(pickup).alias("pickup_hour"),
         clock.utc_minute(pickup).alias("pickup_minute"),
         clock.utc_second(pickup).alias("pickup_second"),
-        clock.wrapped_duration(pickup, dropoff).cast("bigint").alias("duration"),
+        clock.wrapped_duration(pickup, dropoff).cast("bigint").alias("duration"), *keep,
     )
     return features_complete(plausible_trips(rows, low, high))
 

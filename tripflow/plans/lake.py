@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import schemas
-from tripflow.operators import audit, lake, lake_sync, normalize
+from tripflow.operators import audit, lake, lake_sync, normalize, zones
 from tripflow.operators import features as feat
 from tripflow.session import work_dir
 from tripflow.sources import raw_trips
@@ -158,6 +158,34 @@ def sync_trip_lake(spark: SparkSession, data_dir: str, lake_path: str | None = N
     return lake_sync.sync_lake(spark, *_raw(spark, data_dir), lake_path or work_dir(spark, "lake"), areas_path or work_dir(spark, "daily_areas"))
 
 
+def publish_lake_tables(spark: SparkSession, data_dir: str, database: str | None = None, format: str = "parquet",
+                        mode: str | None = None) -> DataFrame:
+    """Save the lake and its zone counts as catalog tables ``trips`` and ``daily_areas`` of ``database``.
+
+    Without a ``database``, a new one is made.  Without a save ``mode``, it is an error if either table exists, and neither
+    is changed.  Zones are counted from the saved trips, so after appending trips they are counted anew.  Returns the
+    number of rows, the first and last date and the pickups of both tables.
+    """
+    if database is None:
+        folder = work_dir(spark, "published")
+        database = folder.rsplit("/", 1)[-1].replace("-", "_")
+        spark.sql(f"CREATE DATABASE `{database}` LOCATION '{folder}'")
+    trips, areas = (f"`{database}`.`{name}`" for name in ("trips", "daily_areas"))
+    taken = [name for name in (trips, areas) if spark.catalog.tableExists(name)]
+    if taken and mode is None:
+        raise ValueError(f"{' and '.join(taken)} already there; give a save mode to change them")
+    lake_rows(spark, data_dir).write.format(format).mode(mode or "errorifexists").saveAsTable(trips)
+    counted = zones.daily_areas(spark.table(trips))
+    counted.write.format(format).mode("overwrite" if mode == "append" else mode or "errorifexists").saveAsTable(areas)
+
+    def summary(name: str, date: str, pickups: Column) -> DataFrame:
+        return spark.table(f"`{database}`.`{name}`").agg(
+            F.lit(name).alias("table_name"), F.count("*").alias("rows"), F.min(date).alias("first_date"), F.max(date).alias("last_date"),
+            F.coalesce(F.sum(pickups), F.lit(0)).cast("bigint").alias("pickups"))
+
+    return summary("trips", "pickup_datetime", F.col("with_areas").cast("int")).union(summary("daily_areas", "date", F.col("num_pickup")))
+
+
 def first_trip_rows(spark: SparkSession, data_dir: str, source_file: str = "yellow_2018-01.csv",
                     n: int = 1_000_000) -> DataFrame:
     """The first ``n`` rows of one layout C export file, ordered by all its columns as text."""

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import schemas
+from tripflow.functions import casts, clock
 from tripflow.operators import demand
 from tripflow.operators import features as feat
 from tripflow.operators import model as M
@@ -16,7 +17,9 @@ from tripflow.operators import runs as R
 from tripflow.operators import sampling
 from tripflow.plans.lake import first_trip_rows, read_lake
 from tripflow.session import work_dir
+from tripflow.sources import raw_trips
 from tripflow.sources.tables import read_named
+from tripflow.sources.typed_csv import read_typed_csv
 
 NOTEBOOK_FILE = "yellow_2018-01.csv"
 SWEEP_SETTINGS = ((10, 10), (50, 15), (100, 20))
@@ -158,6 +161,71 @@ def train_duration_model(spark: SparkSession, data_dir: str, store: str | None =
     return spark.createDataFrame([summary], TRAIN_RESULT)
 
 
+def train_from_csv(spark: SparkSession, csv_path: str, store: str | None = None, experiment: str = "duration-rf", n_estimators: int = 50,
+                   max_depth: int = 12, test_share: float = 0.3, seed: int = 0) -> DataFrame:
+    """Train the duration forest from a CSV file of trips with the lake's column names in any order, and record the run."""
+    store = store or work_dir(spark, "store")
+    trips = read_typed_csv(spark, csv_path)
+    pickup = F.col("pickup_datetime")
+    rows = feat.features_complete(feat.plausible_trips(trips.select(
+        casts.text_to_double(F.col("trip_distance").cast("string")).alias("trip_distance"),
+        *[casts.text_to_int(F.col(c).cast("string")).alias(c) for c in schemas.ZONE_COLUMNS],
+        clock.utc_hour(pickup).alias("pickup_hour"), clock.utc_minute(pickup).alias("pickup_minute"), clock.utc_second(pickup).alias("pickup_second"),
+        clock.wrapped_duration(pickup, F.col("dropoff_datetime")).cast("bigint").alias("duration"))))
+    split = materialize(spark, sampling.split_train_test(rows, test_share, seed), "split")
+    run = train_and_record(spark, split, store, experiment, n_estimators, max_depth, seed)
+    return spark.createDataFrame([{**run, "trips": run["train_rows"] + run["test_rows"]}], TRAIN_RESULT.replace("train_rows", "trips bigint, train_rows"))
+
+
+def model_decay_by_month(spark: SparkSession, data_dir: str, month: str = "2018-01", n_estimators: int = 50, max_depth: int = 12,
+                         seed: int = 0) -> DataFrame:
+    """Fit the duration forest on the exports before ``month``, and measure its error on each export from then on.
+
+    ``baseline_mae`` is the error of always predicting the mean duration of the fitted trips.
+    """
+    exports = raw_trips.select_layout_files(_zoned(spark, data_dir), "C")
+    rows = feat.training_rows(exports, keep=("source_file",)).withColumn("file_month", raw_trips.file_month("source_file")).drop("source_file")
+    earlier = materialize(spark, rows.filter(F.col("file_month") < month), "earlier-trips")
+    model = M.fit_duration_model(earlier, n_estimators, max_depth, seed)
+    mean = earlier.select(F.avg("duration")).scalar()
+    scored = M.predict_duration(model, rows.filter(F.col("file_month") >= month))
+    return scored.groupBy("file_month").agg(
+        F.count("*").alias("trips"), F.avg("duration").alias("mean_duration"), F.avg(F.abs(F.col("duration") - F.col("prediction"))).alias("mae"),
+        F.avg(F.abs(F.col("duration") - mean)).alias("baseline_mae"))
+
+
+PROMOTED = "run_id string, n_estimators int, max_depth int, test_rows bigint, mae double, promoted boolean"
+
+
+def promote_best_model(spark: SparkSession, data_dir: str, store: str, experiment: str = "duration-rf", month: str = "2018-12") -> DataFrame:
+    """Score all saved models of an experiment on one month's trips, and make the best its newest run, which serving uses.
+
+    The month is read once for all models.  The best one has the smallest mean error, then the smallest ``run_id``; it is
+    recorded as a new run with its parameters and this error.  Earlier runs and models stay.  Without trips nothing is
+    promoted.  A model that an earlier promotion recorded again is scored once, under its first run.
+    """
+    runs: dict[str, Row] = {}
+    known = R.read_runs(spark, store).filter(F.col("experiment") == experiment).orderBy("start_time", "run_id").collect()
+    for run in known:
+        if run["model_path"]:
+            runs.setdefault(R.resolve_model_path(store, run["model_path"]), run)
+    export = _zoned(spark, data_dir).filter(F.col("source_file") == raw_trips.file_name(month))
+    scored = feat.training_rows(export)
+    for i, path in enumerate(runs):
+        scored = M.predict_duration(PipelineModel.load(path), scored, f"predicted{i}")
+    errors = [F.avg(F.abs(F.col("duration") - F.col(f"predicted{i}"))).alias(f"mae{i}") for i in range(len(runs))]
+    found = scored.agg(F.count("*").alias("n"), *errors).first()
+    maes = {run["run_id"]: found[f"mae{i}"] for i, run in enumerate(runs.values())}
+    best = min(runs.values(), key=lambda run: (maes[run["run_id"]], run["run_id"])) if runs and found["n"] else None
+    if best:
+        newest = max(run["start_time"] for run in known) + dt.timedelta(microseconds=1)
+        now = max(newest.astimezone(dt.timezone.utc), dt.datetime.now(dt.timezone.utc))
+        R.record_run(spark, store, experiment, R.new_run_id(), now, best["params"], {"mae": maes[best["run_id"]]}, best["model_path"])
+    rows = [(run["run_id"], *[int(v) if (v := (run["params"] or {}).get(p)) else None for p in ("n_estimators", "max_depth")],
+             found["n"], maes[run["run_id"]], run is best) for run in runs.values()]
+    return spark.createDataFrame(rows, PROMOTED)
+
+
 def actual_vs_predicted(spark: SparkSession, data_dir: str, store: str | None = None,
                         bin_seconds: int = 60, seed: int = 0) -> DataFrame:
     """Train as ``train_duration_model`` does and return its hold-out grid."""
