@@ -120,6 +120,23 @@ def test_mix_meets_targets(documents, texts):
     assert all(abs(taken[s] - t) <= 48 for s, t in target.items())
 
 
+def test_shards_draw_their_sources(spark):
+    # Sources of 400, 300 and 2 blocks of 10 words; the last is so small that most shards have none of it.
+    targets = spark.createDataFrame([("a", 4000, 1, 6000.0), ("b", 3000, 2, 1500.0), ("c", 15, 3, 30.0), ("d", 0, 4, 0.0)],
+                                    "source string, source_size long, source_no int, target double")
+    rows = [tuple(r) for r in mixing.drawn_slots(targets, block_words=10, shard_slots=50).collect()]
+    assert Counter(source for _, source, _ in rows) == {1: 600, 2: 150, 3: 4}
+    uses = Counter((source, block) for _, source, block in rows)
+    # Whole passes take every block once, and the last pass takes a part of them once.
+    assert {n for (s, _), n in uses.items() if s == 1} == {1, 2} and {b for s, b in uses if s == 1} == set(range(400))
+    assert {n for (s, _), n in uses.items() if s == 2} == {1} and {b for s, b in uses if s == 2} < set(range(300))
+    assert uses[3, 0] == uses[3, 1] == 2
+    shards = Counter(shard for shard, source, _ in rows if source == 1)
+    assert len({shards[s] for s in range(10)}) > 1 and all(25 <= shards[s] <= 50 for s in range(10))
+    assert sorted(rows) == sorted(tuple(r) for r in mixing.drawn_slots(targets.repartition(3), block_words=10, shard_slots=50).collect())
+    assert mixing.drawn_slots(targets.limit(0)).collect() == []
+
+
 def test_mixed_texts_hold_the_taken_words(documents):
     taken = {r.doc_id: r.taken for r in mixing.mix_sources(documents, block_words=16).collect()}
     mixed = mixing.mixed_documents(documents, block_words=16)

@@ -1,8 +1,8 @@
 """Mix document sources towards target weights, in blocks of words.
 
-The words of a source, document after document, are packed into blocks of fixed length.  Every output slot draws a
-source; the counts of a shard of slots are a multinomial draw held to the sources' totals.  A source's slots run
-through pseudorandom permutations of its block numbers, one permutation per pass, and blocks are joined by number.
+The words of a source, document after document, are packed into blocks of fixed length.  Every output shard draws how
+many of its slots each source fills, multinomially by the sources' targets.  A source's slots run through pseudorandom
+permutations of its block numbers, one permutation per pass, and blocks are joined by number.
 All steps are DataFrame expressions, and the same input gives the same mix.
 """
 
@@ -16,7 +16,7 @@ from tripflow.llm.tables import saved
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 128
 SHARD_SLOTS = 8192
-#: Slots that one task draws.
+#: Slots that one task draws or fills.
 TASK_SLOTS = 100_000
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -71,8 +71,27 @@ def _placed(sizes: DataFrame, targets: DataFrame) -> DataFrame:
             .withColumn("start", F.col("stretch_start") + F.col("end") - F.col("size")).drop("end", "stretch", "stretch_start"))
 
 
-def drawn_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 1) -> DataFrame:
-    """The output slots: ``shard``, ``slot``, ``source_no`` and the ``block`` of the source that fills it."""
+def _running(draws: DataFrame) -> DataFrame:
+    """The draws with ``start`` and ``end``: a source's slots before the shard, and with it.
+
+    The sums run within stretches of shards and then over these, so no task orders all shards of a source.
+    """
+    rows = draws.withColumn("stretch", F.expr(f"shard div {STRETCHES}"))
+    inner = Window.partitionBy("source_no", "stretch").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)
+    outer = Window.partitionBy("source_no").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (rows.groupBy("source_no", "stretch").agg(F.sum("slots").alias("sum"))
+               .select("source_no", "stretch", F.coalesce(F.sum("sum").over(outer), F.lit(0)).alias("earlier")))
+    return (rows.withColumn("within", F.sum("slots").over(inner)).join(earlier, ["source_no", "stretch"])
+            .select("shard", "source_no", (F.col("earlier") + F.col("within") - F.col("slots")).alias("start"),
+                    (F.col("earlier") + F.col("within")).alias("end")))
+
+
+def drawn_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 1, shard_slots: int = SHARD_SLOTS) -> DataFrame:
+    """The output slots: ``shard``, ``source_no`` and the ``block`` of the source that fills the slot.
+
+    The source counts of a shard are a multinomial draw of ``shard_slots`` slots.  A source that has reached its total
+    gets nothing in later shards, and one closing shard holds what the draws left short, so the totals are exact.
+    """
     before = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
     plan = (targets.filter("source_size > 0").withColumn("blocks", F.ceil(F.col("source_size") / block_words))
             .withColumn("picks", F.round(F.col("target") / F.col("source_size") * F.col("blocks")).cast("long"))
@@ -82,14 +101,21 @@ def drawn_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int =
     section = max(total // 2048, 1)
     ranges = plan.filter("picks > 0").withColumn(
         "section", F.explode(F.sequence(F.expr(f"first div {section}"), F.expr(f"(first + picks - 1) div {section}"))))
-    slots = (targets.sparkSession.range(0, total, 1, total // TASK_SLOTS + 1).withColumnRenamed("id", "slot")
-             .withColumn("drawn", permuted(F.col("slot"), F.lit(total), F.lit(seed)))
-             .withColumn("section", F.expr(f"drawn div {section}")))
-    turn = F.col("drawn") - F.col("first")
-    return (slots.join(ranges, "section").filter("drawn >= first and drawn < first + picks")
-            .select(F.expr(f"slot div {SHARD_SLOTS}").alias("shard"), "slot", "source_no",
-                    permuted(turn % F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("source_no"),
-                             F.floor(turn / F.col("blocks"))).alias("block")))
+    tasks = total // TASK_SLOTS + 1
+    draws = saved(targets.sparkSession.range(0, total, 1, tasks)
+                  .select(F.expr(f"id div {shard_slots}").alias("shard"), F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(total)).alias("drawn"))
+                  .withColumn("section", F.expr(f"drawn div {section}"))
+                  .join(ranges, "section").filter("drawn >= first and drawn < first + picks")
+                  .groupBy("shard", "source_no").agg(F.count("*").alias("slots")), "draws")
+    short = (plan.join(draws.groupBy("source_no").agg(F.sum("slots").alias("had")), "source_no", "left")
+             .select(F.lit(total // shard_slots + 1).cast("long").alias("shard"), "source_no", F.coalesce("had", F.lit(0)).alias("start"),
+                     F.col("picks").alias("end")))
+    turns = (_running(draws).unionByName(short).join(plan.select("source_no", "blocks", "picks"), "source_no")
+             .withColumn("end", F.least("end", "picks")).filter("start < end")
+             .repartition(tasks, "shard", "source_no")
+             .select("shard", "source_no", "blocks", F.explode(F.expr("sequence(start, end - 1)")).alias("turn")))
+    return turns.select("shard", "source_no", permuted(F.col("turn") % F.col("blocks"), F.col("blocks"), F.lit(seed), F.col("source_no"),
+                                                       F.floor(F.col("turn") / F.col("blocks"))).alias("block"))
 
 
 def _used(documents: DataFrame, key: str, text: str, source: str, block_words: int, seed: int) -> tuple[DataFrame, DataFrame]:
