@@ -6,6 +6,29 @@ import pytest
 from tripflow.llm import languages, nearest, quotations
 
 
+def test_larger_tables_compare_a_smaller_share():
+    shares = []
+    for rows in (2000, 20_000):
+        units = np.random.default_rng(rows).normal(size=(rows, 64))
+        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        asked, seen = units[:100], np.zeros((100, rows), bool)
+        for table in range(nearest.TABLES):
+            held = nearest.axes(units, table, 1)[:, 0]
+            seen |= np.array([np.isin(held, cells) for cells in nearest.axes(asked, table, nearest.probes_for(rows))])
+        near = np.argsort(-asked @ units.T, axis=1)[:, 1:6]
+        assert np.take_along_axis(seen, near, 1).mean() >= 0.9
+        shares.append(seen.mean())
+    assert shares[1] < 0.85 * shares[0] < 0.3
+
+
+def test_neighbours_with_clashing_column_names(spark):
+    rows = [(i, [float(i), 1.0], 1, 2, 3, [4], 5) for i in range(8)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, id int, bucket int, dims int, cells array<int>, vector int")
+    plain = table.select("vec_id", "embedding")
+    found = nearest.nearest_neighbours(table, table, k=2)
+    assert sorted(found.collect()) == sorted(nearest.nearest_neighbours(plain, plain, k=2).collect()) and found.count() == 16
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     draw = np.random.default_rng(2)
     rows = draw.normal(size=(1500, 24)).astype(np.float32)
