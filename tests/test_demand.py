@@ -84,3 +84,25 @@ def test_forecast_ignores_what_comes_later(spark):
     assert {k[0] for k in after} == {1, 2} and len(after) == 56
     assert before[1, day] == (7.0, 0) and after[1, day] == (7.0, 100) and after[2, day] == (0.0, 0)
     assert forecast([]) == {}
+
+
+def most_pairs(times, wait):
+    """The largest matching of trips at most ``wait`` apart, by trying every partner."""
+    if len(times) < 2:
+        return 0
+    first, rest = times[0], times[1:]
+    joined = [1 + most_pairs(rest[:i] + rest[i + 1:], wait) for i, t in enumerate(rest) if abs(t - first) <= wait]
+    return max([most_pairs(rest, wait), *joined])
+
+
+def test_shared_rides_are_the_most_possible(spark):
+    draw = random.Random(3)
+    routes = {(1, 2): [0, 500, 1000, 5000], (2, 1): [0, 500, 1000, 1500], (3, 3): [86_399, 86_400], (4, 4): [7] * 5, (5, 5): [9]}
+    routes |= {(6, i): [draw.randint(-4000, 4000) for _ in range(draw.randint(1, 7))] for i in range(40)}
+    rows = [(*route, t) for route, times in routes.items() for t in times]
+    odd = [(None, 1, 5), (1, None, 5), (1, 2, None)]
+    trips = spark.createDataFrame(rows + odd, "PULocationID int, DOLocationID int, at long").withColumn("pickup_datetime", F.timestamp_seconds("at"))
+    for wait, block in ((600, 86400), (600, 1000), (600, 300), (0, 86400)):
+        found = {tuple(r) for r in demand.shared_rides(trips, wait, block).collect()}
+        assert found == {(*route, len(times), most_pairs(times, wait)) for route, times in routes.items()}
+    assert demand.shared_rides(trips.limit(0)).collect() == []

@@ -85,6 +85,7 @@ JOBS = {
     "land_topics": messages.land_topics,
     "fleet_peak_by_day": training.fleet_peak_by_day,
     "route_durations": training.route_durations,
+    "shared_ride_potential": training.shared_ride_potential,
     "forecast_zone_pickups": zones.forecast_zone_pickups,
     "load_csv_exports": lake.load_csv_exports,
     "publish_lake_tables": lake.publish_lake_tables,

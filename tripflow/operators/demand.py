@@ -63,6 +63,30 @@ def route_durations(training: DataFrame) -> DataFrame:
         least("duration", 9).cast("bigint").alias("p90_duration"), least("trip_distance", 5).alias("median_distance"))
 
 
+def shared_rides(trips: DataFrame, wait: int = 600, block: int = clock.DAY_SECONDS) -> DataFrame:
+    """Per pair of pickup and drop-off zone: ``trips``, and the most rides of two trips that begin within ``wait`` seconds.
+
+    Trips without a pickup time or a zone are left out.  A run is a series of pickups, each at most ``wait`` after the
+    one before; pairing neighbours leaves at most one trip of it alone, which is the best there is.  Runs are found
+    within blocks of ``block`` seconds.  Only those near a block's border, two a block at most, are then joined along
+    the route, so a busy route is not gathered in one task.
+    """
+    route = ["PULocationID", "DOLocationID"]
+
+    def runs(rows: DataFrame, *within: str) -> DataFrame:
+        order = Window.partitionBy(*within).orderBy("start")
+        begins = F.when(F.col("start") - F.lag("end").over(order) <= wait, 0).otherwise(1)
+        return (rows.withColumn("begins", begins).withColumn("run", F.sum("begins").over(order)).groupBy(*within, "run")
+                .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n")))
+
+    seconds = (trips.select(*route, clock.epoch_seconds("pickup_datetime").alias("start")).dropna()
+               .groupBy(*route, "start").agg(F.count("*").alias("n")))
+    found = runs(seconds.withColumns({"end": F.col("start"), "block": F.floor(F.col("start") / block)}), *route, "block")
+    at_border = (F.col("start") - F.col("block") * block <= wait) | ((F.col("block") + 1) * block - F.col("end") <= wait)
+    whole = found.filter(~at_border).select(*route, "n").union(runs(found.filter(at_border), *route).select(*route, "n"))
+    return whole.groupBy(*route).agg(F.sum("n").alias("trips"), F.sum(F.expr("n div 2")).alias("shared_rides"))
+
+
 def forecast_pickups(areas: DataFrame, first_day: dt.date, days: int = 28, weeks: int = 8) -> DataFrame:
     """Expected pickups per zone and day for ``days`` days from ``first_day``, beside the actual ones.
 

@@ -233,6 +233,19 @@ CLOCK_PARTS_SQL = (
     "minute(dropoff_datetime) AS dropoff_minute, second(dropoff_datetime) AS dropoff_second "
     f"FROM ({_timed_zoned()})"
 )
+SHARED_RIDE_POTENTIAL_SQL = f"""
+WITH t AS (
+  SELECT PULocationID, DOLocationID, CAST(floor(epoch(pickup_datetime)) AS BIGINT) AS start FROM ({TRIP_DURATIONS_SQL})
+  WHERE pickup_datetime IS NOT NULL AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
+), gaps AS (
+  SELECT *, start - lag(start) OVER (PARTITION BY PULocationID, DOLocationID ORDER BY start) AS gap FROM t
+), runs AS (
+  SELECT *, count(*) FILTER (WHERE gap > 600) OVER (
+    PARTITION BY PULocationID, DOLocationID ORDER BY start RANGE UNBOUNDED PRECEDING) AS run FROM gaps
+), sizes AS (SELECT PULocationID, DOLocationID, run, count(*) AS n FROM runs GROUP BY ALL)
+SELECT PULocationID, DOLocationID, CAST(sum(n) AS BIGINT) AS trips, CAST(sum(n // 2) AS BIGINT) AS shared_rides
+FROM sizes GROUP BY ALL
+"""
 PLAUSIBLE_TRIPS_SQL = f"SELECT * FROM ({TRIP_DURATIONS_SQL}) WHERE duration > 60 AND duration < 3600"
 
 _TRAINING_BASE = (
@@ -521,6 +534,7 @@ BY_QUERY = {
     "trip_durations": TRIP_DURATIONS_SQL,
     "clock_parts": CLOCK_PARTS_SQL,
     "plausible_trips": PLAUSIBLE_TRIPS_SQL,
+    "shared_ride_potential": SHARED_RIDE_POTENTIAL_SQL,
     "training_table": TRAINING_TABLE_SQL,
     "mean_predictor_mae": MEAN_PREDICTOR_MAE_SQL,
     "mean_absolute_error": MEAN_ABSOLUTE_ERROR_SQL,

@@ -71,6 +71,11 @@ def route_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.route_durations(training_table(spark, data_dir))
 
 
+def shared_ride_potential(spark: SparkSession, data_dir: str, wait: int = 600) -> DataFrame:
+    """How many trips of each route could have been shared by two parties that set out within ``wait`` seconds."""
+    return demand.shared_rides(trip_durations(spark, data_dir), wait)
+
+
 def bootstrap_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """A seeded with-replacement sample of the training rows (Poisson copies)."""
     return sampling.bootstrap_sample(training_table(spark, data_dir), fraction, seed)
