@@ -14,11 +14,21 @@ def test_larger_tables_compare_a_smaller_share():
         asked, seen = units[:100], np.zeros((100, rows), bool)
         for table in range(nearest.TABLES):
             held = nearest.axes(units, table, 1)[:, 0]
-            seen |= np.array([np.isin(held, cells) for cells in nearest.axes(asked, table, nearest.probes_for(rows))])
+            seen |= np.array([np.isin(held, cells) for cells in nearest.axes(asked, table, nearest.PROBES)])
         near = np.argsort(-asked @ units.T, axis=1)[:, 1:6]
         assert np.take_along_axis(seen, near, 1).mean() >= 0.9
         shares.append(seen.mean())
-    assert shares[1] < 0.85 * shares[0] < 0.3
+    assert max(shares) < 0.3 and shares[1] == pytest.approx(shares[0], rel=0.15)
+
+
+def test_neighbours_do_not_change_with_far_vectors(spark):
+    draw = np.random.default_rng(5)
+    near, far = draw.normal(size=(2000, 64)), draw.normal(size=(10_000, 64)) / 3
+    near[:, 0], far[:, 0] = 2, -9
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([near, far]))]
+    queries = spark.createDataFrame(rows[:2000:20], "vec_id long, embedding array<double>")
+    alone, among = (nearest.nearest_neighbours(spark.createDataFrame(r, queries.schema), queries) for r in (rows[:2000], rows))
+    assert sorted(alone.collect()) == sorted(among.collect())
 
 
 def test_neighbours_with_clashing_column_names(spark):
