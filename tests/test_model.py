@@ -5,6 +5,7 @@ import json
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tripflow.operators import model as M
@@ -142,3 +143,18 @@ def test_forest_does_not_depend_on_the_arrangement_of_rows(spark, small_dir):
     rows = training.training_table(spark, small_dir)
     trees = {M.fit_duration_model(rows.repartition(n), 3, 5).stages[-1].toDebugString.split("\n", 1)[1] for n in (2, 9)}
     assert len(trees) == 1
+
+
+def test_large_forest_is_grown_in_parts(spark, small_dir, scratch, monkeypatch):
+    rows = training.training_table(spark, small_dir).cache()
+    monkeypatch.setattr(M, "GROWN_NODES", 100)
+    model = M.fit_duration_model(rows, 5, 4)
+    parts = M.forests(model)
+    assert [f.getNumTrees for f in parts] == [3, 2]
+    assert len({tree.toDebugString.split("\n", 1)[1] for f in parts for tree in f.trees}) == 5
+    model.write().save(f"{scratch}/parts")
+    for found in M.predict_duration(PipelineModel.load(f"{scratch}/parts"), rows).limit(20).collect():
+        features = Vectors.dense([float(found[c]) for c in M.schemas.FEATURES])
+        assert found["prediction"] == pytest.approx(sum(tree.predict(features) for f in parts for tree in f.trees) / 5)
+    importance = training.fit_duration_model(spark, small_dir, 5, 4).collect()
+    assert {r["trees"] for r in importance} == {5} and sum(r["importance"] for r in importance) == pytest.approx(1)
