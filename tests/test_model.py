@@ -158,3 +158,8 @@ def test_large_forest_is_grown_in_parts(spark, small_dir, scratch, monkeypatch):
         assert found["prediction"] == pytest.approx(sum(tree.predict(features) for f in parts for tree in f.trees) / 5)
     importance = training.fit_duration_model(spark, small_dir, 5, 4).collect()
     assert {r["trees"] for r in importance} == {5} and sum(r["importance"] for r in importance) == pytest.approx(1)
+
+
+def test_partitions_grow_slower_than_the_training_rows():
+    assert [M.training_partitions(n) for n in (0, 100_000, 11_000_000, 66_000_000)] == [8, 8, 22, 24]
+    assert 10**9 / M.training_partitions(10**9) <= M.PARTITION_ROWS
