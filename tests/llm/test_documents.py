@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tripflow.llm import bpe, disclosure, jaccard, mixing, repetition, sentences, weak_labels
+from tripflow.llm import bpe, disclosure, jaccard, mixing, repetition, sentences, tables, weak_labels
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 COLUMNS = "doc_id long, text string, source string, n_words string, size string"
@@ -265,3 +265,8 @@ def test_only_copies_are_dropped(spark):
     disclosure.find_disclosures, disclosure.sanitise, sentences.remove_repeated_passages, weak_labels.classify_quality])
 def test_empty_table(operator, empty):
     assert operator(empty).collect() == []
+
+
+def test_intermediate_tables_are_well_compressed(spark):
+    table = tables.saved(spark.range(3), "numbers")
+    assert table.count() == 3 and all(".zstd." in name for name in table.inputFiles())
