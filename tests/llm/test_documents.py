@@ -156,6 +156,18 @@ def test_encoding_equals_the_tokenizers_library(documents, texts):
         assert row.decoded_sha256 == hashlib.sha256(reference.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
+def test_short_and_long_pieces_merge_alike(texts, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Made-up pieces with repeated pairs, on both sides of the border.
+    pieces = [*filter(None, texts), *["a" * n for n in (1, 2, 47, 48, 49)], "nanana" * 9, "é" * 24]
+    found = []
+    for short in (bpe.SHORT, 0, 10_000):
+        monkeypatch.setattr(bpe, "SHORT", short)
+        encoder = bpe.Encoder(path)
+        found.append([encoder.encode(piece) for piece in pieces])
+    assert found[0] == found[1] == found[2]
+
+
 def test_personal_data_spans(spark):
     # Made-up addresses and numbers.
     rows = [(1, "é a.b@mail.example.com, 10.0.0.256 and 10.0.0.25"), (2, None), (3, "card 4111 1111 1111 1111 or +1 (555) 123-4567"), (4, "1" * 50_000)]
