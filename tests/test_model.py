@@ -163,3 +163,15 @@ def test_large_forest_is_grown_in_parts(spark, small_dir, scratch, monkeypatch):
 def test_partitions_grow_slower_than_the_training_rows():
     assert [M.training_partitions(n) for n in (0, 100_000, 11_000_000, 66_000_000)] == [8, 8, 22, 24]
     assert 10**9 / M.training_partitions(10**9) <= M.PARTITION_ROWS
+
+
+def test_training_keeps_no_node_ids_and_grows_the_same_trees(spark, small_dir):
+    rows = training.training_table(spark, small_dir).coalesce(1).cache()
+    pipeline = M.duration_pipeline(3, 5)
+    forest = pipeline.getStages()[-1]
+    assert not forest.getCacheNodeIds()
+    trees = []
+    for kept in (False, True):
+        forest.setCacheNodeIds(kept)
+        trees.append(pipeline.fit(rows).stages[-1].toDebugString.split("\n", 1)[1])
+    assert trees[0] == trees[1]
