@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -59,6 +60,14 @@ def test_route_values_equal_sorted_lists(spark, small_dir):
     assert (7, 8, None, 4, 200, 400, 1.0) in expected
 
 
+def test_route_values_are_dealt_into_all_partitions(spark):
+    trips = [(i % 40, i % 7, i % 24, 60 + i, i / 10) for i in range(2000)]
+    table = spark.createDataFrame(trips, "PULocationID int, DOLocationID int, pickup_hour int, duration long, trip_distance double")
+    plan = demand.route_durations(table)._jdf.queryExecution().executedPlan().toString()
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    assert len(re.findall(rf"hashpartitioning\([^)]*, {partitions}\), REPARTITION_BY_NUM", plan)) == 2
+
+
 @pytest.mark.parametrize("first_day", ["2018-12-01", "2017-05-10"])
 def test_forecast_beats_the_last_month(spark, medium_dir, first_day):
     rows = zones.forecast_zone_pickups(spark, medium_dir, first_day).cache()

@@ -44,15 +44,17 @@ def route_durations(training: DataFrame) -> DataFrame:
 
     The median is the smallest value that at least half of the trips don't exceed, the 90th percentile the same for nine
     tenths.  Both are exact.  Equal values of a route and hour are counted first, so a route's task gets a row per
-    different value, not per trip.
+    different value, not per trip.  These counts are dealt into all shuffle partitions, as Spark would
+    join small ones until a task holds too many different values.
     """
     route = ["PULocationID", "DOLocationID", "pickup_hour"]
     values = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in ("duration", "trip_distance")])
     counts = training.select(*route, F.inline(values)).groupBy(*route, "measure", "value").agg(F.count("*").alias("n"))
     hours = F.explode(F.array("pickup_hour", F.lit(None).cast("int")))
-    both = counts.withColumn("pickup_hour", hours).groupBy(*route, "measure", "value").agg(F.sum("n").alias("n"))
+    partitions = int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = counts.repartition(partitions, "PULocationID", "DOLocationID", "measure", "value").withColumn("pickup_hour", hours).groupBy(*route, "measure", "value").agg(F.sum("n").alias("n"))
     group = Window.partitionBy(*route, "measure")
-    ranked = both.withColumns({"up_to": F.sum("n").over(group.orderBy("value")), "trips": F.sum("n").over(group)})
+    ranked = both.repartition(partitions, *route, "measure").withColumns({"up_to": F.sum("n").over(group.orderBy("value")), "trips": F.sum("n").over(group)})
 
     def least(measure: str, share: int):
         """The smallest value that ``share`` tenths of the trips don't exceed."""
