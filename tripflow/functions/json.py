@@ -74,18 +74,21 @@ def json_kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def json_int(v: Column) -> Column:
-    """A JSON integer that fits 32 bits, else null (floats, strings, null, big numbers)."""
-    return F.when(json_kind(v).isin(*_INTEGER_KINDS), F.try_variant_get(v, "$", "int"))
+def json_int(v: Column, kind: Column | None = None) -> Column:
+    """A JSON integer that fits 32 bits, else null (floats, strings, null, big numbers).
+
+    Here and below, ``kind`` is the value's ``json_kind`` where it is known already.
+    """
+    return F.when((json_kind(v) if kind is None else kind).isin(*_INTEGER_KINDS), F.try_variant_get(v, "$", "int"))
 
 
-def json_number(v: Column, to: str = "double") -> Column:
+def json_number(v: Column, to: str = "double", kind: Column | None = None) -> Column:
     """Any JSON number (integer, decimal or exponent) as ``to``, else null."""
-    kind = json_kind(v)
+    kind = json_kind(v) if kind is None else kind
     is_number = kind.isin(*_INTEGER_KINDS, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
     return F.when(is_number, F.try_variant_get(v, "$", to))
 
 
-def json_string(v: Column) -> Column:
+def json_string(v: Column, kind: Column | None = None) -> Column:
     """A JSON string, else null."""
-    return F.when(json_kind(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    return F.when((json_kind(v) if kind is None else kind) == "STRING", F.try_variant_get(v, "$", "string"))

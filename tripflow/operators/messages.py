@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripflow import schemas
 from tripflow.functions import casts, clock
 from tripflow.functions import json as J
+from tripflow.functions.computed import computed_once
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -59,12 +60,13 @@ def committed_offsets(messages: DataFrame) -> DataFrame:
     )
 
 
-def _event_field(v, dtype: str):
+def _event_field(name: str, dtype: str):
+    v, kind = F.col(f"_m_{name}"), F.col(f"_k_{name}")
     if dtype == "string":
-        return J.json_string(v)
+        return J.json_string(v, kind)
     if dtype == "int":
-        return J.json_int(v)
-    return J.json_number(v, "float")
+        return J.json_int(v, kind)
+    return J.json_number(v, "float", kind)
 
 
 def classify_trip_messages(messages: DataFrame, keep_document: bool = False) -> DataFrame:
@@ -75,8 +77,9 @@ def classify_trip_messages(messages: DataFrame, keep_document: bool = False) ->
     A field of the wrong JSON type, or an integer beyond 32 bits, is null.
     ``keep_document`` keeps the parsed payload as ``_doc`` for further fields.
 
-    The work is split into projections (text, document, members, fields);
-    each parsed value is computed once and referenced by later stages.
+    The work is split into projections (text, document, members, reason, kinds,
+    fields); each parsed value is computed once and referenced by later stages,
+    also when rows are then filtered by ``reason``.
     """
     texts = messages.select("partition", "offset", "timestamp",
                             F.col("value").isNull().alias("_no_value"), J.utf8_text("value").alias("_text"))
@@ -92,10 +95,12 @@ def classify_trip_messages(messages: DataFrame, keep_document: bool = False) ->
         .when(F.col("_first") != "{", F.lit("not_object"))
         .when(~has_all, F.lit("missing_fields"))
     )
-    return members.select(
+    judged = members.select("*", computed_once(reason.alias("reason")))
+    kinds = judged.select("*", *[J.json_kind(F.col(f"_m_{n}")).alias(f"_k_{n}") for n in schemas.EVENT_COLUMNS])
+    return kinds.select(
         "partition", "offset", "timestamp",
-        *[_event_field(F.col(f"_m_{n}"), t.simpleString()).alias(n) for n, t in schemas.EVENT_FIELDS],
-        reason.alias("reason"),
+        *[_event_field(n, t.simpleString()).alias(n) for n, t in schemas.EVENT_FIELDS],
+        "reason",
         *([F.col("_doc")] if keep_document else []),
     )
 
