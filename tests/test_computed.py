@@ -31,3 +31,7 @@ def test_undecodable_trips(topic, longest_method):
     rejects = MSG.undecodable_trips(MSG.classify_trip_messages(topic))
     assert longest_method(rejects) < COMPILED
     assert [tuple(r) for r in rejects.collect()] == [(0, 1, "missing_fields")]
+
+
+def test_trips_for_the_lake(topic, longest_method):
+    assert longest_method(MSG.events_to_lake(MSG.decoded_trips(MSG.classify_trip_messages(topic)))) < COMPILED
