@@ -7,6 +7,7 @@ import pytest
 
 from tripflow import schemas
 from tripflow.operators import messages as MSG
+from tripflow.streaming import jobs
 
 #: Java only interprets methods with more bytes of code.
 COMPILED = 8000
@@ -27,6 +28,10 @@ def longest_method(capsys):
     return measure
 
 
+def plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_undecodable_trips(topic, longest_method):
     rejects = MSG.undecodable_trips(MSG.classify_trip_messages(topic))
     assert longest_method(rejects) < COMPILED
@@ -35,3 +40,9 @@ def test_undecodable_trips(topic, longest_method):
 
 def test_trips_for_the_lake(topic, longest_method):
     assert longest_method(MSG.events_to_lake(MSG.decoded_trips(MSG.classify_trip_messages(topic)))) < COMPILED
+
+
+def test_zone_day_counts(topic, monkeypatch):
+    # Deliveries are told apart in a stream only; the topic is a table here.
+    monkeypatch.setattr(jobs, "first_deliveries", lambda messages: messages)
+    assert plan(jobs.zone_day_counts(topic)).count("parseJson") <= 4
