@@ -6,6 +6,7 @@ import re
 import pytest
 
 from tripflow import schemas
+from tripflow.operators import features as feat
 from tripflow.operators import messages as MSG
 from tripflow.streaming import jobs
 
@@ -46,3 +47,14 @@ def test_zone_day_counts(topic, monkeypatch):
     # Deliveries are told apart in a stream only; the topic is a table here.
     monkeypatch.setattr(jobs, "first_deliveries", lambda messages: messages)
     assert plan(jobs.zone_day_counts(topic)).count("parseJson") <= 4
+
+
+def test_training_rows(spark):
+    columns = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance", "RatecodeID", "store_and_fwd_flag",
+               "payment_type", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount",
+               "PULocationID", "DOLocationID"]
+    trip = {"tpep_pickup_datetime": "2018-01-01 23:59:00", "tpep_dropoff_datetime": "2018-01-02 00:09:01", "trip_distance": "1.5",
+            "PULocationID": "7", "DOLocationID": "8"}
+    rows = feat.training_rows(spark.createDataFrame([tuple(trip.get(c) for c in columns)], ", ".join(f"{c} string" for c in columns)))
+    assert plan(rows).count("RLIKE") <= 5
+    assert [tuple(r) for r in rows.collect()] == [(1.5, 7, 8, 23, 59, 0, 601)]
