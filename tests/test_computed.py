@@ -8,6 +8,7 @@ import pytest
 from tripflow import schemas
 from tripflow.operators import features as feat
 from tripflow.operators import messages as MSG
+from tripflow.operators.model import fit_duration_model
 from tripflow.streaming import jobs
 
 #: Java only interprets methods with more bytes of code.
@@ -58,3 +59,10 @@ def test_training_rows(spark):
     rows = feat.training_rows(spark.createDataFrame([tuple(trip.get(c) for c in columns)], ", ".join(f"{c} string" for c in columns)))
     assert plan(rows).count("RLIKE") <= 5
     assert [tuple(r) for r in rows.collect()] == [(1.5, 7, 8, 23, 59, 0, 601)]
+
+
+def test_scored_trip_messages(spark, topic, monkeypatch):
+    monkeypatch.setattr(jobs, "first_deliveries", lambda messages: messages)
+    # Trips made up for the test.
+    trips = spark.createDataFrame([(float(i), i, i, i, i, i, 100 * i) for i in range(1, 9)], [*schemas.FEATURES, schemas.LABEL])
+    assert plan(jobs.trip_score_rows(topic, fit_duration_model(trips, 2, 2))).count("parseJson") <= 4
