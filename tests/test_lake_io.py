@@ -1,5 +1,6 @@
 """Raw CSV exports, month selection, lake writes, month reloads and the incremental zone table."""
 
+import gzip
 import os
 
 import pytest
@@ -76,6 +77,36 @@ def test_lake_from_csv_binds_columns_by_header(spark, scratch):
         raw_trips.read_raw_csv_months(spark, folder, "C", "2017-04", "2017-04")
 
 
+def test_headers_are_read_without_jobs_per_file(spark, scratch):
+    folder = local(scratch) + "/many"
+    columns = schemas.ZONED_COLUMNS
+    for month in raw_trips.month_range("2017-01", "2017-06"):
+        header = columns if month < "2017-04" else columns[::-1]
+        write_csv(folder, f"yellow_{month}.csv", header, [[month if c == "VendorID" else "1" for c in header]])
+    spark.sparkContext.setJobGroup("headers", "")
+    rows = raw_trips.read_raw_csv_months(spark, folder, "C", "2017-01", "2017-12")
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("headers")
+    spark.sparkContext.setJobGroup("", "")
+    assert len(jobs) == 1  # it lists the files
+    assert sorted(r.VendorID for r in rows.collect()) == raw_trips.month_range("2017-01", "2017-06")
+
+
+def test_odd_headers(spark, scratch):
+    folder = local(scratch) + "/headers"
+    os.makedirs(folder)
+    odd = {  # made-up headers
+        "\ufeffA,B \r\n1,2\r\n": ("a", "b"),
+        '\n\n"A\nx", "B""",\n1,2,3\n': ("a\nx", '"b"""', ""),
+        "É": ("é",),
+        "": (),
+    }
+    for k, (text, names) in enumerate(odd.items()):
+        for name, opened in ((f"{k}.csv", open), (f"{k}.csv.gz", gzip.open)):
+            with opened(f"{folder}/{name}", "wt", encoding="utf-8", newline="") as f:
+                f.write(text)
+            assert raw_trips._header(spark, f"{folder}/{name}") == names
+
+
 def test_legacy_and_positional_union_types(spark):
     legacy = spark.createDataFrame([tuple(["AVC", "2012-01-01 10:00:00", "2012-01-01 10:05:00", "1", "1.0", "1", None,
                                            "-73.9", "40.7", "-73.8", "40.6", "CSH", "5", "0.5", "0.5", "0", "0", "6",

@@ -9,12 +9,15 @@ input) are skipped rather than filtered after reading.
 
 from __future__ import annotations
 
+import csv
+from contextlib import closing
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import schemas
+from tripflow.sources.tables import text_lines
 
 FILE_PREFIX = "yellow_"
 FILE_SUFFIX = ".csv"
@@ -89,11 +92,19 @@ def _file_paths(spark: SparkSession, paths: str | list[str], **options) -> list[
 #: Cells with commas, quotes or line breaks are quoted and inner quotes doubled; a backslash is an ordinary character.
 CSV_CELLS = {"header": True, "quote": '"', "escape": '"', "multiLine": True}
 
+#: Some programs write it before a file's first line.
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """The column names in a CSV file's first line, in lower case."""
-    line = spark.read.options(**{**CSV_CELLS, "header": False}).csv(path).first()
-    return tuple((c or "").strip().lower() for c in line) if line else ()
+    """The column names in a CSV file's first record, in lower case.
+
+    The record is read here, as a Spark job per file would take much longer than reading these few bytes.
+    """
+    with closing(text_lines(spark, path)) as lines:
+        records = csv.reader(f"{line.removeprefix(BYTE_ORDER_MARK)}\n" for line in lines)
+        names = next(filter(None, records), [])
+    return tuple(name.strip().lower() for name in names)
 
 
 def _text_csv(spark: SparkSession, paths: str | list[str], columns: list[str]) -> DataFrame:
@@ -110,9 +121,13 @@ def read_raw_csv(spark: SparkSession, paths: str | list[str], layout: str) -> Da
     A file that lacks a column is an error, further columns are ignored.  The export's file name becomes
     ``source_file``.  As cells may hold line breaks, a file is read by one task.
     """
+    return _read_files(spark, _file_paths(spark, paths), layout)
+
+
+def _read_files(spark: SparkSession, paths: list[str], layout: str) -> DataFrame:
     names = raw_columns(layout)
     by_header: dict[tuple[str, ...], list[str]] = {}
-    for path in _file_paths(spark, paths):
+    for path in paths:
         header = _header(spark, path)
         if layout == "B" and len(header) != len(names):
             raise ValueError(f"{path} has {len(header)} columns instead of {len(names)}")
@@ -133,4 +148,4 @@ def read_raw_csv_months(spark: SparkSession, folder: str, layout: str, first: st
     files = [p for p in _file_paths(spark, folder, pathGlobFilter=f"{FILE_PREFIX}*{FILE_SUFFIX}") if p.rsplit("/", 1)[-1] in wanted]
     if not files:
         return spark.createDataFrame([], schemas.text_schema([*raw_columns(layout), "source_file"]))
-    return read_raw_csv(spark, files, layout)
+    return _read_files(spark, files, layout)
