@@ -63,6 +63,16 @@ def test_digest_tells_which_column_is_null(spark):
     assert audit.load_audit(rows, exact=False).first().distinct_rows == 2
 
 
+def test_audit_tells_rows_apart(spark):
+    names = ["layout", "source_file", "pickup_datetime", "vendor_id", "rate_code"]
+    # Made-up values that read alike once their columns are joined carelessly.
+    odd = [("a,b", "c"), ("a", "b,c"), ("a\\", "b,c"), ("a\\,b", "c"), ("a", None), (None, "a"), ("a", "\\N"), ("a", ""), ("", "a"), (None, None), ("", "")]
+    rows = spark.createDataFrame([("C", "f", pickup, *pair) for pair in odd for pickup in (None, "", "a") for _ in range(2)],
+                                 ", ".join(f"{n} string" for n in names))
+    found = audit.load_audit(rows).first()
+    assert (found["rows"], found.distinct_rows) == (6 * len(odd), 3 * len(odd))
+
+
 def test_mixed_months_make_few_files(spark, small_dir, scratch):
     lake.load_trip_lake(spark, small_dir, lake_path=f"{scratch}/lake")
     files = spark.read.parquet(f"{scratch}/lake").select("file_month", F.input_file_name().alias("file")).distinct()

@@ -1,5 +1,7 @@
 """Plan shapes of the main jobs: shuffles, pruned scans and no Python evaluation where none is needed."""
 
+import re
+
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
@@ -57,3 +59,9 @@ def test_audit_shuffles_rows_then_files(spark, small_dir):
     plan = plan_of(lake.lake_load_audit(spark, small_dir))
     assert plan.count("Exchange") == 2
     assert plan.count("HashAggregate") == 4  # partial and final, twice
+
+
+def test_audit_shuffles_most_columns_as_one_text(spark, small_dir):
+    plan = plan_of(lake.lake_load_audit(spark, small_dir))
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert sorted(k.count("#") for k in keys) == [2, 4]

lake_load_audit: shuffle the columns of a raw row as one text

Symptom: The audit shuffles over four times as much as it reads, since exact distinct rows are found by grouping whole rows.
Evidence: Each raw row was a grouping key of 24 columns, and each short text in it takes 16 bytes or more. Over 0.07 GB, 306 MB were shuffled.
Fix: All columns but the layout, the file and the pickup time are joined to one text, with separators escaped and nulls marked, so rows are still compared in full.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 409 -> 468 s, shuffle 3.07 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 705 -> 369 MB; at 6 GB of input CPU 2089 -> 1527 s, shuffle 17.98 -> 11.12 GB, spill 7.67 -> 0.00 GB, read 4.42 -> 4.42 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 1577 -> 839 MB; with hot keys, at 1 GB of input CPU 417 -> 374 s, shuffle 3.06 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 705 -> 369 MB.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow import schemas
@@ -31,6 +33,18 @@ def cast_failures(stacked: DataFrame) -> DataFrame:
     )
 
 
+def joined_text(columns: Iterable[str]) -> Column:
+    """One text of several columns, equal for two rows only if all of the columns are, with nulls equal.
+
+    Commas and backslashes in a value get a backslash before them, and a null is written ``\\N``.
+    """
+    def escaped(name: str) -> Column:
+        text = F.replace(F.col(name).cast("string"), F.lit("\\"), F.lit("\\\\"))
+        return F.coalesce(F.replace(text, F.lit(","), F.lit("\\,")), F.lit("\\N"))
+
+    return F.concat_ws(",", *[escaped(c) for c in columns])
+
+
 def load_audit(stacked: DataFrame, exact: bool = True) -> DataFrame:
     """Per (layout, source_file): rows, loaded rows, null pickups, off-month and distinct rows.
 
@@ -40,10 +54,12 @@ def load_audit(stacked: DataFrame, exact: bool = True) -> DataFrame:
     group sizes.  Partial aggregation combines copies before the shuffle, so
     a large group of copies is not a hot task.
 
-    With ``exact`` the shuffle carries whole rows.  ``exact=False`` groups by
-    a 96-bit fingerprint of the row instead (two independent hashes), which
-    shuffles about 12 bytes per distinct row; two different rows then count as
-    one only on a fingerprint collision (probability about n^2 / 2^97).
+    With ``exact`` the shuffle carries whole rows, their columns joined to one
+    text, which takes much less room than a row of many short texts.
+    ``exact=False`` groups by a 96-bit fingerprint of the row instead (two
+    independent hashes), which shuffles about 12 bytes per distinct row; two
+    different rows then count as one only on a fingerprint collision
+    (probability about n^2 / 2^97).
     """
     pickup = casts.text_to_date(F.col("pickup_datetime"))
     month = raw_trips.file_month("source_file")
@@ -56,7 +72,9 @@ def load_audit(stacked: DataFrame, exact: bool = True) -> DataFrame:
         (pickup.isNotNull() & (F.date_format(pickup, "yyyy-MM") != month)).alias("off_month"),
     ]
     if exact:
-        grouped = stacked.groupBy(*stacked.columns).agg(F.count(F.lit(1)).alias("n"))
+        keys = ["layout", "source_file", "pickup_datetime"]
+        others = joined_text(c for c in stacked.columns if c not in keys)
+        grouped = stacked.groupBy(*keys, others.alias("others")).agg(F.count(F.lit(1)).alias("n"))
         flagged = grouped.select("layout", "source_file", "n", *flags)
     else:
         # The hashes skip nulls, so which columns are null goes in as text.
