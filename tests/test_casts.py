@@ -53,3 +53,12 @@ def test_checked_int_raises_beyond_32_bits(spark):
     df = spark.createDataFrame([(2**31,)], "v bigint")
     with pytest.raises(Exception, match="does not fit a 32-bit int"):
         df.select(casts.checked_int(F.col("v"), "pickup_datetime")).collect()
+
+
+def test_both_timestamp_casts_agree(spark):
+    texts = ["2018-03-11 02:30:00", " 2018-11-04 01:30:00 ", "2016-02-29 23:59:59", "2018-02-29 10:00:00", "0000-01-01 00:00:00",
+             "0001-01-01 00:00:00", "1582-10-10 00:00:00", "9999-12-31 23:59:59", "2016-12-31 23:59:60", "2018-13-01 00:00:00",
+             "2018-01-01 24:00:00", "2018-01-01T00:00:00", "2018-01-01 00:00:00Z", "2018-01-01 00:00:00\n", "2018-01-01", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    both = rows.select("t", F.unix_micros(casts.text_to_utc_timestamp("t")).alias("a"), F.unix_micros(casts.wide_row_timestamp("t")).alias("b")).collect()
+    assert [r.a for r in both] == [r.b for r in both] and sum(r.b is not None for r in both) == 6

@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 
 from tripflow.operators import lake as L
-from tripflow.plans import lake, messages, serving, training
+from tripflow.plans import events, lake, messages, serving, training
 
 
 def plan_of(df) -> str:
@@ -65,3 +65,10 @@ def test_audit_shuffles_most_columns_as_one_text(spark, small_dir):
     plan = plan_of(lake.lake_load_audit(spark, small_dir))
     keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
     assert sorted(k.count("#") for k in keys) == [2, 4]
+
+
+def test_code_for_trip_events_gets_compiled(spark, small_dir):
+    execution = events.trip_events(spark, small_dir)._jdf.queryExecution()
+    code = execution.explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen"))
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000  # Java only interprets longer methods

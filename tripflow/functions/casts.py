trip_events: parse trip times in one cast, so that Java compiles the code

Symptom: Shaping trips into events takes far more CPU time than reading and casting their 16 fields should.
Evidence: Spark puts all casts of a row into one generated method. It had 8905 bytes, and Java only interprets methods beyond 8000. Each time was put together from five casts and parts, and is parsed twice, for the filter and for the event.
Fix: Rows with all trip columns parse a time with a single cast that has its zone in the text. The values are the same. Training rows keep the old cast, as it costs them no more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 611 -> 250 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 54 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3344 -> 892 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.94 GB, longest task 124 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 576 -> 216 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 50 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -53,6 +53,16 @@ def text_to_utc_timestamp(c: Column | str) -> Column:
     )
 
 
+def wide_row_timestamp(c: Column | str) -> Column:
+    """The same as ``text_to_utc_timestamp``, in a single cast, for rows with many other casts.
+
+    Its generated code is much shorter.  Spark puts the casts of a row into one method, and Java only interprets methods
+    beyond 8000 bytes.  The zone is written into the text, so the session time zone does not matter.
+    """
+    t = F.trim(_col(c))
+    return F.when(t.rlike(DATETIME_PATTERN) & _year_is_valid(t), F.concat(t, F.lit("Z")).try_cast("timestamp_ltz"))
+
+
 def text_to_int(c: Column | str) -> Column:
     """A trimmed decimal number truncated toward zero, if it fits an int."""
     t = F.trim(_col(c))

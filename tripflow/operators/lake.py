@@ -20,7 +20,7 @@ from tripflow.sources import raw_trips
 def lake_column(name: str, text: Column, timed: bool = False) -> Column:
     """One lake column typed from its normalized text."""
     if name in schemas.DATE_COLUMNS:
-        return casts.text_to_utc_timestamp(text) if timed else casts.text_to_date(text)
+        return casts.wide_row_timestamp(text) if timed else casts.text_to_date(text)
     if name in schemas.INT_COLUMNS:
         return casts.text_to_int(text)
     if name in schemas.FLOAT_COLUMNS:
